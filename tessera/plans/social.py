@@ -7,12 +7,13 @@ DataFrame. Jobs that persist results write them under the session's checkpoint f
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import social
 from tessera.session import output_path, write_table
-from tessera.sources.feed import ingest_posts, rejected_lines
+from tessera.sources.feed import classify_lines, ingest_posts, split_classified, valid_post_lines
 from tessera.sources.files import manifest_filter
 from tessera.sources.tables import read_table
 
@@ -34,9 +35,19 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the feed, write rejected lines with their reason, write and return the posts table."""
-    lines = feed_lines(spark, data_dir)
-    write_table(rejected_lines(lines), output_path(spark, "feed_quarantine", out_dir))
-    return write_table(ingest_posts(lines), output_path(spark, "posts", out_dir))
+    classified = _classified(spark, data_dir)
+    try:
+        valid, rejected = split_classified(classified)
+        write_table(rejected, output_path(spark, "feed_quarantine", out_dir))
+        return write_table(valid, output_path(spark, "posts", out_dir))
+    finally:
+        classified.unpersist()
+
+
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines with their parsed fields and rejection reason, persisted so that the posts and
+    the quarantine come from one parse (a lost block is recomputed from the scan)."""
+    return classify_lines(feed_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def feed_manifest_lines(spark: SparkSession, data_dir: str,
@@ -58,7 +69,6 @@ def distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_authors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors; it reads every valid line, re-deliveries too,
     because a sketch is insensitive to repeats, so no de-duplication shuffle is needed."""
-    from tessera.sources.feed import valid_post_lines
     lines = valid_post_lines(feed_lines(spark, data_dir))
     return lines.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_approx"))
 
@@ -101,9 +111,13 @@ def popular_tokens(spark: SparkSession, data_dir: str, min_users: int = 100, k:
 def group_token_popularity(spark: SparkSession, data_dir: str, min_users: int = 100, k: int = 10,
                            out_dir: str | None = None) -> DataFrame:
     """The flagship job: validate and quarantine the feed, tokenise, score tokens per group."""
-    lines = feed_lines(spark, data_dir)
-    write_table(rejected_lines(lines), output_path(spark, "feed_quarantine", out_dir))
-    cleaned = social.clean_post_entities(ingest_posts(lines).select("post_id", "user_id", "text"))
-    tokens = social.tokenize_posts(cleaned)
-    result = social.group_token_popularity(tokens, author_groups(spark, data_dir), min_users, k)
-    return write_table(result, output_path(spark, "group_token_popularity", out_dir))
+    classified = _classified(spark, data_dir)
+    try:
+        valid, rejected = split_classified(classified)
+        write_table(rejected, output_path(spark, "feed_quarantine", out_dir))
+        cleaned = social.clean_post_entities(valid.select("post_id", "user_id", "text"))
+        tokens = social.tokenize_posts(cleaned)
+        result = social.group_token_popularity(tokens, author_groups(spark, data_dir), min_users, k)
+        return write_table(result, output_path(spark, "group_token_popularity", out_dir))
+    finally:
+        classified.unpersist()

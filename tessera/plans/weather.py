@@ -186,9 +186,11 @@ def decompose_residuals(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _decomposed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decomposed rows (res_mean < 1) without writing them: for jobs that build on them."""
+    """The decomposed rows (res_mean < 1), computed once and written for the jobs built on them,
+    so the covariance, components and fits are not recomputed for every branch of a plan."""
     b = base(spark, data_dir)
-    return dec.decompose(b, _basis(b)).where(F.col("res_mean") < 1).select(*DECOMPOSED_COLUMNS)
+    rows = dec.decompose(b, _basis(b)).where(F.col("res_mean") < 1).select(*DECOMPOSED_COLUMNS)
+    return write_table(rows, output_path(spark, "weather_decomposed_rows")).select(*DECOMPOSED_COLUMNS)
 
 
 def rank_exemplars(spark: SparkSession, data_dir: str, cutoff: float = 0.4, k: int = 12) -> DataFrame:
@@ -199,18 +201,14 @@ def rank_exemplars(spark: SparkSession, data_dir: str, cutoff: float = 0.4, k: i
     for i in (1, 2, 3):
         lists += [(f"coeff_{i}_high", f"coeff_{i}", False, f"res_{i}"),
                   (f"coeff_{i}_low", f"coeff_{i}", True, f"res_{i}")]
-    parts = []
-    for name, col, ascending, filter_col in lists:
-        sel = rows.where(F.col(col).isNotNull())
-        if filter_col:
-            sel = sel.where(F.col(filter_col) < cutoff)
-        parts.append(sel.select("measurement", F.lit(name).alias("list"), "station", "year",
-                                F.col(col).alias("value"),
-                                (F.col(col) if ascending else -F.col(col)).alias("_key")))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    ranked = top_k_per_group(candidates, k, [F.col("_key"), F.col("station"), F.col("year")],
+    # One pass: every row offers itself to each list it qualifies for.
+    offers = F.array(*[
+        F.struct(F.lit(name).alias("list"), F.col(col).alias("value"),
+                 (F.col(col) if ascending else -F.col(col)).alias("key"),
+                 (F.col(col).isNotNull() & (F.col(gate) < cutoff if gate else F.lit(True))).alias("ok"))
+        for name, col, ascending, gate in lists])
+    candidates = rows.select("measurement", "station", "year", F.inline(offers)).where(F.col("ok"))
+    ranked = top_k_per_group(candidates, k, [F.col("key"), F.col("station"), F.col("year")],
                              ["measurement", "list"])
     return ranked.select("measurement", "list", F.col("rank").cast("int"), "station", "year", "value")
 
@@ -314,8 +312,8 @@ def station_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def kept_snow_series(spark: SparkSession, data_dir: str, measurement: str = "SNWD") -> DataFrame:
     """The snow series kept by the decomposition (at most 50 gaps, res_mean < 1), with region."""
     b = base(spark, data_dir)
-    kept = dec.decompose(b, _basis(b)).where((F.col("res_mean") < 1) & (F.col("measurement") == measurement)) \
-        .select("station", "year", "vals")
+    kept = dec.decompose(b.where(F.col("measurement") == measurement), _basis(b)) \
+        .where(F.col("res_mean") < 1).select("station", "year", "vals")
     return kept.join(stations(spark, data_dir).select("station", "region"), "station")
 
 

@@ -42,9 +42,11 @@ def parse_created_at(col: Column) -> Column:
 def classify_lines(lines: DataFrame, raw_col: str = "raw") -> DataFrame:
     """Add the parsed post fields and a ``reason`` column, null for valid posts."""
     raw = F.col(raw_col)
-    keys = F.json_object_keys(raw)
-    parsed = F.from_json(raw, POST_SCHEMA)
-    out = lines.withColumns({"_keys": keys, "_p": parsed})
+    # The keys and the parsed fields come out of a one-row generator, so each line's JSON is
+    # parsed once: predicates on them cannot be pushed below it and re-evaluated per condition.
+    parsed = F.inline(F.array(F.struct(F.json_object_keys(raw).alias("_keys"),
+                                       F.from_json(raw, POST_SCHEMA).alias("_p"))))
+    out = lines.select("*", parsed)
     p = F.col("_p")
     k = F.col("_keys")
     reason = (
@@ -97,6 +99,17 @@ def dedupe_posts(post_lines: DataFrame) -> DataFrame:
         "m.line_no", "m.is_repost")
 
 
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(posts, rejected lines) from lines already passed through :func:`classify_lines`.
+
+    Callers that write both outputs persist the classified lines once, so each line is parsed in
+    a single pass."""
+    good = dedupe_posts(_post_fields(classified.where(F.col("reason").isNull()))).select(*POST_COLUMNS)
+    bad = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) \
+        .dropDuplicates(["src_file", "line_no"])
+    return good, bad
+
+
 def ingest_posts(lines: DataFrame) -> DataFrame:
     """The clean posts table: one row per valid post id."""
     return dedupe_posts(valid_post_lines(lines)).select(*POST_COLUMNS)
