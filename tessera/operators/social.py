@@ -80,13 +80,24 @@ def group_token_popularity(tokens: DataFrame, groups: DataFrame, min_users: int
 
 
 def posts_per_group(posts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Number of posts per author group; authors absent from the lookup are in the unknown group."""
-    with_group = author_groups_of(posts.select("post_id", "user_id"), groups)
-    return (with_group.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_posts"))
+    """Number of posts per author group; authors absent from the lookup are in the unknown group.
+
+    Posts (one row per post id) are first counted per author with a map-side partial aggregate,
+    so a prolific author reaches the lookup join as a single row and cannot skew it.
+    """
+    per_author = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    with_group = author_groups_of(per_author, groups)
+    return (with_group.groupBy("group_id").agg(F.sum("n").alias("n_posts"))
             .select(F.col("group_id").cast("int"), F.col("n_posts").cast("bigint")))
 
 
 def ungrouped_author_posts(posts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Posts whose author has no entry in the group lookup."""
-    return posts.select("post_id", "user_id").join(groups.select("user_id"), "user_id", "left_anti") \
-        .select("post_id", "user_id")
+    """Posts whose author has no entry in the group lookup.
+
+    The lookup is checked once per distinct author (a small anti join), and the posts are then
+    kept by a semi join on those authors; a prolific author is a skewed key only in that last
+    join, where adaptive execution splits its partition.
+    """
+    authors = posts.select("user_id").distinct()
+    missing = authors.join(groups.select("user_id"), "user_id", "left_anti")
+    return posts.select("post_id", "user_id").join(missing, "user_id", "left_semi")
