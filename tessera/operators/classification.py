@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import rank_rows
+from tessera.operators.relational import attach_totals, rank_rows
 from tessera.session import output_path, write_table
 
 
@@ -28,7 +28,7 @@ def class_distribution(df: DataFrame, label_col: str = "label") -> DataFrame:
     """Rows and percentage per label, ranked by count (ties: smaller label)."""
     counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
     total = df.agg(F.count(F.lit(1)).alias("_total"))
-    with_pct = counts.crossJoin(F.broadcast(total)).withColumn(
+    with_pct = attach_totals(counts, total).withColumn(
         "pct", 100.0 * F.col("n") / F.col("_total")).drop("_total")
     return rank_rows(with_pct, [F.col("n").desc(), F.col(label_col).asc()])
 

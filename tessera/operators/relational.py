@@ -21,7 +21,11 @@ def _cols(cols: str | Sequence[str] | None) -> list[str]:
 
 def rank_rows(df: DataFrame, order: Sequence[Column], group: str | Sequence[str] | None = None,
               rank_col: str = "rank") -> DataFrame:
-    """Number rows 1, 2, ... within each group by ``order`` (which must break every tie)."""
+    """Number rows 1, 2, ... within each group by ``order`` (which must break every tie).
+
+    Without ``group`` the numbering runs in a single task, so it is meant for aggregated results
+    (one row per type or class) or for the k rows left after a sorted limit.
+    """
     w = Window.partitionBy(*_cols(group)).orderBy(*order) if _cols(group) else \
         Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w))
@@ -60,6 +64,18 @@ def subtract_rows(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Dat
     return left.join(right.select(*cols).distinct(), cond, "left_anti")
 
 
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (such as a grand total) to every row of ``df``.
+
+    ``totals`` must be a global aggregate, so it holds exactly one row; it is broadcast and joined
+    on a constant key, which keeps ``df`` where it is instead of moving it to one partition the
+    way an unpartitioned window would.
+    """
+    key = "_attach_key"
+    one = F.broadcast(totals.withColumn(key, F.lit(1)))
+    return df.withColumn(key, F.lit(1)).join(one, key).drop(key)
+
+
 def count_by_key(df: DataFrame, key: str | Sequence[str], name: str = "n") -> DataFrame:
     return df.groupBy(*_cols(key)).agg(F.count(F.lit(1)).alias(name))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import post_tokens, resolve_html_entities
-from tessera.operators.relational import lookup_with_default, top_k, top_k_per_group
+from tessera.operators.relational import attach_totals, lookup_with_default, top_k, top_k_per_group
 
 UNKNOWN_GROUP = 7
 
@@ -56,7 +56,7 @@ def popular_tokens(reach: DataFrame, min_users: int = 100, k: int = 20) -> DataF
     popular = reach.where(F.col("n_users") >= min_users)
     n_popular = popular.agg(F.count(F.lit(1)).alias("n_popular"))
     ranked = top_k(popular, k, [F.col("n_users").desc(), F.col("token").asc()])
-    return ranked.crossJoin(F.broadcast(n_popular)).select("rank", "token", "n_users", "n_popular")
+    return attach_totals(ranked, n_popular).select("rank", "token", "n_users", "n_popular")
 
 
 def group_token_popularity(tokens: DataFrame, groups: DataFrame, min_users: int = 100,

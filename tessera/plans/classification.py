@@ -53,6 +53,38 @@ def cover_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.class_distribution(rows).select("label", "n", "pct", F.col("rank").cast("int"))
 
 
+COVER_CLASS_DISTRIBUTION_SQL = r"""
+WITH f AS (SELECT string_split(line, ',') AS f FROM cover_lines),
+v AS (SELECT CAST(f[55] AS INTEGER) AS label FROM f
+      WHERE len(f) = 55
+        AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '[+-]?[0-9]+')
+                                                 AND TRY_CAST(x AS BIGINT) IS NOT NULL))),
+c AS (SELECT label, count(*) AS n FROM v GROUP BY label)
+SELECT label, n, 100.0 * n / sum(n) OVER () AS pct,
+       CAST(row_number() OVER (ORDER BY n DESC, label) AS INTEGER) AS rank
+FROM c
+"""
+
+
+def particle_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal (1) and background (0) events with their count, percentage and rank: the share of
+    the larger class is the accuracy of always predicting it, the bar a classifier must beat."""
+    rows = _labeled(spark, data_dir, "particle_lines", PARTICLE_LAYOUT).withColumn(
+        "label", F.col("label").cast("int"))
+    return clf.class_distribution(rows).select("label", "n", "pct", F.col("rank").cast("int"))
+
+
+PARTICLE_CLASS_DISTRIBUTION_SQL = """
+WITH f AS (SELECT string_split(line, ',') AS f FROM particle_lines),
+v AS (SELECT CAST(TRY_CAST(f[1] AS DOUBLE) AS INTEGER) AS label FROM f
+      WHERE len(f) = 29 AND list_bool_and(list_transform(f, lambda x: TRY_CAST(x AS DOUBLE) IS NOT NULL))),
+c AS (SELECT label, count(*) AS n FROM v GROUP BY label)
+SELECT label, n, 100.0 * n / sum(n) OVER () AS pct,
+       CAST(row_number() OVER (ORDER BY n DESC, label) AS INTEGER) AS rank
+FROM c
+"""
+
+
 def cover_majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cover_targets(spark, data_dir)
     multi = clf.majority_error(rows, "label").select(F.lit("multiclass").alias("task"), "*")

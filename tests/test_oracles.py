@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import books, catalog, network
+from tessera.plans import books, catalog, classification, network
 from tests.oracle import assert_same, duckdb_for
 
 CASES = {
@@ -26,6 +26,10 @@ CASES = {
     "conn_positive_cosine": (network.positive_cosine, network.POSITIVE_COSINE_SQL),
     "conn_distinct_records": (network.distinct_records, network.DISTINCT_RECORDS_SQL),
     "top_make_countries": (catalog.top_make_countries, catalog.TOP_MAKE_COUNTRIES_SQL),
+    "cover_class_distribution": (classification.cover_class_distribution,
+                                 classification.COVER_CLASS_DISTRIBUTION_SQL),
+    "particle_class_distribution": (classification.particle_class_distribution,
+                                    classification.PARTICLE_CLASS_DISTRIBUTION_SQL),
 }
 
 
