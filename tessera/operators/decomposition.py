@@ -22,8 +22,6 @@ from tessera.operators.series import dot, zero_filled
 
 ship_by_value(__name__)
 
-PCA_SCHEMA = "measurement string, k int, eigenvalue double, loadings array<double>"
-
 
 def _canonical_sign(vectors: np.ndarray) -> np.ndarray:
     """Flip each column so that its entry of largest magnitude is positive (first on ties)."""
@@ -33,7 +31,7 @@ def _canonical_sign(vectors: np.ndarray) -> np.ndarray:
     return vectors * signs
 
 
-def _eigen(pdf: pd.DataFrame, group_col: str, index_col: str, n: int) -> pd.DataFrame:
+def _eigen(pdf: pd.DataFrame, keys: Sequence[str], index_col: str, n: int) -> pd.DataFrame:
     matrix = np.zeros((n, n))
     values = pdf["cov"].fillna(0.0).to_numpy()
     matrix[pdf["i"].to_numpy(), pdf["j"].to_numpy()] = values
@@ -41,24 +39,32 @@ def _eigen(pdf: pd.DataFrame, group_col: str, index_col: str, n: int) -> pd.Data
     eigval, eigvec = np.linalg.eigh(matrix)
     order = np.argsort(eigval, kind="stable")[::-1]
     eigval, eigvec = eigval[order], _canonical_sign(eigvec[:, order])
-    return pd.DataFrame({group_col: pdf[group_col].iloc[0], index_col: np.arange(1, n + 1, dtype=np.int32),
-                         "eigenvalue": eigval, "loadings": list(eigvec.T)})
+    out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys}, index=range(n))
+    out[index_col] = np.arange(1, n + 1, dtype=np.int32)
+    out["eigenvalue"] = eigval
+    out["loadings"] = list(eigvec.T)
+    return out
 
 
-def pca_from_covariance(cov: DataFrame, size: int = DAYS) -> DataFrame:
-    """Per measurement: eigenvalues in descending order and unit eigenvectors (sign-normalised)."""
-    return cov.select("measurement", "i", "j", "cov").groupBy("measurement").applyInPandas(
-        lambda pdf: _eigen(pdf, "measurement", "k", size), PCA_SCHEMA)
+def pca_from_covariance(cov: DataFrame, size: int = DAYS, keys: Sequence[str] = ("measurement",)) -> DataFrame:
+    """Per group (default: measurement): eigenvalues in descending order and unit eigenvectors
+    (sign-normalised). One task solves one group's size x size matrix."""
+    keys = list(keys)
+    schema = ", ".join(f"{k} {cov.schema[k].dataType.simpleString()}" for k in keys) + \
+        ", k int, eigenvalue double, loadings array<double>"
+    return cov.select(*keys, "i", "j", "cov").groupBy(*keys).applyInPandas(
+        lambda pdf: _eigen(pdf, keys, "k", size), schema)
 
 
-def variance_share(pca: DataFrame) -> DataFrame:
+def variance_share(pca: DataFrame, keys: Sequence[str] = ("measurement",)) -> DataFrame:
     """Cumulative share of the eigenvalue total for k = 0..n; null when the total is 0."""
-    w = Window.partitionBy("measurement").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("eigenvalue").over(Window.partitionBy("measurement"))
-    shares = pca.select("measurement", F.col("k").cast("int"),
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("eigenvalue").over(Window.partitionBy(*keys))
+    shares = pca.select(*keys, F.col("k").cast("int"),
                         F.when(total != 0, F.sum("eigenvalue").over(w) / total).alias("share"))
-    totals = pca.groupBy("measurement").agg(F.sum("eigenvalue").alias("_t"))
-    zero = totals.select("measurement", F.lit(0).alias("k"),
+    totals = pca.groupBy(*keys).agg(F.sum("eigenvalue").alias("_t"))
+    zero = totals.select(*keys, F.lit(0).alias("k"),
                          F.when(F.col("_t") != 0, F.lit(0.0)).alias("share"))
     return shares.unionByName(zero)
 

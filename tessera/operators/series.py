@@ -137,62 +137,68 @@ def series_maxima(series: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_series"))
 
 
-def position_profile(series: DataFrame) -> DataFrame:
-    """Per measurement and day: count, sum, mean, population variance, mean -/+ one std."""
-    values = series.select("measurement", F.posexplode("vals").alias("pos", "value")) \
+def position_profile(series: DataFrame, keys: Sequence[str] = ("measurement",)) -> DataFrame:
+    """Per group (default: measurement) and day: count, sum, mean, population variance, and the
+    mean -/+ one standard deviation."""
+    keys = list(keys)
+    values = series.select(*keys, F.posexplode("vals").alias("pos", "value")) \
         .where(F.col("value").isNotNull())
-    prof = values.groupBy("measurement", "pos").agg(
+    prof = values.groupBy(*keys, "pos").agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"), F.avg("value").alias("mean"),
         F.var_pop("value").alias("var"))
     sd = F.sqrt("var")
-    return prof.select("measurement", F.col("pos").cast("int"), "n", "total", "mean", "var",
+    return prof.select(*keys, F.col("pos").cast("int"), "n", "total", "mean", "var",
                        (F.col("mean") - sd).alias("low"), (F.col("mean") + sd).alias("high"))
 
 
-def mean_vectors(profile: DataFrame) -> DataFrame:
-    """Per measurement the 365 profile means in day order, 0 where a day has no value."""
+def mean_vectors(profile: DataFrame, keys: Sequence[str] = ("measurement",)) -> DataFrame:
+    """Per group the 365 profile means in day order, 0 where a day has no value."""
     days = F.sequence(F.lit(0), F.lit(DAYS - 1))
     entries = F.map_from_entries(F.collect_list(F.struct("pos", "mean")))
-    return profile.groupBy("measurement").agg(entries.alias("_m")).select(
-        "measurement",
+    return profile.groupBy(*keys).agg(entries.alias("_m")).select(
+        *keys,
         F.transform(days, lambda p: F.coalesce(F.element_at(F.col("_m"), p), F.lit(0.0))).alias("mu"))
 
 
 # ---------------------------------------------------------------------------------------------
 # Gap-aware covariance.
 
-_GRAM_SCHEMA = StructType([
-    StructField("measurement", StringType()), StructField("i", IntegerType()),
-    StructField("o", ArrayType(DoubleType())), StructField("no", ArrayType(DoubleType()))])
+def _gram_schema(series: DataFrame, keys: Sequence[str]) -> StructType:
+    return StructType([series.schema[k] for k in keys] + [
+        StructField("i", IntegerType()), StructField("o", ArrayType(DoubleType())),
+        StructField("no", ArrayType(DoubleType()))])
 
 
-def _gram_partials(batches):
-    """Per Arrow batch and measurement: O = ZᵀZ and NO = MᵀM for the zero-filled batch Z and its
+def _gram_partials(batches, keys: Sequence[str]):
+    """Per Arrow batch and group: O = ZᵀZ and NO = MᵀM for the zero-filled batch Z and its
     0/1 mask M. Partial matrices of one task are added before they are emitted."""
-    acc: dict[str, list[np.ndarray]] = {}
+    keys = list(keys)
+    acc: dict[tuple, list[np.ndarray]] = {}
+    key_types = None
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        meas = np.asarray(batch.column("measurement").to_numpy(zero_copy_only=False))
+        key_types = [batch.schema.field(k).type for k in keys]
         flat = batch.column("vals").flatten()
         width = len(flat) // batch.num_rows
         values = flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, width)
         mask = ~np.asarray(flat.is_null().to_numpy(zero_copy_only=False)).reshape(batch.num_rows, width)
         values = np.where(mask, values, 0.0)
-        for m in np.unique(meas):
-            rows = meas == m
+        key_frame = pa.Table.from_batches([batch.select(keys)]).to_pandas()
+        for group, rows in key_frame.groupby(keys, sort=False, dropna=False).indices.items():
+            group = group if isinstance(group, tuple) else (group,)
             z, k = values[rows], mask[rows].astype(np.float64)
             o, no = z.T @ z, k.T @ k
-            if m in acc:
-                acc[m][0] += o
-                acc[m][1] += no
+            if group in acc:
+                acc[group][0] += o
+                acc[group][1] += no
             else:
-                acc[m] = [o, no]
-    for m, (o, no) in acc.items():
+                acc[group] = [o, no]
+    for group, (o, no) in acc.items():
         width = o.shape[0]
         idx = pa.array(np.arange(width, dtype=np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([m] * width), idx, _rows(o), _rows(no)], names=["measurement", "i", "o", "no"])
+        key_cols = [pa.array([g] * width, type=t) for g, t in zip(group, key_types)]
+        yield pa.RecordBatch.from_arrays(key_cols + [idx, _rows(o), _rows(no)], names=keys + ["i", "o", "no"])
 
 
 def _rows(matrix: np.ndarray) -> pa.Array:
@@ -201,35 +207,46 @@ def _rows(matrix: np.ndarray) -> pa.Array:
                                     pa.array(matrix.ravel()))
 
 
-def gram_sums(series: DataFrame) -> DataFrame:
-    """Per measurement and day i, the rows O[i, :] and NO[i, :] summed over all series.
+def gram_sums(series: DataFrame, keys: Sequence[str] = ("measurement",),
+              cluster_by: Sequence[str] | None = None) -> DataFrame:
+    """Per group (default: measurement) and day i, the rows O[i, :] and NO[i, :] summed over all
+    series of the group.
 
-    Each task emits one partial row per (measurement, i); the partials are summed element-wise by
-    the JVM vector summarizer with partial aggregation, so the shuffle carries
-    tasks × 6 × 365 short rows whatever the number of series.
+    Each task emits one partial row per (group it saw, i); the partials are summed element-wise by
+    the JVM vector summarizer with partial aggregation. With a handful of groups that is
+    tasks × groups × 365 short rows whatever the number of series. With many groups (say region
+    and measurement), pass ``cluster_by`` columns that vary within a group (station, year): the
+    series are then range-partitioned by the group keys and those columns, so each task holds a
+    contiguous slice of few groups, and a group too large for one task is split over many.
     """
-    partial = series.select("measurement", "vals").mapInArrow(_gram_partials, _GRAM_SCHEMA)
-    summed = partial.groupBy("measurement", "i").agg(
+    keys = list(keys)
+    schema = _gram_schema(series, keys)
+    if cluster_by:
+        series = series.repartitionByRange(*keys, *cluster_by)
+    partial = series.select(*keys, "vals").mapInArrow(lambda it: _gram_partials(it, keys), schema)
+    summed = partial.groupBy(*keys, "i").agg(
         Summarizer.sum(array_to_vector("o")).alias("o"), Summarizer.sum(array_to_vector("no")).alias("no"))
-    return summed.select("measurement", "i", vector_to_array("o").alias("o"),
-                         vector_to_array("no").alias("no"))
+    return summed.select(*keys, "i", vector_to_array("o").alias("o"), vector_to_array("no").alias("no"))
 
 
-def covariance_with_gaps(series: DataFrame, profile: DataFrame) -> DataFrame:
-    """cov[i, j] = (sum of x_i x_j over series observing both) / n_both - mu_i mu_j.
+def covariance_with_gaps(series: DataFrame, profile: DataFrame,
+                         keys: Sequence[str] = ("measurement",),
+                         cluster_by: Sequence[str] | None = None) -> DataFrame:
+    """cov[i, j] = (sum of x_i x_j over series observing both) / n_both - mu_i mu_j, per group.
 
     mu comes from all series observing each day, so this is not the ordinary pairwise
     covariance; it is null where no series observes both days.
     """
-    sums = gram_sums(series)
-    mu = mean_vectors(profile)
-    cells = sums.select("measurement", "i", F.posexplode(F.arrays_zip("o", "no")).alias("j", "c"))
-    with_mu = cells.join(mu, "measurement")
+    keys = list(keys)
+    sums = gram_sums(series, keys, cluster_by)
+    mu = mean_vectors(profile, keys)
+    cells = sums.select(*keys, "i", F.posexplode(F.arrays_zip("o", "no")).alias("j", "c"))
+    with_mu = cells.join(mu, keys)
     n_both = F.col("c.no").cast("bigint")
     mu_i = F.element_at("mu", F.col("i") + 1)
     mu_j = F.element_at("mu", F.col("j") + 1)
     cov = F.when(n_both > 0, F.col("c.o") / F.col("c.no") - mu_i * mu_j)
-    return with_mu.select("measurement", F.col("i").cast("int"), F.col("j").cast("int"),
+    return with_mu.select(*keys, F.col("i").cast("int"), F.col("j").cast("int"),
                           n_both.alias("n_both"), cov.alias("cov"))
 
 

@@ -111,6 +111,26 @@ def variance_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.variance_share(pca(spark, data_dir))
 
 
+def region_pca(spark: SparkSession, data_dir: str, n_components: int = 5) -> DataFrame:
+    """Principal components of the yearly series of each region and measurement separately.
+
+    Stations of one region share weather, so a region is the unit in which a few components
+    describe most of the yearly variation. The covariance is gap-aware as for the network-wide
+    components; per region and measurement the result lists the number of base series and, for
+    k = 1..n_components, the eigenvalue and the cumulative share of variance.
+    """
+    keys = ["region", "measurement"]
+    regions = stations(spark, data_dir).select("station", "region").where(F.col("region").isNotNull())
+    b = base(spark, data_dir).select("station", "measurement", "year", "vals").join(regions, "station")
+    profile = ser.position_profile(b, keys)
+    cov = ser.covariance_with_gaps(b, profile, keys, cluster_by=["station", "year"])
+    comps = dec.pca_from_covariance(cov, keys=keys)
+    shares = dec.variance_share(comps, keys)
+    n_series = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_series"))
+    top = comps.where(F.col("k") <= n_components).join(shares, keys + ["k"]).join(n_series, keys)
+    return top.select("region", "measurement", "n_series", F.col("k").cast("int"), "eigenvalue", "share")
+
+
 # ---------------------------------------------------------------------------------------------
 # The statistics job and the decomposition job that reuses its saved tables.
 

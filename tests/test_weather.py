@@ -2,6 +2,7 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -235,3 +236,27 @@ def test_pairs_match_brute_force(spark, odd):
     assert len(order) == len(names) ** 2
     hist = dep.pair_score_histogram(dependence).collect()
     assert len(hist) == 100 * len({r[0] for r in rows}) or not any(m >= 200 for m, *_ in want.values())
+
+
+def test_region_pca_matches_numpy(spark, folder, expected):
+    regions = dict(duckdb.sql(f"select station, region from '{folder}/stations.parquet' "
+                              f"where region is not null").fetchall())
+    groups = {}
+    for (st, me, yr), v in bw.base(expected).items():
+        if st in regions:
+            groups.setdefault((regions[st], me), []).append(v[0])
+    got = {}
+    for r in weather.region_pca(spark, folder).collect():
+        got.setdefault((r.region, r.measurement), {})[r.k] = r
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        _, _, cov = bw.covariance(values)
+        matrix = np.nan_to_num(cov)
+        eig = np.sort(np.linalg.eigvalsh((matrix + matrix.T) / 2))[::-1]
+        rows = got[key]
+        assert sorted(rows) == list(range(1, 6))
+        for k, r in rows.items():
+            assert r.n_series == len(values)
+            assert r.eigenvalue == pytest.approx(eig[k - 1], rel=1e-7, abs=1e-6 * abs(eig[0]))
+            if eig.sum() != 0:
+                assert r.share == pytest.approx(eig[:k].sum() / eig.sum(), rel=1e-7, abs=1e-9)
