@@ -2,25 +2,28 @@
 
 A line is a valid post when its raw text is one JSON object that has the keys ``user`` and
 ``text``, has no ``recipient`` key (even one holding null), and whose ``id_str``, ``user.id_str``
-and ``text`` are non-null strings. Key presence is read with ``json_object_keys`` because a parsed
-struct cannot tell a null value from an absent key. Only the fields used are parsed.
+and ``text`` are JSON strings (a number, boolean, array or object there does not qualify).
+
+Each line is parsed once into Spark's variant type (``try_parse_json``), and every check reads the
+parsed value: a key holding JSON null is present while an absent key is SQL NULL, and
+``schema_of_variant`` gives a field's exact JSON type. A line that is not JSON, or an object with a
+repeated key (unless ``spark.sql.variant.allowDuplicateKeys`` is set, which keeps the last value),
+is rejected as ``not_json_object``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-# The narrow schema of the fields a post job reads. ``retweeted_status`` is kept as raw JSON text,
-# which is enough to tell an object from null without parsing the nested post.
-POST_SCHEMA = StructType([
-    StructField("id_str", StringType()),
-    StructField("text", StringType()),
-    StructField("created_at", StringType()),
-    StructField("user", StructType([StructField("id_str", StringType())])),
-    StructField("retweeted_status", StringType()),
-])
+
+# The narrow schema of the fields a post job reads: column, JSON path and Spark type. Nothing
+# else of a line is extracted, and no schema is inferred from the data.
+POST_FIELDS = [
+    ("id_str", "$.id_str", "string"),
+    ("user_id", "$.user.id_str", "string"),
+    ("text", "$.text", "string"),
+    ("created_at", "$.created_at", "string"),
+]
 
 POST_COLUMNS = ["post_id", "user_id", "text", "created_at", "received_at", "src_file", "line_no",
                 "is_repost"]
@@ -39,38 +42,48 @@ def parse_created_at(col: Column) -> Column:
     return F.when(col.rlike(_CREATED_PATTERN), parsed)
 
 
+def _field(v: Column, path: str) -> Column:
+    """The variant at ``path``: SQL NULL when the key is absent, a variant null for JSON null."""
+    return F.variant_get(v, path, "variant")
+
+
+def _is_string(v: Column, path: str) -> Column:
+    return F.coalesce(F.schema_of_variant(_field(v, path)) == "STRING", F.lit(False))
+
+
 def classify_lines(lines: DataFrame, raw_col: str = "raw") -> DataFrame:
-    """Add the parsed post fields and a ``reason`` column, null for valid posts."""
-    raw = F.col(raw_col)
-    # The keys and the parsed fields come out of a one-row generator, so each line's JSON is
-    # parsed once: predicates on them cannot be pushed below it and re-evaluated per condition.
-    parsed = F.inline(F.array(F.struct(F.json_object_keys(raw).alias("_keys"),
-                                       F.from_json(raw, POST_SCHEMA).alias("_p"))))
-    out = lines.select("*", parsed)
-    p = F.col("_p")
-    k = F.col("_keys")
+    """Add ``_p`` (the post fields) and a ``reason`` column, null for valid posts."""
+    # The parse runs inside a one-row generator, so each line is parsed exactly once: predicates
+    # on the parsed value cannot be pushed below it and re-evaluated per condition.
+    parsed = lines.select("*", F.inline(F.array(F.struct(F.try_parse_json(F.col(raw_col)).alias("_v")))))
+    v = F.col("_v")
+    is_object = F.try_variant_get(v, "$", "struct<>").isNotNull()
     reason = (
-        F.when(k.isNull(), F.lit("not_json_object"))
-        .when(F.array_contains(k, "recipient"), F.lit("direct_message"))
-        .when(~F.array_contains(k, "user") | ~F.array_contains(k, "text"), F.lit("not_a_post"))
-        .when(p["id_str"].isNull(), F.lit("missing_post_id"))
-        .when(p["user"]["id_str"].isNull(), F.lit("missing_user"))
-        .when(p["text"].isNull(), F.lit("missing_text"))
+        F.when(~is_object, F.lit("not_json_object"))
+        .when(_field(v, "$.recipient").isNotNull(), F.lit("direct_message"))
+        .when(_field(v, "$.user").isNull() | _field(v, "$.text").isNull(), F.lit("not_a_post"))
+        .when(~_is_string(v, "$.id_str"), F.lit("missing_post_id"))
+        .when(~_is_string(v, "$.user.id_str"), F.lit("missing_user"))
+        .when(~_is_string(v, "$.text"), F.lit("missing_text"))
+    )
+    post = F.struct(
+        *[F.try_variant_get(v, path, type_name).alias(name) for name, path, type_name in POST_FIELDS],
+        F.try_variant_get(v, "$.retweeted_status", "struct<>").isNotNull().alias("is_repost"),
     )
-    return out.withColumn("reason", reason)
+    return parsed.withColumns({"_p": post, "reason": reason}).drop("_v")
 
 
 def _post_fields(classified: DataFrame) -> DataFrame:
     p = F.col("_p")
     return classified.select(
         p["id_str"].alias("post_id"),
-        p["user"]["id_str"].alias("user_id"),
+        p["user_id"].alias("user_id"),
         p["text"].alias("text"),
         parse_created_at(p["created_at"]).alias("created_at"),
         F.col("received_at"),
         F.col("src_file"),
         F.col("line_no"),
-        F.coalesce(F.ltrim(p["retweeted_status"]).startswith("{"), F.lit(False)).alias("is_repost"),
+        p["is_repost"].alias("is_repost"),
     )
 
 

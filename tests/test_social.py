@@ -47,6 +47,37 @@ def test_rejected_and_valid_lines_partition_the_feed(spark, odd):
     assert {"not_json_object", "direct_message", "not_a_post"} <= reasons
 
 
+# Made-up feed lines for this test: each field of the post rule in a wrong JSON type, null-valued
+# and absent keys, non-objects, broken JSON, and two valid posts (one a repost).
+TYPE_EDGE_LINES = [
+    '{"id_str": 123, "text": "x", "user": {"id_str": "u1"}}',
+    '{"id_str": "1", "text": ["x"], "user": {"id_str": "u1"}}',
+    '{"id_str": "1", "text": "x", "user": {"id_str": 7}}',
+    '{"id_str": true, "text": "x", "user": {"id_str": "u1"}}',
+    '{"id_str": {"n": 1}, "text": "x", "user": {"id_str": "u1"}}',
+    '{"id_str": "3", "text": "x", "user": "u1"}',
+    '{"id_str": "4", "text": null, "user": {"id_str": "u1"}}',
+    '{"id_str": null, "text": "x", "user": {"id_str": "u1"}}',
+    '{"recipient": null, "id_str": "6", "text": "x", "user": {"id_str": "u1"}}',
+    '{"id_str": "7", "user": {"id_str": "u1"}}',
+    '[{"id_str": "8", "text": "x", "user": {"id_str": "u1"}}]',
+    '"just a string"',
+    '{"id_str": "9", "text": "x", ',
+    '',
+    '{"id_str": "2", "text": "caf\\u00e9", "user": {"id_str": "u2"}, "retweeted_status": {"id_str": "1"}}',
+    '{"id_str": "5", "text": " y ", "user": {"id_str": "u3"}, "retweeted_status": null}',
+]
+
+
+def test_post_rule_checks_json_types(spark):
+    from tessera.sources.feed import ingest_posts
+    rows = [("f", i, None, raw) for i, raw in enumerate(TYPE_EDGE_LINES)]
+    lines = spark.createDataFrame(rows, "src_file string, line_no long, received_at timestamp, raw string")
+    got = {r.post_id: (r.user_id, r.text, r.is_repost) for r in ingest_posts(lines).collect()}
+    assert got == brute_posts.posts(rows)
+    assert got == {"2": ("u2", "caf\u00e9", True), "5": ("u3", " y ", False)}
+
+
 def test_distinct_authors(spark, folder, expected_posts):
     row = social.distinct_authors(spark, folder).collect()[0]
     assert row.n_posts == len(expected_posts)
