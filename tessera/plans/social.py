@@ -60,6 +60,12 @@ def feed_manifest_lines(spark: SparkSession, data_dir: str,
     return manifest_filter(lines, manifest)
 
 
+FEED_MANIFEST_LINES_SQL = """
+SELECT src_file, line_no, raw FROM feed_lines
+WHERE src_file IN (SELECT src_file FROM feed_lines WHERE starts_with(src_file, 'feed/2026-02-14/'))
+"""
+
+
 def distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     p = posts(spark, data_dir)
     return p.agg(F.count_distinct("user_id").alias("n_users"),

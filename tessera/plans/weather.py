@@ -269,19 +269,33 @@ def station_mean_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations at the bounding box of the network, in one aggregate (ties: smallest id)."""
+    """The stations at the bounding box of the network, in one aggregate (ties: smallest id).
+
+    Each coordinate is taken over the stations where it is known, so a station missing one
+    coordinate still competes on the other.
+    """
     st = stations(spark, data_dir)
     parts = []
     for name, col, largest in (("min_latitude", "latitude", False), ("max_latitude", "latitude", True),
                                ("min_longitude", "longitude", False), ("max_longitude", "longitude", True)):
         key = -F.col(col) if largest else F.col(col)
-        parts.append(F.min(F.struct(key.alias("k"), F.col("station").alias("s"), F.col(col).alias("v")))
-                     .alias(name))
-    agg = st.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).agg(*parts)
+        candidate = F.struct(key.alias("k"), F.col("station").alias("s"), F.col(col).alias("v"))
+        parts.append(F.min(F.when(F.col(col).isNotNull(), candidate)).alias(name))
+    agg = st.agg(*parts)
     rows = F.explode(F.array(*[F.struct(F.lit(n).alias("extreme"), F.col(n)["s"].alias("station"),
                                         F.col(n)["v"].alias("value"))
                                for n in ("min_latitude", "max_latitude", "min_longitude", "max_longitude")]))
-    return agg.select(rows.alias("r")).select("r.extreme", "r.station", "r.value")
+    return agg.select(rows.alias("r")).select("r.extreme", "r.station", "r.value").where(F.col("station").isNotNull())
+
+
+STATION_EXTREMES_SQL = """
+WITH lat AS (SELECT station, latitude AS v FROM stations WHERE latitude IS NOT NULL),
+lon AS (SELECT station, longitude AS v FROM stations WHERE longitude IS NOT NULL)
+SELECT * FROM (SELECT 'min_latitude' AS extreme, station, v AS value FROM lat ORDER BY v, station LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'max_latitude', station, v FROM lat ORDER BY v DESC, station LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'min_longitude', station, v FROM lon ORDER BY v, station LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'max_longitude', station, v FROM lon ORDER BY v DESC, station LIMIT 1)
+"""
 
 
 def region_measurement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,6 +309,18 @@ def region_measurement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_stations", F.lit(0)).cast("bigint").alias("n_stations"))
 
 
+REGION_MEASUREMENT_GRID_SQL = """
+WITH s AS (SELECT DISTINCT station, measurement, year FROM weather_series
+           WHERE vector IS NOT NULL AND octet_length(vector) = 730),
+r AS (SELECT DISTINCT region FROM stations),
+m AS (SELECT unnest(['TMAX', 'TMIN', 'TOBS', 'PRCP', 'SNOW', 'SNWD']) AS measurement),
+c AS (SELECT st.region, s.measurement, count(*) AS n_series, count(DISTINCT s.station) AS n_stations
+      FROM s JOIN stations st ON s.station = st.station GROUP BY st.region, s.measurement)
+SELECT r.region, m.measurement, coalesce(c.n_series, 0) AS n_series, coalesce(c.n_stations, 0) AS n_stations
+FROM r CROSS JOIN m LEFT JOIN c ON c.region = r.region AND c.measurement = m.measurement
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Panels.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import books, catalog, classification, network
+from tessera.plans import books, catalog, classification, network, social, weather
 from tests.oracle import assert_same, duckdb_for
 
 CASES = {
@@ -30,6 +30,9 @@ CASES = {
                                  classification.COVER_CLASS_DISTRIBUTION_SQL),
     "particle_class_distribution": (classification.particle_class_distribution,
                                     classification.PARTICLE_CLASS_DISTRIBUTION_SQL),
+    "feed_manifest_lines": (social.feed_manifest_lines, social.FEED_MANIFEST_LINES_SQL),
+    "station_extremes": (weather.station_extremes, weather.STATION_EXTREMES_SQL),
+    "region_measurement_grid": (weather.region_measurement_grid, weather.REGION_MEASUREMENT_GRID_SQL),
 }
 
 
