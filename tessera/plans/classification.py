@@ -77,7 +77,8 @@ def particle_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 PARTICLE_CLASS_DISTRIBUTION_SQL = """
 WITH f AS (SELECT string_split(line, ',') AS f FROM particle_lines),
 v AS (SELECT CAST(TRY_CAST(f[1] AS DOUBLE) AS INTEGER) AS label FROM f
-      WHERE len(f) = 29 AND list_bool_and(list_transform(f, lambda x: TRY_CAST(x AS DOUBLE) IS NOT NULL))),
+      WHERE len(f) = 29 AND list_bool_and(list_transform(
+          f, lambda x: regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')))),
 c AS (SELECT label, count(*) AS n FROM v GROUP BY label)
 SELECT label, n, 100.0 * n / sum(n) OVER () AS pct,
        CAST(row_number() OVER (ORDER BY n DESC, label) AS INTEGER) AS rank

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strip_carriage_return(col: Column) -> Column:
@@ -30,8 +31,11 @@ def parse_integer(text: Column, type_name: str = "bigint") -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Decimal text read exactly as a double; 'nan' reads as NaN, other junk as null."""
-    return text.try_cast("double")
+    """Decimal text (optional sign, digits with an optional point, optional exponent) read exactly
+    as a double; 'nan' in any case reads as NaN; anything else, including forms the plain cast
+    would accept such as padded text, 'Infinity' or a 'd' suffix, reads as null."""
+    return (F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+            .when(F.lower(text) == "nan", F.lit(float("nan"))))
 
 
 # ---------------------------------------------------------------------------------------------
