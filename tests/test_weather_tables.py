@@ -135,3 +135,73 @@ def test_alternating_demean(spark):
         series = [value for _, _, value in want]
         assert all(b <= a + 1e-12 for a, b in zip(series, series[1:]))
     assert len(got) == len(_groups()) * 7
+
+
+def test_project_and_reconstruct_match_numpy(spark, folder, expected):
+    from pyspark.sql import functions as F
+    groups = bw.by_measurement(bw.base(expected))
+    pca = {(r.measurement, r.k): np.array(r.loadings)
+           for r in weather.pca(spark, folder).where(F.col("k") <= 3).collect()}
+    coeffs = {(r.station, r.measurement, r.year): (r.coeff_1, r.coeff_2, r.coeff_3)
+              for r in weather.project_series(spark, folder).collect()}
+    recon = {(r.station, r.measurement, r.year, r.k): np.array(r.recon)
+             for r in weather.reconstruct_series(spark, folder).collect()}
+    assert len(coeffs) == sum(len(items) for items in groups.values())
+    assert len(recon) == 3 * len(coeffs)
+    for me, items in groups.items():
+        mu, _, _ = bw.covariance([v for _, v in items])
+        u = np.array([pca[(me, k)] for k in (1, 2, 3)])
+        for (st, yr), x in items:
+            c = u @ (np.where(np.isnan(x), 0.0, x) - mu)
+            scale = max(1.0, float(np.abs(c).max()))
+            assert np.allclose(coeffs[(st, me, yr)], c, rtol=1e-7, atol=1e-9 * scale)
+            fit = mu.copy()
+            for k in range(3):
+                fit = fit + c[k] * u[k]
+                assert np.allclose(recon[(st, me, yr, k + 1)], fit, rtol=1e-7, atol=1e-7)
+
+
+@pytest.fixture(scope="module")
+def decomposed(spark, folder):
+    return weather.decompose_residuals(spark, folder).collect()
+
+
+def test_rank_exemplars(spark, folder, decomposed):
+    cutoff, k = 0.4, 12
+    lists = {"best_fit": ("res_3", False, None), "worst_fit": ("res_3", True, None)}
+    for i in (1, 2, 3):
+        lists[f"coeff_{i}_high"] = (f"coeff_{i}", True, f"res_{i}")
+        lists[f"coeff_{i}_low"] = (f"coeff_{i}", False, f"res_{i}")
+    want = {}
+    for name, (col, descending, gate) in lists.items():
+        for me in {r.measurement for r in decomposed}:
+            rows = [r for r in decomposed if r.measurement == me and getattr(r, col) is not None
+                    and (gate is None or (getattr(r, gate) is not None and getattr(r, gate) < cutoff))]
+            rows.sort(key=lambda r: (-getattr(r, col) if descending else getattr(r, col), r.station, r.year))
+            for rank, r in enumerate(rows[:k], start=1):
+                want[(me, name, rank)] = (r.station, r.year, getattr(r, col))
+    got = {(r.measurement, r.list, r.rank): (r.station, r.year, r.value)
+           for r in weather.rank_exemplars(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, (st, yr, value) in want.items():
+        assert got[key][:2] == (st, yr)
+        assert got[key][2] == pytest.approx(value, rel=1e-9, abs=1e-9)
+
+
+def test_station_year_pivot(spark, folder, decomposed):
+    regions = dict(duckdb.sql(f"select station, region from '{folder}/stations.parquet'").fetchall())
+    cells = {}
+    for r in decomposed:
+        if r.station in regions and r.coeff_1 is not None:
+            cells.setdefault((regions[r.station], r.measurement), {})[(r.station, r.year)] = r.coeff_1
+    want = {}
+    for (reg, me), values in cells.items():
+        members = {st for st, _ in values}
+        for yr in {yr for _, yr in values}:
+            want[(reg, me, yr)] = {st: values.get((st, yr)) for st in members}
+    got = {(r.region, r.measurement, r.year): dict(r.cells) for r in weather.station_year_pivot(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key].keys() == row.keys()
+        for st, v in row.items():
+            assert (got[key][st] is None) if v is None else got[key][st] == pytest.approx(v, rel=1e-9)
