@@ -5,8 +5,8 @@
 * Pair statistics use per-(region, year) Gram matrices: with O the stations x days 0/1 matrix of
   observed days and P that of positive days, the shared days are O Oᵀ, the positive days of each
   side P Oᵀ and O Pᵀ, and the jointly positive days P Pᵀ. Each group holds one year of one
-  region (at most stations x 365 values), and the partial counts are summed per pair by Spark,
-  so no per-day pair rows are ever produced.
+  region's pair of station blocks (at most 2 x block size x 365 values), and the partial counts
+  are summed per pair by Spark, so no per-day pair rows are ever produced.
 """
 
 from __future__ import annotations
@@ -76,29 +76,68 @@ _PAIR_SCHEMA = ("region string, station_a string, station_b string, m bigint, n1
                 "n2 bigint, l bigint")
 
 
-def _year_pair_counts(pdf: pd.DataFrame) -> pd.DataFrame:
+PAIR_BLOCK_SIZE = 1024
+
+
+def _day_matrices(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(stations, observed 0/1, positive 0/1) for the rows of one side, in station order."""
     pdf = pdf.sort_values("station")
-    stations = pdf["station"].to_numpy()
     values = np.stack([np.asarray(v, dtype=np.float64) if v is not None else np.full(DAYS, np.nan)
                        for v in pdf["vals"]])
     obs = (~np.isnan(values)).astype(np.int64)
     pos = (np.nan_to_num(values, nan=0.0) > 0).astype(np.int64) * obs
-    m, n1, l = obs @ obs.T, pos @ obs.T, pos @ pos.T
-    a, b = np.triu_indices(len(stations), k=1)
+    return pdf["station"].to_numpy(), obs, pos
+
+
+def _block_pair_counts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Pair counts of one year between two station blocks of a region (or within one block).
+
+    Blocks follow station order, so every station of the lower block precedes every station of
+    the higher one and each pair a < b is counted in exactly one group.
+    """
+    lo, hi = int(pdf["block_a"].iloc[0]), int(pdf["block_b"].iloc[0])
+    side_a, side_b = pdf[pdf["block"] == lo], pdf[pdf["block"] == hi]
+    if side_a.empty or side_b.empty:
+        return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
+                             (("region", object), ("station_a", object), ("station_b", object),
+                              ("m", "int64"), ("n1", "int64"), ("n2", "int64"), ("l", "int64"))})
+    st_a, obs_a, pos_a = _day_matrices(side_a)
+    if lo == hi:
+        st_b, obs_b, pos_b = st_a, obs_a, pos_a
+    else:
+        st_b, obs_b, pos_b = _day_matrices(side_b)
+    m, n1, n2, l = obs_a @ obs_b.T, pos_a @ obs_b.T, obs_a @ pos_b.T, pos_a @ pos_b.T
+    if lo == hi:
+        a, b = np.triu_indices(len(st_a), k=1)
+    else:
+        a, b = np.indices(m.shape).reshape(2, -1)
     keep = m[a, b] > 0
     a, b = a[keep], b[keep]
-    return pd.DataFrame({"region": pdf["region"].iloc[0], "station_a": stations[a], "station_b": stations[b],
-                         "m": m[a, b], "n1": n1[a, b], "n2": n1[b, a], "l": l[a, b]})
+    return pd.DataFrame({"region": pdf["region"].iloc[0], "station_a": st_a[a], "station_b": st_b[b],
+                         "m": m[a, b], "n1": n1[a, b], "n2": n2[a, b], "l": l[a, b]})
 
 
-def pair_cooccurrence(series: DataFrame) -> DataFrame:
+def pair_cooccurrence(series: DataFrame, block_size: int = PAIR_BLOCK_SIZE) -> DataFrame:
     """For stations a < b of a region: shared observed days m, days a and b were positive (n1, n2)
     and days both were (l). Pairs that never share a day have no row.
 
-    ``series`` holds (region, station, year, vals) with one row per station and year.
+    ``series`` holds (region, station, year, vals) with one row per station and year. The
+    stations of a region are numbered in id order and cut into blocks of ``block_size``; each
+    (region, year, block pair) is one group whose counts are matrix products of at most two
+    blocks' day matrices, so no group grows with the size of a region, and a region with many
+    stations spreads over many tasks. A row is copied once per block of its region.
     """
-    partial = series.select("region", "station", "year", "vals").groupBy("region", "year") \
-        .applyInPandas(_year_pair_counts, _PAIR_SCHEMA)
+    rows = series.select("region", "station", "year", "vals")
+    order = Window.partitionBy("region").orderBy("station")
+    blocks = rows.select("region", "station").distinct().select(
+        "region", "station", F.floor((F.row_number().over(order) - 1) / block_size).cast("int").alias("block"))
+    n_blocks = blocks.groupBy("region").agg(F.max("block").alias("_last"))
+    tagged = rows.join(blocks, ["region", "station"]).join(n_blocks, "region")
+    other = F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("_other")
+    spread = tagged.select("region", "station", "year", "vals", "block", other).select(
+        "region", "station", "year", "vals", "block",
+        F.least("block", "_other").alias("block_a"), F.greatest("block", "_other").alias("block_b"))
+    partial = spread.groupBy("region", "year", "block_a", "block_b").applyInPandas(_block_pair_counts, _PAIR_SCHEMA)
     return partial.groupBy("region", "station_a", "station_b").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("m", "n1", "n2", "l")])
 

@@ -221,6 +221,11 @@ def test_pairs_match_brute_force(spark, odd):
             if m:
                 want[(a, b)] = (m, n1, n2, l)
     assert got == want
+    # Small station blocks split each region over several block pairs; the counts must not change.
+    for block_size in (1, 2, 3):
+        blocked = {(r.station_a, r.station_b): (r.m, r.n1, r.n2, r.l)
+                   for r in dep.pair_cooccurrence(df, block_size).collect()}
+        assert blocked == want
     dependence = dep.pair_dependence(dep.pair_cooccurrence(df), df.select("region", "station").distinct())
     scores = {(r.station_a, r.station_b): r for r in dependence.collect()}
     for (a, b), (m, n1, n2, l) in want.items():
