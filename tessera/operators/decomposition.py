@@ -69,12 +69,14 @@ def variance_share(pca: DataFrame, keys: Sequence[str] = ("measurement",)) -> Da
     return shares.unionByName(zero)
 
 
-def top_basis(pca: DataFrame, profile_means: DataFrame, n_components: int = 3) -> DataFrame:
-    """One row per measurement: ``mu`` and ``basis`` (the first n loadings, in order)."""
-    top = pca.where(F.col("k") <= n_components).groupBy("measurement").agg(
+def top_basis(pca: DataFrame, profile_means: DataFrame, n_components: int = 3,
+              keys: Sequence[str] = ("measurement",)) -> DataFrame:
+    """One row per group (default: measurement): ``mu`` and ``basis`` (the first n loadings)."""
+    keys = list(keys)
+    top = pca.where(F.col("k") <= n_components).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("k", "loadings"))).alias("_b"))
-    return top.join(profile_means, "measurement").select(
-        "measurement", "mu", F.transform("_b", lambda s: s["loadings"]).alias("basis"))
+    return top.join(profile_means, keys).select(
+        *keys, "mu", F.transform("_b", lambda s: s["loadings"]).alias("basis"))
 
 
 def coefficients(vals: Column, mu: Column, basis: Column) -> Column:
@@ -100,22 +102,31 @@ def observed_sq_error(vals: Column, fit: Column) -> Column:
                        F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
 
 
-def project(series: DataFrame, basis: DataFrame, n_components: int = 3) -> DataFrame:
-    """Add coeff_1..coeff_n for every series, on its measurement's basis."""
-    joined = series.join(F.broadcast(basis), "measurement")
+def project(series: DataFrame, basis: DataFrame, n_components: int = 3,
+            keys: Sequence[str] = ("measurement",)) -> DataFrame:
+    """Add coeff_1..coeff_n for every series, on its group's basis.
+
+    Per measurement the basis table has six rows of fixed size and is broadcast; for other
+    groups (such as region and measurement) it grows with the number of groups, so the planner
+    chooses the join from its size.
+    """
+    keys = list(keys)
+    side = F.broadcast(basis) if keys == ["measurement"] else basis
+    joined = series.join(side, keys)
     c = coefficients(F.col("vals"), F.col("mu"), F.col("basis"))
     out = joined.withColumn("_c", c)
     return out.select(*series.columns, *[F.col("_c")[i].alias(f"coeff_{i + 1}") for i in range(n_components)],
                       "mu", "basis", "_c")
 
 
-def decompose(series: DataFrame, basis: DataFrame, n_components: int = 3) -> DataFrame:
+def decompose(series: DataFrame, basis: DataFrame, n_components: int = 3,
+              keys: Sequence[str] = ("measurement",)) -> DataFrame:
     """Add total_var, res_mean, res_1..res_n and coeff_1..coeff_n.
 
     total_var = sum x^2, R_0 = sum (x - mu)^2 and R_k = sum (x - fit_k)^2 over observed days;
     res_mean = R_0 / total_var and res_k = R_k / R_0 (null on a zero denominator).
     """
-    projected = project(series, basis, n_components)
+    projected = project(series, basis, n_components, keys)
     vals = F.col("vals")
     total_var = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.coalesce(x * x, F.lit(0.0)))
     r0 = observed_sq_error(vals, F.col("mu"))

@@ -111,6 +111,22 @@ def variance_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.variance_share(pca(spark, data_dir))
 
 
+REGION_KEYS = ["region", "measurement"]
+
+
+def _region_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base series of stations listed with a region, with that region."""
+    regions = stations(spark, data_dir).select("station", "region").where(F.col("region").isNotNull())
+    return base(spark, data_dir).select("station", "measurement", "year", "vals").join(regions, "station")
+
+
+def _region_fit(b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(profile, components) per region and measurement, with gap-aware covariance."""
+    profile = ser.position_profile(b, REGION_KEYS)
+    cov = ser.covariance_with_gaps(b, profile, REGION_KEYS, cluster_by=["station", "year"])
+    return profile, dec.pca_from_covariance(cov, keys=REGION_KEYS)
+
+
 def region_pca(spark: SparkSession, data_dir: str, n_components: int = 5) -> DataFrame:
     """Principal components of the yearly series of each region and measurement separately.
 
@@ -119,18 +135,39 @@ def region_pca(spark: SparkSession, data_dir: str, n_components: int = 5) -> Dat
     components; per region and measurement the result lists the number of base series and, for
     k = 1..n_components, the eigenvalue and the cumulative share of variance.
     """
-    keys = ["region", "measurement"]
-    regions = stations(spark, data_dir).select("station", "region").where(F.col("region").isNotNull())
-    b = base(spark, data_dir).select("station", "measurement", "year", "vals").join(regions, "station")
-    profile = ser.position_profile(b, keys)
-    cov = ser.covariance_with_gaps(b, profile, keys, cluster_by=["station", "year"])
-    comps = dec.pca_from_covariance(cov, keys=keys)
-    shares = dec.variance_share(comps, keys)
-    n_series = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_series"))
-    top = comps.where(F.col("k") <= n_components).join(shares, keys + ["k"]).join(n_series, keys)
+    b = _region_series(spark, data_dir)
+    _, comps = _region_fit(b)
+    shares = dec.variance_share(comps, REGION_KEYS)
+    n_series = b.groupBy(*REGION_KEYS).agg(F.count(F.lit(1)).alias("n_series"))
+    top = comps.where(F.col("k") <= n_components).join(shares, REGION_KEYS + ["k"]).join(n_series, REGION_KEYS)
     return top.select("region", "measurement", "n_series", F.col("k").cast("int"), "eigenvalue", "share")
 
 
+def region_basis(spark: SparkSession, data_dir: str, n_components: int = 3) -> DataFrame:
+    """Per region and measurement: the profile mean ``mu`` and the first components ``basis``."""
+    b = _region_series(spark, data_dir)
+    profile, comps = _region_fit(b)
+    return dec.top_basis(comps, ser.mean_vectors(profile, REGION_KEYS), n_components, REGION_KEYS)
+
+
+def region_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decompose every base series on its own region's mean and top three components.
+
+    The same residuals as the network-wide decomposition (res_mean, then res_1..res_3 after one,
+    two and three components, and the coefficients), but each series is fitted with the basis of
+    its region and measurement, which shows how much better local components describe a station.
+    All base series of listed stations are kept, whatever their res_mean. The basis is written
+    once and read back, so the covariance and the eigen-solves are not recomputed for the join.
+    """
+    b = _region_series(spark, data_dir)
+    profile, comps = _region_fit(b)
+    basis = write_table(dec.top_basis(comps, ser.mean_vectors(profile, REGION_KEYS), 3, REGION_KEYS),
+                        output_path(spark, "weather_region_basis", out_dir))
+    rows = dec.decompose(b, basis, keys=REGION_KEYS)
+    return rows.select("region", "station", "measurement", "year", "total_var", "res_mean", "res_1", "res_2",
+                       "res_3", "coeff_1", "coeff_2", "coeff_3")
+
+
 # ---------------------------------------------------------------------------------------------
 # The statistics job and the decomposition job that reuses its saved tables.
 

@@ -265,3 +265,40 @@ def test_region_pca_matches_numpy(spark, folder, expected):
             assert r.eigenvalue == pytest.approx(eig[k - 1], rel=1e-7, abs=1e-6 * abs(eig[0]))
             if eig.sum() != 0:
                 assert r.share == pytest.approx(eig[:k].sum() / eig.sum(), rel=1e-7, abs=1e-9)
+
+
+def test_region_residuals_match_numpy(spark, folder, expected):
+    regions = dict(duckdb.sql(f"select station, region from '{folder}/stations.parquet' "
+                              f"where region is not null").fetchall())
+    basis = {(r.region, r.measurement): (np.array(r.mu), np.array(r.basis))
+             for r in weather.region_basis(spark, folder).collect()}
+    got = {(r.station, r.measurement, r.year): r for r in weather.region_residuals(spark, folder).collect()}
+    groups = {}
+    for (st, me, yr), v in bw.base(expected).items():
+        if st in regions:
+            groups.setdefault((regions[st], me), []).append(((st, yr), v[0]))
+    assert len(got) == sum(len(items) for items in groups.values())
+    for key, items in groups.items():
+        mu_np, _, cov = bw.covariance([v for _, v in items])
+        mu, u = basis[key]
+        assert np.allclose(mu, mu_np, rtol=1e-9, atol=1e-9)
+        matrix = np.nan_to_num(cov)
+        eig = np.sort(np.linalg.eigvalsh((matrix + matrix.T) / 2))[::-1]
+        for k in range(len(u)):
+            assert np.allclose(matrix @ u[k], eig[k] * u[k], atol=1e-6 * max(abs(eig[0]), 1.0))
+        for (st, yr), x in items:
+            row = got[(st, key[1], yr)]
+            assert row.region == key[0]
+            obs = ~np.isnan(x)
+            c = u @ (np.where(obs, x, 0.0) - mu)
+            total = np.sum(x[obs] ** 2)
+            r0 = np.sum((x - mu)[obs] ** 2)
+            assert (row.res_mean is None) if total == 0 else row.res_mean == pytest.approx(r0 / total, rel=1e-9)
+            fit = mu.copy()
+            for k in range(len(u)):
+                fit = fit + c[k] * u[k]
+                assert getattr(row, f"coeff_{k + 1}") == pytest.approx(c[k], rel=1e-7, abs=1e-7)
+                rk = np.sum((x - fit)[obs] ** 2)
+                want = None if r0 == 0 else rk / r0
+                assert (getattr(row, f"res_{k + 1}") is None) if want is None else \
+                    getattr(row, f"res_{k + 1}") == pytest.approx(want, rel=1e-7, abs=1e-12)
