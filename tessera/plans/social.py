@@ -66,6 +66,39 @@ WHERE src_file IN (SELECT src_file FROM feed_lines WHERE starts_with(src_file, '
 """
 
 
+# The post rule in DuckDB's JSON functions: one JSON object, no recipient key, keys user and text
+# present, id_str, user.id_str and text JSON strings; one row per post id from its earliest line.
+VALID_POSTS_SQL = """
+WITH l AS (SELECT src_file, line_no, received_at, try(json(raw)) AS j FROM feed_lines),
+v AS (SELECT src_file, line_no, received_at,
+             json_extract_string(j, '$.id_str') AS post_id,
+             json_extract_string(j, '$.user.id_str') AS user_id
+      FROM l
+      WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+        AND NOT json_exists(j, '$.recipient')
+        AND json_exists(j, '$.user') AND json_exists(j, '$.text')
+        AND coalesce(json_type(j, '$.id_str') = 'VARCHAR', false)
+        AND coalesce(json_type(j, '$.user.id_str') = 'VARCHAR', false)
+        AND coalesce(json_type(j, '$.text') = 'VARCHAR', false)),
+p AS (SELECT post_id, arg_min(user_id, (received_at, src_file, line_no)) AS user_id FROM v GROUP BY post_id)
+"""
+
+DISTINCT_AUTHORS_SQL = VALID_POSTS_SQL + """
+SELECT count(DISTINCT user_id) AS n_users, count(*) AS n_posts FROM p
+"""
+
+POSTS_PER_GROUP_SQL = VALID_POSTS_SQL + """
+SELECT CAST(coalesce(g.group_id, 7) AS INTEGER) AS group_id, count(*) AS n_posts
+FROM p LEFT JOIN author_groups g ON p.user_id = g.user_id
+GROUP BY 1
+"""
+
+UNGROUPED_AUTHOR_POSTS_SQL = VALID_POSTS_SQL + """
+SELECT post_id, user_id FROM p
+WHERE NOT EXISTS (SELECT 1 FROM author_groups g WHERE g.user_id = p.user_id)
+"""
+
+
 def distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     p = posts(spark, data_dir)
     return p.agg(F.count_distinct("user_id").alias("n_users"),

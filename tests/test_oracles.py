@@ -31,6 +31,9 @@ CASES = {
     "particle_class_distribution": (classification.particle_class_distribution,
                                     classification.PARTICLE_CLASS_DISTRIBUTION_SQL),
     "feed_manifest_lines": (social.feed_manifest_lines, social.FEED_MANIFEST_LINES_SQL),
+    "distinct_authors": (social.distinct_authors, social.DISTINCT_AUTHORS_SQL),
+    "posts_per_group": (social.posts_per_group, social.POSTS_PER_GROUP_SQL),
+    "ungrouped_author_posts": (social.ungrouped_author_posts, social.UNGROUPED_AUTHOR_POSTS_SQL),
     "station_extremes": (weather.station_extremes, weather.STATION_EXTREMES_SQL),
     "region_measurement_grid": (weather.region_measurement_grid, weather.REGION_MEASUREMENT_GRID_SQL),
 }
