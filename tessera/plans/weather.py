@@ -68,6 +68,35 @@ def pack_series(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .select("station", "measurement", "year", "vector")
 
 
+# Gaps per chosen series in SQL: a half float is NaN when its five exponent bits are all set and
+# its ten mantissa bits are not all zero; in the little-endian hex text of the vector, day p's
+# high byte is at characters 4p+3..4p+4 and its low byte at 4p+1..4p+2. The chosen row of a key
+# has the fewest gaps, so its count is the minimum over the key's usable rows.
+SERIES_GAPS_SQL = r"""
+WITH r AS (SELECT station, measurement, year, hex(vector) AS h FROM weather_series
+           WHERE vector IS NOT NULL AND octet_length(vector) = 730),
+g AS (SELECT station, measurement, year,
+             len(list_filter(range(365), lambda p:
+                 (('0x' || substr(h, 4 * p + 3, 2))::INTEGER & 124) = 124
+                 AND ((('0x' || substr(h, 4 * p + 3, 2))::INTEGER & 3) <> 0
+                      OR substr(h, 4 * p + 1, 2) <> '00'))) AS n_missing
+      FROM r),
+s AS (SELECT station, measurement, year, min(n_missing) AS n_missing FROM g
+      GROUP BY station, measurement, year)
+"""
+
+GAP_DISTRIBUTION_SQL = SERIES_GAPS_SQL + """
+SELECT measurement, CAST(n_missing AS INTEGER) AS n_missing, count(*) AS n_series
+FROM s GROUP BY measurement, n_missing
+"""
+
+STATION_OBSERVED_DAYS_SQL = SERIES_GAPS_SQL + """
+SELECT station, measurement, count(*) AS n_years, sum(365 - n_missing) AS n_days,
+       min(year) AS first_year, max(year) AS last_year
+FROM s GROUP BY station, measurement
+"""
+
+
 def gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ser.gap_distribution(series(spark, data_dir)).select(
         "measurement", F.col("n_missing").cast("int"), "n_series")

@@ -35,6 +35,8 @@ CASES = {
     "posts_per_group": (social.posts_per_group, social.POSTS_PER_GROUP_SQL),
     "ungrouped_author_posts": (social.ungrouped_author_posts, social.UNGROUPED_AUTHOR_POSTS_SQL),
     "station_extremes": (weather.station_extremes, weather.STATION_EXTREMES_SQL),
+    "weather_gap_distribution": (weather.gap_distribution, weather.GAP_DISTRIBUTION_SQL),
+    "station_observed_days": (weather.station_observed_days, weather.STATION_OBSERVED_DAYS_SQL),
     "region_measurement_grid": (weather.region_measurement_grid, weather.REGION_MEASUREMENT_GRID_SQL),
 }
 
