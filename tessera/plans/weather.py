@@ -85,6 +85,50 @@ s AS (SELECT station, measurement, year, min(n_missing) AS n_missing FROM g
       GROUP BY station, measurement, year)
 """
 
+# Series values in SQL: day p's 16 bits are read from the hex text as above and decoded as an
+# IEEE half float: sign bit, five exponent bits (bias 15), ten mantissa bits; exponent 0 is
+# subnormal (m * 2^-24); exponent 31 is infinity or, with a mantissa, NaN (a gap). Per key the
+# row with fewest gaps wins, ties by the smaller vector bytes.
+SERIES_VALUES_SQL = r"""
+WITH r AS (SELECT station, measurement, year, vector, hex(vector) AS h FROM weather_series
+           WHERE vector IS NOT NULL AND octet_length(vector) = 730),
+d AS (SELECT station, measurement, year, vector,
+             list_transform(range(365), lambda p: ('0x' || substr(h, 4 * p + 3, 2) || substr(h, 4 * p + 1, 2))::INTEGER) AS bits
+      FROM r),
+v AS (SELECT station, measurement, year, vector,
+             list_transform(bits, lambda b: CASE
+                 WHEN (b >> 10) & 31 = 31 THEN CASE WHEN b & 1023 = 0
+                     THEN CASE WHEN b >> 15 = 1 THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END END
+                 WHEN (b >> 10) & 31 = 0 THEN (1 - 2 * (b >> 15)) * (b & 1023) * pow(2, -24)
+                 ELSE (1 - 2 * (b >> 15)) * (1024 + (b & 1023)) * pow(2, ((b >> 10) & 31) - 25) END) AS vals
+      FROM d),
+c AS (SELECT *, len(list_filter(vals, lambda x: x IS NULL)) AS n_missing FROM v),
+s AS (SELECT station, measurement, year, arg_min(vals, (n_missing, vector)) AS vals, min(n_missing) AS n_missing
+      FROM c GROUP BY station, measurement, year)
+"""
+
+OVERALL_MOMENTS_SQL = SERIES_VALUES_SQL + """
+, b AS (SELECT * FROM s WHERE n_missing <= 50),
+x AS (SELECT measurement, unnest(vals) AS value FROM b)
+SELECT n.measurement, n.n_series, x2.n_values, x2.mean, x2.std
+FROM (SELECT measurement, count(*) AS n_series FROM b GROUP BY measurement) n
+JOIN (SELECT measurement, count(value) AS n_values, avg(value) AS mean, stddev_pop(value) AS std
+      FROM x WHERE value IS NOT NULL GROUP BY measurement) x2 ON n.measurement = x2.measurement
+"""
+
+SERIES_MAXIMA_SQL = SERIES_VALUES_SQL + """
+SELECT measurement, max(m) AS max_value, sum(m) AS sum_of_maxima, count(*) AS n_series
+FROM (SELECT measurement, list_max(vals) AS m FROM s) WHERE m IS NOT NULL GROUP BY measurement
+"""
+
+VALUE_CDF_SQL = SERIES_VALUES_SQL + """
+, x AS (SELECT measurement, unnest(vals) AS value FROM s WHERE n_missing <= 50),
+n AS (SELECT measurement, value, count(*) AS n FROM x WHERE value IS NOT NULL GROUP BY measurement, value)
+SELECT measurement, value, n,
+       sum(n) OVER (PARTITION BY measurement ORDER BY value) / sum(n) OVER (PARTITION BY measurement) AS cdf
+FROM n
+"""
+
 GAP_DISTRIBUTION_SQL = SERIES_GAPS_SQL + """
 SELECT measurement, CAST(n_missing AS INTEGER) AS n_missing, count(*) AS n_series
 FROM s GROUP BY measurement, n_missing

@@ -36,6 +36,9 @@ CASES = {
     "ungrouped_author_posts": (social.ungrouped_author_posts, social.UNGROUPED_AUTHOR_POSTS_SQL),
     "station_extremes": (weather.station_extremes, weather.STATION_EXTREMES_SQL),
     "weather_gap_distribution": (weather.gap_distribution, weather.GAP_DISTRIBUTION_SQL),
+    "weather_overall_moments": (weather.overall_moments, weather.OVERALL_MOMENTS_SQL),
+    "weather_series_maxima": (weather.series_maxima, weather.SERIES_MAXIMA_SQL),
+    "weather_value_cdf": (weather.value_cdf, weather.VALUE_CDF_SQL),
     "station_observed_days": (weather.station_observed_days, weather.STATION_OBSERVED_DAYS_SQL),
     "region_measurement_grid": (weather.region_measurement_grid, weather.REGION_MEASUREMENT_GRID_SQL),
 }
