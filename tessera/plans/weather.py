@@ -129,6 +129,34 @@ SELECT measurement, value, n,
 FROM n
 """
 
+POSITION_PROFILE_SQL = SERIES_VALUES_SQL + """
+, x AS (SELECT measurement, unnest(range(365)) AS pos, unnest(vals) AS value FROM s WHERE n_missing <= 50),
+a AS (SELECT measurement, pos, count(*) AS n, sum(value) AS total, avg(value) AS mean, var_pop(value) AS var
+      FROM x WHERE value IS NOT NULL GROUP BY measurement, pos)
+SELECT measurement, CAST(pos AS INTEGER) AS pos, n, total, mean, var, mean - sqrt(var) AS low, mean + sqrt(var) AS high
+FROM a
+"""
+
+STATION_SUMMARY_SQL = SERIES_VALUES_SQL + """
+, x AS (SELECT station, measurement, unnest(vals) AS value FROM s),
+a AS (SELECT station, measurement, count(value) AS n_values, avg(value) AS mean_value FROM x
+      GROUP BY station, measurement),
+y AS (SELECT station, measurement, count(*) AS n_years FROM s GROUP BY station, measurement)
+SELECT y.station, y.measurement, y.n_years, a.n_values, a.mean_value, st.name, st.region, st.latitude, st.longitude
+FROM y JOIN a ON a.station = y.station AND a.measurement = y.measurement
+LEFT JOIN stations st ON st.station = y.station
+"""
+
+TAIL_PERCENTILES_SQL = SERIES_VALUES_SQL + """
+, x AS (SELECT measurement, unnest(vals) AS value FROM s WHERE n_missing <= 50),
+n AS (SELECT measurement, value, count(*) AS n FROM x WHERE value IS NOT NULL GROUP BY measurement, value),
+w AS (SELECT measurement, value, sum(n) OVER (PARTITION BY measurement ORDER BY value) AS cum,
+             sum(n) OVER (PARTITION BY measurement) AS total FROM n),
+q AS (SELECT unnest([0.001, 0.01, 0.99, 0.999]::DOUBLE[]) AS p)
+SELECT w.measurement, q.p, min(w.value) AS value FROM w, q
+WHERE w.cum * 1000000 >= CAST(round(q.p * 1000000) AS BIGINT) * w.total GROUP BY w.measurement, q.p
+"""
+
 GAP_DISTRIBUTION_SQL = SERIES_GAPS_SQL + """
 SELECT measurement, CAST(n_missing AS INTEGER) AS n_missing, count(*) AS n_series
 FROM s GROUP BY measurement, n_missing

@@ -39,6 +39,9 @@ CASES = {
     "weather_overall_moments": (weather.overall_moments, weather.OVERALL_MOMENTS_SQL),
     "weather_series_maxima": (weather.series_maxima, weather.SERIES_MAXIMA_SQL),
     "weather_value_cdf": (weather.value_cdf, weather.VALUE_CDF_SQL),
+    "weather_position_profile": (weather.position_profile, weather.POSITION_PROFILE_SQL),
+    "station_summary": (weather.station_summary, weather.STATION_SUMMARY_SQL),
+    "weather_tail_percentiles": (weather.tail_percentiles, weather.TAIL_PERCENTILES_SQL),
     "station_observed_days": (weather.station_observed_days, weather.STATION_OBSERVED_DAYS_SQL),
     "region_measurement_grid": (weather.region_measurement_grid, weather.REGION_MEASUREMENT_GRID_SQL),
 }
