@@ -147,6 +147,16 @@ FROM y JOIN a ON a.station = y.station AND a.measurement = y.measurement
 LEFT JOIN stations st ON st.station = y.station
 """
 
+STATION_MEAN_SCALED_SQL = SERIES_VALUES_SQL + """
+, x AS (SELECT station, measurement, unnest(vals) AS value FROM s),
+m AS (SELECT station, measurement, avg(value) AS mean_value FROM x
+      GROUP BY station, measurement HAVING count(value) > 0),
+b AS (SELECT measurement, min(mean_value) AS lo, max(mean_value) AS hi FROM m GROUP BY measurement)
+SELECT m.station, m.measurement, m.mean_value,
+       CASE WHEN b.hi = b.lo THEN NULL ELSE (m.mean_value - b.lo) / (b.hi - b.lo) END AS scaled
+FROM m JOIN b ON m.measurement = b.measurement
+"""
+
 TAIL_PERCENTILES_SQL = SERIES_VALUES_SQL + """
 , x AS (SELECT measurement, unnest(vals) AS value FROM s WHERE n_missing <= 50),
 n AS (SELECT measurement, value, count(*) AS n FROM x WHERE value IS NOT NULL GROUP BY measurement, value),

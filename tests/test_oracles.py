@@ -41,6 +41,7 @@ CASES = {
     "weather_value_cdf": (weather.value_cdf, weather.VALUE_CDF_SQL),
     "weather_position_profile": (weather.position_profile, weather.POSITION_PROFILE_SQL),
     "station_summary": (weather.station_summary, weather.STATION_SUMMARY_SQL),
+    "station_mean_scaled": (weather.station_mean_scaled, weather.STATION_MEAN_SCALED_SQL),
     "weather_tail_percentiles": (weather.tail_percentiles, weather.TAIL_PERCENTILES_SQL),
     "station_observed_days": (weather.station_observed_days, weather.STATION_OBSERVED_DAYS_SQL),
     "region_measurement_grid": (weather.region_measurement_grid, weather.REGION_MEASUREMENT_GRID_SQL),
