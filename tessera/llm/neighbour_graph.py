@@ -1,9 +1,9 @@
 """Approximate nearest neighbours with a graph built by NN-descent.
 
-The graph starts from the nearest vectors within small groups around a few anchor vectors. Each
-round then lets the neighbours of every vector, and the vectors it is a neighbour of, meet: a
+The graph starts from the nearest vectors within small groups, both around a few anchor vectors and
+at random, so that all parts of it are connected. Each round then lets the neighbours of every vector, and the vectors it is a neighbour of, meet: a
 neighbour of a neighbour is likely a neighbour. Queries walk the graph greedily, always on from the
-nearest vectors found, starting at the nearest anchors. All steps are Spark joins; half-precision
+nearest vectors found, starting at the nearest anchors. All steps are Spark joins; one-byte
 copies of the vectors steer them, and the results are ranked by the original vectors.
 """
 
@@ -22,12 +22,12 @@ from tessera.llm.grouped import map_groups
 from tessera.llm.stored import stored
 from tessera.llm.vectors import matrix, unit
 
-NEIGHBOURS = 14  # of each vector in the graph
-ROUNDS = 4
+NEIGHBOURS = 24  # of each vector in the graph
+ROUNDS = 5
 ANCHORS = 1024  # vectors sampled as starting points
 GROUP = 200  # vectors compared with each other at the start
-BEAM = 40  # vectors a query keeps while it walks
-HOPS = 5
+BEAM = 64  # vectors a query keeps while it walks
+HOPS = 6
 
 
 def nearest(embeddings: DataFrame, queries: Column, k: int = 5) -> DataFrame:
@@ -45,7 +45,7 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     common = embeddings.where(vectors.usable(F.col("embedding"))).groupBy(F.size("embedding").alias("n")).count() \
         .orderBy(F.desc("count"), "n").first()
     rows = stored(rows.where(F.size("embedding") == (common.n if common else 0))
-                  .withColumn("code", _half(F.col("embedding"))), "vectors")
+                  .withColumn("code", _coarse(F.col("embedding"))), "vectors")
     anchors = rows.orderBy(F.xxhash64("node"), "node").limit(ANCHORS).select("node", "embedding").toPandas()
     if not len(anchors):
         return embeddings.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
@@ -67,13 +67,18 @@ def build_graph(rows: DataFrame, anchors: np.ndarray) -> DataFrame:
     codes = rows.select("node", "code")
     cells = codes.withColumn("cell", _nearest_anchors(F.col("code"), anchors, 1)[0])
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / GROUP).alias("n"))
-    cells = cells.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("node"), F.col("n")))
+    near = cells.join(sizes, "cell").select(F.col("cell").cast("bigint"), F.pmod(F.xxhash64("node"), F.col("n")).alias("part"),
+                                            "node", "code")
+    n_parts = rows.count() // GROUP + 1
+    random = codes.select(F.lit(-1).cast("bigint").alias("cell"),
+                          F.pmod(F.xxhash64("node", F.lit(5)), F.lit(n_parts)).alias("part"), "node", "code")
 
     def start(table: pa.Table) -> Iterator[pa.RecordBatch]:
         yield _best_pairs(table.column("node").to_numpy(), _codes(table.column("code"))[None],
-                          np.array([len(table)]), np.full(len(table), -2.0, np.float32), NEIGHBOURS)
+                          np.array([len(table)]), np.full(len(table), -2.0, np.float32), NEIGHBOURS // 2)
 
-    edges = stored(map_groups(cells.select("cell", "part", "node", "code"), ["cell", "part"], start, _EDGES), "graph")
+    edges = stored(map_groups(near.union(random), ["cell", "part"], start, _EDGES)
+                   .groupBy("node", "other").agg(F.max("near").alias("near")), "graph")
     for _ in range(ROUNDS):
         nearest_first = Window.partitionBy("other").orderBy(F.desc("near"), "node")
         back = (edges.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= NEIGHBOURS)
@@ -164,15 +169,18 @@ def search(rows: DataFrame, graph: DataFrame, anchor_nodes: np.ndarray, anchors:
 
 
 def _codes(packed: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), np.float16).reshape(len(packed), -1).astype(np.float32)
+    rows = np.frombuffer(b"".join(packed.to_pylist()), np.int8).reshape(len(packed), -1).astype(np.float32)
+    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _half(embedding: Column) -> Column:
+def _coarse(embedding: Column) -> Column:
     @F.arrow_udf("binary")
     def run(lists: pa.Array) -> pa.Array:
         if not len(lists):
             return pa.array([], pa.binary())
-        return pa.array([v.tobytes() for v in unit(matrix(lists)).astype(np.float16)], pa.binary())
+        rows = matrix(lists)
+        rows = np.rint(rows / np.abs(rows).max(axis=1, keepdims=True) * 127).astype(np.int8)
+        return pa.array([v.tobytes() for v in rows], pa.binary())
     return run(embedding)
 
 

@@ -26,17 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.shipping import ship_by_value
-from tessera.llm import flat, grouped
+from tessera.llm import flat, grouped, shared_keys
 from tessera.llm.graph import components
 from tessera.llm.grouped import in_blocks, map_groups
 from tessera.llm.stored import stored
 
 GROUP_LIMIT = 2_000_000  # n-grams of a group compared in one task
 
-_LOW = np.uint64(2**40 - 1)
-_EXCHANGE = ("part int, doc_id array<bigint>, text_id array<bigint>, size array<int>, "
-             "count array<int>, grams binary")
-
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by links of n-gram Jaccard similarity of at least ``percent`` / 100.
@@ -48,13 +44,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     that repeat an id are compared by their own texts; a null id stays null unless a linked
     document has one. An empty input gives an empty result.
     """
-    for module in (flat, grouped):
+    for module in (flat, grouped, shared_keys):
         ship_by_value(module.__name__)
     ship_by_value(__name__)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    spread = texts.mapInArrow(_spread(width, parts), _EXCHANGE)
-    found = stored(spread.repartitionById(parts, F.col("part")).mapInArrow(_shared(parts), _EXCHANGE), "shared-grams")
+    spread = texts.mapInArrow(_spread(width, parts), shared_keys.SCHEMA)
+    found = stored(spread.repartitionById(parts, F.col("part")).mapInArrow(shared_keys.keep_shared(parts), shared_keys.SCHEMA), "shared-grams")
 
     members = (found.where("part < 0")
                .select(F.explode(F.arrays_zip("doc_id", "text_id", "size")).alias("m")).select("m.*"))
@@ -163,83 +159,12 @@ def _spread(width: int, parts: int):
                 grams, starts = flat.shingles(*flat.words(data, offsets), width)
                 sizes = np.diff(starts)
                 own = text_ids[first:end]
-                yield _packed([-1], [batch.column("doc_id").slice(first, end - first)], [own], [sizes], [None], [b""])
+                yield shared_keys.packed_rows([-1], [batch.column("doc_id").slice(first, end - first)], [own], [sizes], [None], [b""])
                 once = np.zeros(len(own), bool)  # copies within the piece are sent once
                 once[np.unique(own, return_index=True)[1]] = True
                 rows = flat.rows_of(starts)
                 grams, rows = grams[once[rows]], rows[once[rows]]
-                yield _by_part((grams >> np.uint64(40)) % np.uint64(parts), grams & _LOW, rows, own, sizes, parts, 5)
-    return run
-
-
-def _by_part(part, keys, rows, ids, sizes, parts, key_bytes):
-    """One row per partition with the keys that belong there, listed text by text."""
-    order = np.argsort(part.astype(np.uint16) if parts < 65536 else part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(parts + 1))
-    keys, rows = keys[order], rows[order]
-    packed = np.ascontiguousarray(keys).view(np.uint8).reshape(-1, 8)[:, :key_bytes]
-    columns = [], [], [], [], [], []
-    for p in range(parts):
-        begin, end = bounds[p], bounds[p + 1]
-        if begin < end:
-            heads = np.flatnonzero(np.diff(rows[begin:end], prepend=-1))
-            texts = rows[begin:end][heads]
-            for column, value in zip(columns, (p, None, ids[texts], sizes[texts],
-                                               np.diff(heads, append=end - begin), packed[begin:end].tobytes())):
-                column.append(value)
-    return _packed(*columns)
-
-
-def _packed(part, doc_id, text_id, size, count, grams) -> pa.RecordBatch:
-    lists = [pa.array([None if v is None else pa.array(v, kind) if isinstance(v, np.ndarray) else v for v in column],
-                      pa.list_(kind))
-             if column is not doc_id else pa.array([None if v is None else v.to_pylist() for v in column], pa.list_(kind))
-             for column, kind in ((doc_id, pa.int64()), (text_id, pa.int64()), (size, pa.int32()), (count, pa.int32()))]
-    return pa.record_batch([pa.array(part, pa.int32()), *lists, pa.array(grams, pa.binary())],
-                           names=["part", "doc_id", "text_id", "size", "count", "grams"])
-
-
-def _unpacked(batches: list[pa.RecordBatch], key_bytes: int):
-    """The texts, sizes and keys of exchanged rows, one entry per key."""
-    ids, sizes, counts = (np.concatenate([b.column(c).flatten().to_numpy() for b in batches])
-                          for c in ("text_id", "size", "count"))
-    raw = np.concatenate([np.frombuffer(g.as_py(), np.uint8) for b in batches for g in b.column("grams")])
-    keys = np.zeros((len(raw) // key_bytes, 8), np.uint8)
-    keys[:, :key_bytes] = raw.reshape(-1, key_bytes)
-    return np.repeat(ids, counts), np.repeat(sizes, counts), keys.view(np.uint64).ravel()
-
-
-def _shared(parts: int):
-    """Keep the n-grams found in two or more texts and send them back to their texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_part: dict[int, list[pa.RecordBatch]] = {}
-        for batch in batches:
-            part = batch.column("part").to_numpy()
-            if (part < 0).any():
-                yield batch.filter(pa.array(part < 0))
-            for p in np.unique(part[part >= 0]):
-                by_part.setdefault(int(p), []).append(batch.filter(pa.array(part == p)))
-        for p, own in by_part.items():
-            ids, sizes, keys = _unpacked(own, 5)
-            order = np.lexsort((ids, keys))
-            ids, sizes, keys = ids[order], sizes[order], keys[order]
-            fresh = np.ones(len(keys), bool)
-            fresh[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
-            ids, sizes, keys = ids[fresh], sizes[fresh], keys[fresh]
-            heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-            texts = np.diff(heads, append=len(keys))
-            texts = np.repeat(texts, texts)
-            keep = texts > 1
-            # Rare first: the number of texts leads the key.
-            ranked = (np.minimum(texts, 255).astype(np.uint64) << np.uint64(56)) | np.uint64(p % 65536 << 40) | keys
-            ids, sizes, ranked = ids[keep], sizes[keep], ranked[keep]
-            if len(ids):
-                unique, rows = np.unique(ids, return_inverse=True)
-                size_of = np.zeros(len(unique), np.int32)
-                size_of[rows] = sizes
-                order = np.argsort(rows, kind="stable")
-                yield _by_part((flat.mix(unique.view(np.uint64)) % np.uint64(parts))[rows[order]], ranked[order],
-                               rows[order], unique, size_of, parts, 8)
+                yield shared_keys.send(grams, rows, own, sizes, parts)
     return run
 
 
@@ -249,7 +174,7 @@ def _candidates(percent: int):
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
-        ids, sizes, keys = _unpacked(batches, 8)
+        ids, sizes, keys = shared_keys.unpacked(batches, 8)
         order = np.lexsort((keys, ids))
         ids, sizes, keys = ids[order], sizes[order], keys[order]
         heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
