@@ -25,6 +25,7 @@ from tessera.llm import flat, shared_keys, suffix_array
 
 LENGTH = 50  # bytes of the strings compared
 SHORT = 16  # bytes of the substrings that bring them together; two hashed words
+SPLIT = 8  # shards per shuffle partition, sorted one after the other
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _STRETCHES = "shard int, doc_id binary, start binary, size binary, text binary"
 
@@ -115,7 +116,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
               .mapInArrow(shared_keys.keep_shared(parts), shared_keys.SCHEMA).repartitionById(parts, F.col("part"))
               .mapInArrow(gather, "doc_id bigint, shared binary"))
     found = (texts.join(shared, "doc_id", "left").select("doc_id", "text", "shared")
-             .mapInArrow(_to_shards(parts), _STRETCHES).repartitionById(parts, F.col("shard"))
+             .mapInArrow(_to_shards(parts * SPLIT, parts), _STRETCHES).repartitionById(parts, F.col("shard") % parts)
              .mapInArrow(_judge, "doc_id bigint, span binary"))
     return found.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
@@ -158,7 +159,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, stops - starts + LENGTH - 1, low[starts], np.searchsorted(offsets, starts, "right") - 1
 
 
-def _to_shards(parts: int):
+def _to_shards(shards: int, parts: int):
     """Send the stretches of each document whose key is shared to the shard of the key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
@@ -174,12 +175,12 @@ def _to_shards(parts: int):
                 known = flat.mix(np.concatenate(lists) + (owner << np.uint64(56)) + owner)
                 own = row.astype(np.uint64)
                 keep = np.isin(flat.mix(shared_keys.shared_form(key, parts) + (own << np.uint64(56)) + own), known)
-                shard = (flat.mix(key[keep]) % np.uint64(parts)).astype(np.int64)
+                shard = (flat.mix(key[keep]) % np.uint64(shards)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 shard, start, size, row = shard[order], start[keep][order], size[keep][order], row[keep][order]
-                bounds = np.searchsorted(shard, np.arange(parts + 1))
+                bounds = np.searchsorted(shard, np.arange(shards + 1))
                 columns = [], [], [], [], []
-                for p in range(parts):
+                for p in range(shards):
                     part = slice(bounds[p], bounds[p + 1])
                     if bounds[p] < bounds[p + 1]:
                         for column, value in zip(columns, (
@@ -200,19 +201,22 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find, for each stretch of a shard, the strings that an earlier document has too."""
     shards: dict[int, list[tuple]] = {}
-    unpack = zstandard.ZstdDecompressor()
     for batch in batches:
-        for shard, doc, start, size, text in zip(*(c.to_pylist() for c in batch.columns)):
-            sizes = np.frombuffer(size, np.int32).astype(np.int64)
-            data = np.frombuffer(unpack.decompress(text, max_output_size=int(sizes.sum())), np.uint8)
-            ends = np.cumsum(sizes)
-            # Copies of a stretch within the piece keep one text.
-            hashes = flat.span_hashes(data, ends - sizes, ends)
-            unique, kept = np.unique(hashes, return_index=True)
-            shards.setdefault(shard, []).append((np.frombuffer(doc, np.int64), np.frombuffer(start, np.int32), sizes, hashes,
-                                                 unique, sizes[kept], _gather(data, (ends - sizes)[kept], sizes[kept])))
-    for pieces in shards.values():
-        yield from _judge_shard(*(np.concatenate(c) for c in zip(*pieces)))
+        for shard, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+            shards.setdefault(shard, []).append(packed)
+    for shard in list(shards):
+        yield from _judge_shard(*(np.concatenate(c) for c in zip(*map(_unpack, shards.pop(shard)))))
+
+
+def _unpack(packed: tuple[bytes, bytes, bytes, bytes]) -> tuple[np.ndarray, ...]:
+    """The stretches of one piece: document, start, size and hash of each, then its distinct texts."""
+    sizes = np.frombuffer(packed[2], np.int32).astype(np.int64)
+    ends = np.cumsum(sizes)
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed[3], max_output_size=int(ends[-1])), np.uint8)
+    hashes = flat.span_hashes(data, ends - sizes, ends)
+    unique, kept = np.unique(hashes, return_index=True)
+    return (np.frombuffer(packed[0], np.int64), np.frombuffer(packed[1], np.int32), sizes, hashes,
+            unique, sizes[kept], _gather(data, (ends - sizes)[kept], sizes[kept]))
 
 
 def _judge_shard(docs, starts, sizes, hashes, names, name_sizes, texts) -> Iterator[pa.RecordBatch]:
