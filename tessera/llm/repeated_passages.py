@@ -27,7 +27,8 @@ LENGTH = 50  # bytes of the strings compared
 SHORT = 16  # bytes of the substrings that bring them together; two hashed words
 SPLIT = 8  # shards per shuffle partition, sorted one after the other
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-_STRETCHES = "shard int, doc_id binary, start binary, size binary, text binary"
+# One row per piece of text and shuffle partition; each array has an entry per shard of the partition.
+_STRETCHES = "part int, doc_id array<binary>, start array<binary>, size array<binary>, text array<binary>"
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
               .mapInArrow(shared_keys.keep_shared(parts), shared_keys.SCHEMA).repartitionById(parts, F.col("part"))
               .mapInArrow(gather, "doc_id bigint, shared binary"))
     found = (texts.join(shared, "doc_id", "left").select("doc_id", "text", "shared")
-             .mapInArrow(_to_shards(parts * SPLIT, parts), _STRETCHES).repartitionById(parts, F.col("shard") % parts)
+             .mapInArrow(_to_shards(parts), _STRETCHES).repartitionById(parts, F.col("part"))
              .mapInArrow(_judge, "doc_id bigint, span binary"))
     return found.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
@@ -159,7 +160,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, stops - starts + LENGTH - 1, low[starts], np.searchsorted(offsets, starts, "right") - 1
 
 
-def _to_shards(shards: int, parts: int):
+def _to_shards(parts: int):
     """Send the stretches of each document whose key is shared to the shard of the key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
@@ -175,21 +176,20 @@ def _to_shards(shards: int, parts: int):
                 known = flat.mix(np.concatenate(lists) + (owner << np.uint64(56)) + owner)
                 own = row.astype(np.uint64)
                 keep = np.isin(flat.mix(shared_keys.shared_form(key, parts) + (own << np.uint64(56)) + own), known)
-                shard = (flat.mix(key[keep]) % np.uint64(shards)).astype(np.int64)
+                shard = (flat.mix(key[keep]) % np.uint64(parts * SPLIT)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 shard, start, size, row = shard[order], start[keep][order], size[keep][order], row[keep][order]
-                bounds = np.searchsorted(shard, np.arange(shards + 1))
-                columns = [], [], [], [], []
-                for p in range(shards):
-                    part = slice(bounds[p], bounds[p + 1])
-                    if bounds[p] < bounds[p + 1]:
-                        for column, value in zip(columns, (
-                                p, ids[first:end][row[part]].tobytes(), (start[part] - offsets[row[part]]).astype(np.int32).tobytes(),
-                                size[part].astype(np.int32).tobytes(), packer.compress(_gather(data, start[part], size[part]).tobytes()))):
-                            column.append(value)
-                if columns[0]:
-                    yield pa.record_batch([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                          names=[c.split()[0] for c in _STRETCHES.split(", ")])
+                bounds = np.searchsorted(shard, np.arange(parts * SPLIT + 1))
+                used = np.flatnonzero(bounds[SPLIT::SPLIT] > bounds[:-SPLIT:SPLIT])
+                cuts = [slice(bounds[i], bounds[i + 1]) for p in used for i in range(p * SPLIT, (p + 1) * SPLIT)]
+                begin = (start - offsets[row]).astype(np.int32)
+                columns = ([ids[first:end][row[c]].tobytes() for c in cuts], [begin[c].tobytes() for c in cuts],
+                           [size[c].astype(np.int32).tobytes() for c in cuts],
+                           [packer.compress(_gather(data, start[c], size[c]).tobytes()) for c in cuts])
+                each = pa.array(np.arange(len(used) + 1) * SPLIT, pa.int32())
+                yield pa.record_batch([pa.array(used, pa.int32()),
+                                       *(pa.ListArray.from_arrays(each, pa.array(c, pa.binary())) for c in columns)],
+                                      names=["part", "doc_id", "start", "size", "text"])
     return run
 
 
@@ -200,10 +200,12 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find, for each stretch of a shard, the strings that an earlier document has too."""
-    shards: dict[int, list[tuple]] = {}
+    shards: dict[tuple[int, int], list[tuple]] = {}
     for batch in batches:
-        for shard, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-            shards.setdefault(shard, []).append(packed)
+        for part, *columns in zip(*(c.to_pylist() for c in batch.columns)):
+            for shard, packed in enumerate(zip(*columns)):
+                if packed[0]:
+                    shards.setdefault((part, shard), []).append(packed)
     for shard in list(shards):
         yield from _judge_shard(*(np.concatenate(c) for c in zip(*map(_unpack, shards.pop(shard)))))
 

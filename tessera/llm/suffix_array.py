@@ -50,14 +50,19 @@ def _smaller(text: np.ndarray) -> np.ndarray:
 def _ranks(names: np.ndarray) -> np.ndarray:
     """Ranks of the suffixes of the reduced string, whose symbols are substring names.
 
-    Its alphabet is too large for buckets, so each recursion doubles the length that names cover.
+    Its alphabet is too large for buckets, so each recursion joins the names of several neighbours, as
+    many as fit into 63 bits, and names the result anew.
     """
     n, covered = len(names), 1
-    while names.max() < n - 1:
-        after = np.zeros(n, np.int64)
-        after[:-covered] = names[covered:] + 1
-        _, names = np.unique(names * (n + 1) + after, return_inverse=True)
-        covered *= 2
+    while (top := int(names.max())) < n - 1:
+        bits = (top + 1).bit_length()
+        joined = names + 1
+        for step in range(1, 63 // bits):
+            joined <<= bits
+            if step * covered < n:
+                joined[:n - step * covered] |= names[step * covered:] + 1
+        _, names = np.unique(joined, return_inverse=True)
+        covered *= 63 // bits
     return names
 
 
@@ -132,8 +137,7 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     while len(open_rows):
         at = shared[open_rows]
         unlike = eights[here[open_rows] + at] ^ eights[other[open_rows] + at]
-        low = unlike & (~unlike + np.uint64(1))
-        equal = np.where(unlike == 0, 8, np.log2(np.maximum(low, 1).astype(np.float64)).astype(np.int64) // 8)
+        equal = np.bitwise_count((unlike & (~unlike + np.uint64(1))) - np.uint64(1)) >> 3  # bytes before the first unlike one
         shared[open_rows] = np.minimum(at + equal, limit[open_rows])
         open_rows = open_rows[(unlike == 0) & (shared[open_rows] < limit[open_rows])]
     since = np.cumsum(start) - 1
