@@ -128,6 +128,7 @@ class PieceEncoder:
         starts, ends, special = self.splitter.split(data, offsets)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+        ends = np.where(special, starts + 1, ends)  # its id is put in later
         hashes, where, back = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > CACHE_LIMIT:
             self._forget()
