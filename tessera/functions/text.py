@@ -53,12 +53,15 @@ _NAMED_PIECES = r"&[A-Za-z0-9_]+;|[^&]+|&"
 
 
 def code_point_char(n: Column) -> Column:
-    """The character of code point n (any plane); Spark's ``chr`` wraps at 256."""
-    return F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
+    """The character of code point n (any plane); Spark's ``chr`` wraps at 256.
+
+    The byte-order mark in front keeps the decoder from taking the character itself for one.
+    """
+    return F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(n), 8, "0"))), "UTF-32")
 
 
 def _resolve_decimal(piece: Column) -> Column:
-    digits = F.regexp_extract(piece, r"^&#([0-9]+);$", 1)
+    digits = F.regexp_extract(piece, r"^&#0*([0-9]+);$", 1)
     n = F.when(F.length(digits).between(1, 8), digits.try_cast("bigint"))
     valid = (n <= 0x10FFFF) & ~n.between(0xD800, 0xDFFF)
     return F.when(valid, code_point_char(n)).otherwise(piece)
@@ -105,7 +108,7 @@ _WORD = f"[{WORD_CHARS}]"
 
 PHONE = (rf"(?:\+?[01][-{_SPACE}.]*)?(?:\(?{_DIGIT}{{3}}[-{_SPACE}.)]*)?"
          rf"{_DIGIT}{{3}}[-{_SPACE}.]*{_DIGIT}{{4}}")
-URL = r"https?://(?:[A-Za-z0-9$-_@.&+!*(),]|%[0-9A-Fa-f]{2})+"
+URL = r"https?://[A-Za-z0-9$-_@.&+!*(),]+"  # the range from $ to _ holds the percent sign too
 EMOTICON = (r"[<>]?[:;=8][-o*']?[)\](\[dDpP/:}{@|\\]"
             r"|[)\](\[dDpP/:}{@|\\][-o*']?[:;=8][<>]?")
 HTML_TAG = r"<[^>]+>"
@@ -114,7 +117,7 @@ HASHTAG = rf"#+{_WORD}+[{WORD_CHARS}'-]*{_WORD}"
 LONG_WORD = r"\p{L}[\p{L}'_-]+\p{L}"
 NUMBER = rf"[+-]?{_DIGIT}+[,/.:-]{_DIGIT}+[+-]?"
 WORD = rf"{_WORD}+"
-ELLIPSIS = rf"\.(?:[{_SPACE}]*\.)+"
+ELLIPSIS = rf"\.[{_SPACE}.]*\."
 OTHER = rf"[^{_SPACE}]"
 
 TOKEN_CLASSES = [PHONE, URL, EMOTICON, HTML_TAG, MENTION, HASHTAG, LONG_WORD, NUMBER, WORD,

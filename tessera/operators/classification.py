@@ -11,10 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import attach_totals, rank_rows
+from tessera.operators.relational import rank_rows, uniform
 from tessera.session import output_path, write_table
 
 
@@ -27,9 +27,7 @@ def binarize(df: DataFrame, positive_class: float, label_col: str = "label",
 def class_distribution(df: DataFrame, label_col: str = "label") -> DataFrame:
     """Rows and percentage per label, ranked by count (ties: smaller label)."""
     counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    with_pct = attach_totals(counts, total).withColumn(
-        "pct", 100.0 * F.col("n") / F.col("_total")).drop("_total")
+    with_pct = counts.withColumn("pct", 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy()))
     return rank_rows(with_pct, [F.col("n").desc(), F.col(label_col).asc()])
 
 
@@ -40,9 +38,10 @@ def majority_error(df: DataFrame, target_col: str) -> DataFrame:
         F.col(target_col).cast("double").alias("majority"), (1.0 - F.col("pct") / 100.0).alias("error"))
 
 
-def random_split(df: DataFrame, test_fraction: float, seed: int, split_col: str = "split") -> DataFrame:
-    """Each row goes to 'test' with probability ``test_fraction``, independently, from ``seed``."""
-    return df.withColumn(split_col, F.when(F.rand(seed) < test_fraction, "test").otherwise("train"))
+def random_split(df: DataFrame, test_fraction: float, seed: int, row_col: str,
+                 split_col: str = "split") -> DataFrame:
+    """Each row goes to 'test' with probability ``test_fraction``, decided by its number and ``seed``."""
+    return df.withColumn(split_col, F.when(uniform(F.col(row_col), seed) < test_fraction, "test").otherwise("train"))
 
 
 def materialize(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:

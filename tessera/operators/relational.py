@@ -64,6 +64,19 @@ def subtract_rows(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Dat
     return left.join(right.select(*cols).distinct(), cond, "left_anti")
 
 
+def row_number_of_scan() -> Column:
+    """A number for each row of a Parquet scan: its file's name and place in it, hashed.
+
+    It does not depend on how Spark cuts the files into partitions, and tells repeated rows apart.
+    """
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
+def uniform(key: Column, seed: int) -> Column:
+    """A number from 0 to below 1 that depends on the key and the seed only."""
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate (such as a grand total) to every row of ``df``.
 

@@ -288,6 +288,6 @@ def station_means(series: DataFrame) -> DataFrame:
 def min_max_scale(df: DataFrame, value: str, group: str | Sequence[str], name: str = "scaled") -> DataFrame:
     """(v - lo) / (hi - lo) with lo, hi taken over the group; null when hi = lo."""
     keys = [group] if isinstance(group, str) else list(group)
-    w = Window.partitionBy(*keys)
-    lo, hi = F.min(value).over(w), F.max(value).over(w)
-    return df.withColumn(name, F.when(hi != lo, (F.col(value) - lo) / (hi - lo)))
+    ends = df.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
+    return df.join(ends, keys).withColumn(name, F.when(hi != lo, (F.col(value) - lo) / (hi - lo))).drop("_lo", "_hi")

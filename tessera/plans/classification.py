@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import classification as clf
+from tessera.operators.relational import row_number_of_scan
 from tessera.session import output_path, write_table
 from tessera.sources.delimited import COVER_LAYOUT, PARTICLE_LAYOUT, LabeledLayout, parse_labeled
+from tessera.sources.files import table_from_rows
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 255
@@ -20,19 +22,20 @@ COVER_POSITIVE_CLASS = 2.0
 
 def _labeled(spark: SparkSession, data_dir: str, table: str, layout: LabeledLayout,
              quarantine: bool = False, out_dir: str | None = None) -> DataFrame:
-    parsed = parse_labeled(read_table(spark, data_dir, table).select("line"), layout)
+    lines = read_table(spark, data_dir, table).select("line", row_number_of_scan().alias("row"))
+    parsed = parse_labeled(lines, layout)
     if quarantine:
         write_table(parsed.where(F.col("reason").isNotNull()).select("line", "reason"),
                     output_path(spark, f"{table}_quarantine", out_dir))
-    return parsed.where(F.col("reason").isNull()).select("label", "features")
+    return parsed.where(F.col("reason").isNull()).select("label", "features", "row")
 
 
 def cover_labeled_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _labeled(spark, data_dir, "cover_lines", COVER_LAYOUT, True, out_dir)
+    return _labeled(spark, data_dir, "cover_lines", COVER_LAYOUT, True, out_dir).drop("row")
 
 
 def particle_labeled_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _labeled(spark, data_dir, "particle_lines", PARTICLE_LAYOUT, True, out_dir)
+    return _labeled(spark, data_dir, "particle_lines", PARTICLE_LAYOUT, True, out_dir).drop("row")
 
 
 def cover_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,18 @@ def cover_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.class_distribution(rows).select("label", "n", "pct", F.col("rank").cast("int"))
 
 
+# Cover types by label.
+COVER_NAMES = {1: "Spruce/Fir", 2: "Lodgepole Pine", 3: "Ponderosa Pine", 4: "Cottonwood/Willow", 5: "Aspen",
+               6: "Douglas-fir", 7: "Krummholz"}
+
+
+def cover_classes_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the terrain each cover type holds, by name, largest first."""
+    names = table_from_rows(spark, list(COVER_NAMES.items()), "label int, name string")
+    return cover_class_distribution(spark, data_dir).join(F.broadcast(names), "label") \
+        .select("label", "name", "n", "pct", "rank")
+
+
 COVER_CLASS_DISTRIBUTION_SQL = r"""
 WITH f AS (SELECT string_split(line, ',') AS f FROM cover_lines),
 v AS (SELECT CAST(f[55] AS INTEGER) AS label FROM f
@@ -94,7 +109,7 @@ def cover_majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(rows: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
-    return clf.materialize(clf.random_split(rows, TEST_FRACTION, SPLIT_SEED), name, out_dir)
+    return clf.materialize(clf.random_split(rows, TEST_FRACTION, SPLIT_SEED, "row").drop("row"), name, out_dir)
 
 
 def cover_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -503,21 +503,22 @@ def station_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Station pairs, on snow depth.
 
-def kept_snow_series(spark: SparkSession, data_dir: str, measurement: str = "SNWD") -> DataFrame:
-    """The snow series kept by the decomposition (at most 50 gaps, res_mean < 1), with region."""
-    b = base(spark, data_dir)
-    kept = dec.decompose(b.where(F.col("measurement") == measurement), _basis(b)) \
+def kept_series(spark: SparkSession, data_dir: str, measurement: str = "SNWD") -> DataFrame:
+    """The series of a measurement kept by the decomposition (at most 50 gaps, res_mean < 1), with region."""
+    b = base(spark, data_dir).where(F.col("measurement") == measurement)
+    kept = dec.decompose(b, _basis(b)) \
         .where(F.col("res_mean") < 1).select("station", "year", "vals")
     return kept.join(stations(spark, data_dir).select("station", "region"), "station")
 
 
 def pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dep.pair_cooccurrence(kept_snow_series(spark, data_dir)).select(
+    return dep.pair_cooccurrence(kept_series(spark, data_dir)).select(
         "region", "station_a", "station_b", "m", "n1", "n2", "l")
 
 
-def _pair_dependence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    kept = write_table(kept_snow_series(spark, data_dir), output_path(spark, "snow_series_kept", out_dir))
+def _pair_dependence(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     measurement: str = "SNWD") -> DataFrame:
+    kept = write_table(kept_series(spark, data_dir, measurement), output_path(spark, "pair_series_kept", out_dir))
     cooc = dep.pair_cooccurrence(kept)
     return dep.pair_dependence(cooc, kept.select("region", "station").distinct())
 
@@ -526,6 +527,11 @@ def pair_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pair_dependence(spark, data_dir)
 
 
+def rain_pair_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same score for days with rain."""
+    return _pair_dependence(spark, data_dir, measurement="PRCP")
+
+
 def dependence_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return dep.dependence_components(_pair_dependence(spark, data_dir))
 

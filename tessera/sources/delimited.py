@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_carriage_return(col: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def fields_of(col: Column, sep: str = ",") -> Column:
@@ -74,14 +74,15 @@ def keyed_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 @dataclass(frozen=True)
 class LabeledLayout:
-    """Where the label sits in a numeric CSV line and how many fields the line has."""
+    """Where the label sits in a numeric CSV line, how many fields the line has and what labels there are."""
     n_fields: int
     label_first: bool
     integer_fields: bool
+    labels: tuple[int, ...]
 
 
-COVER_LAYOUT = LabeledLayout(n_fields=55, label_first=False, integer_fields=True)
-PARTICLE_LAYOUT = LabeledLayout(n_fields=29, label_first=True, integer_fields=False)
+COVER_LAYOUT = LabeledLayout(n_fields=55, label_first=False, integer_fields=True, labels=(1, 2, 3, 4, 5, 6, 7))
+PARTICLE_LAYOUT = LabeledLayout(n_fields=29, label_first=True, integer_fields=False, labels=(0, 1))
 
 
 def parse_labeled(lines: DataFrame, layout: LabeledLayout, line_col: str = "line") -> DataFrame:
@@ -99,7 +100,8 @@ def parse_labeled(lines: DataFrame, layout: LabeledLayout, line_col: str = "line
     else:
         label, features = F.get(v, layout.n_fields - 1), F.slice(v, 1, layout.n_fields - 1)
     reason = (F.when(v.isNull(), F.lit("field_count"))
-              .when(~all_parsed, F.lit("bad_number")))
+              .when(~all_parsed, F.lit("bad_number"))
+              .when(~label.isin(*map(float, layout.labels)), F.lit("bad_label")))
     return out.withColumns({"label": label, "features": features, "reason": reason}).drop("_v")
 
 
@@ -122,7 +124,7 @@ ACOUSTIC_FIELDS = [
 
 ACOUSTIC_WIDTH = sum(n for _, _, n in ACOUSTIC_FIELDS)
 
-_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"
+_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}\z"
 
 
 def _nan_to_null(x: Column) -> Column:
@@ -140,9 +142,7 @@ def parse_fields(lines: DataFrame, field_list, line_col: str = "line") -> DataFr
     for name, kind, n in field_list:
         text = F.get(f, start - 1)
         if kind == "timestamp":
-            parsed = F.when(text.rlike(_TIME_TEXT),
-                            F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))) \
-                .cast("timestamp_ntz")
+            parsed = F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
             columns[name] = parsed
             checks.append(parsed.isNotNull())
         elif kind == "string":

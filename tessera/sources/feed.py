@@ -55,11 +55,17 @@ def classify_lines(lines: DataFrame, raw_col: str = "raw") -> DataFrame:
     """Add ``_p`` (the post fields) and a ``reason`` column, null for valid posts."""
     # The parse runs inside a one-row generator, so each line is parsed exactly once: predicates
     # on the parsed value cannot be pushed below it and re-evaluated per condition.
-    parsed = lines.select("*", F.inline(F.array(F.struct(F.try_parse_json(F.col(raw_col)).alias("_v")))))
+    # The line is parsed as the first of two array elements: text after a complete object, which the
+    # parser would pass over, then breaks the array or adds to it. Of repeated keys the last one counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(raw_col), F.lit(',"end"]')))
+    parsed = lines.select("*", F.inline(F.array(F.struct(wrapped.alias("_w")))))
+    whole = F.try_variant_get(F.col("_w"), "$[1]", "string") == "end"
+    parsed = parsed.withColumn("_v", F.when(whole, F.try_variant_get(F.col("_w"), "$[0]", "variant"))).drop("_w")
     v = F.col("_v")
     is_object = F.try_variant_get(v, "$", "struct<>").isNotNull()
     reason = (
-        F.when(~is_object, F.lit("not_json_object"))
+        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json_object"))
         .when(_field(v, "$.recipient").isNotNull(), F.lit("direct_message"))
         .when(_field(v, "$.user").isNull() | _field(v, "$.text").isNull(), F.lit("not_a_post"))
         .when(~_is_string(v, "$.id_str"), F.lit("missing_post_id"))
