@@ -516,9 +516,8 @@ def pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
         "region", "station_a", "station_b", "m", "n1", "n2", "l")
 
 
-def _pair_dependence(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     measurement: str = "SNWD") -> DataFrame:
-    kept = write_table(kept_series(spark, data_dir, measurement), output_path(spark, "pair_series_kept", out_dir))
+def _pair_dependence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    kept = write_table(kept_series(spark, data_dir), output_path(spark, "snow_series_kept", out_dir))
     cooc = dep.pair_cooccurrence(kept)
     return dep.pair_dependence(cooc, kept.select("region", "station").distinct())
 
@@ -527,9 +526,16 @@ def pair_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pair_dependence(spark, data_dir)
 
 
-def rain_pair_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same score for days with rain."""
-    return _pair_dependence(spark, data_dir, measurement="PRCP")
+def rain_pair_dependence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How surprising the shared rain days of every pair of stations of a region are, with the day
+    counts that the score comes from; pairs without a shared day have zero counts."""
+    kept = write_table(kept_series(spark, data_dir, "PRCP"), output_path(spark, "rain_series_kept", out_dir))
+    pair = ["region", "station_a", "station_b"]
+    counts = write_table(dep.pair_cooccurrence(kept), output_path(spark, "rain_pair_counts", out_dir))
+    scores = dep.pair_dependence(counts, kept.select("region", "station").distinct()) \
+        .where(F.col("station_a") < F.col("station_b"))
+    days = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n1", "n2", "l")]
+    return scores.join(counts.select(*pair, "n1", "n2", "l"), pair, "left").select(*pair, "m", *days, "log_prob_per_day")
 
 
 def dependence_components(spark: SparkSession, data_dir: str) -> DataFrame:

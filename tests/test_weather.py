@@ -302,3 +302,14 @@ def test_region_residuals_match_numpy(spark, folder, expected):
                 want = None if r0 == 0 else rk / r0
                 assert (getattr(row, f"res_{k + 1}") is None) if want is None else \
                     getattr(row, f"res_{k + 1}") == pytest.approx(want, rel=1e-7, abs=1e-12)
+
+
+def test_rain_pairs_follow_the_hypergeometric_law(spark, sf001):
+    rows = weather.rain_pair_dependence(spark, sf001).collect()
+    assert rows and all(r.station_a < r.station_b and r.l <= min(r.n1, r.n2) for r in rows)
+    for r in rows:
+        if r.m < 200:
+            assert r.log_prob_per_day is None
+        else:
+            ways = math.comb(r.n1, r.l) * math.comb(r.m - r.n1, r.n2 - r.l)
+            assert r.log_prob_per_day == pytest.approx((math.log(ways) - math.log(math.comb(r.m, r.n2))) / r.m, abs=1e-9)
