@@ -151,18 +151,12 @@ def reconstruct(series: DataFrame, basis: DataFrame) -> DataFrame:
 
 def harmonic_basis(max_frequency: int, d: int = DAYS) -> Column:
     """Array of 2F + 1 vectors of length d: 1/sqrt(d), then sqrt(2/d) sin(f t), sqrt(2/d) cos(f t)."""
-    days = F.sequence(F.lit(0), F.lit(d - 1))
-
-    def t(p):
-        return F.lit(2 * math.pi / d) * p
-
-    def wave(fn, f: int) -> Column:
-        return F.transform(days, lambda p: F.lit(math.sqrt(2.0 / d)) * fn(F.lit(float(f)) * t(p)))
-
-    vectors = [F.transform(days, lambda p: F.lit(1.0 / math.sqrt(d)))]
+    t = 2 * math.pi / d * np.arange(d)
+    vectors = [np.full(d, 1 / math.sqrt(d))]
     for f in range(1, max_frequency + 1):
-        vectors += [wave(F.sin, f), wave(F.cos, f)]
-    return F.array(*vectors)
+        vectors += [math.sqrt(2 / d) * np.sin(f * t), math.sqrt(2 / d) * np.cos(f * t)]
+    # Text cast to numbers is folded into one constant when the query is planned.
+    return F.array(*[F.split(F.lit(",".join(map(repr, v.tolist()))), ",").cast("array<double>") for v in vectors])
 
 
 def harmonic_coefficients(vals: Column, basis: Column) -> Column:

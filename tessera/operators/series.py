@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tessera.functions.shipping import ship_by_value
-from tessera.sources.packed import DAYS, packed_reason, unpack_vectors
+from tessera.sources.packed import DAYS, gap_count, packed_reason, unpack_vectors
 
 ship_by_value(__name__)
 
@@ -59,14 +59,22 @@ def unpack_series(rows: DataFrame) -> DataFrame:
     """One series per (station, measurement, year): the usable row with most observed days,
     ties by the smaller vector bytes (unsigned order).
 
-    A hash aggregate on the series key picks the row; the chosen struct carries the payload.
+    The row is picked in packed form, so the shuffle carries 730 bytes a row; only the chosen rows
+    are unpacked.
     """
     usable, _ = split_packed(rows.select("station", "measurement", "year", "latitude", "longitude",
                                          "elevation", "vector"))
-    decoded = unpack_vectors(usable)
-    best = F.min(F.struct("n_missing", "vector", "latitude", "longitude", "elevation", "vals"))
-    return decoded.groupBy(*SERIES_KEYS).agg(best.alias("b")).select(
-        *SERIES_KEYS, "b.latitude", "b.longitude", "b.elevation", "b.vals", "b.n_missing")
+    best = F.min(F.struct("n_missing", "vector", "latitude", "longitude", "elevation"))
+    chosen = usable.withColumn("n_missing", gap_count()).groupBy(*SERIES_KEYS).agg(best.alias("b")).select(
+        *SERIES_KEYS, "b.latitude", "b.longitude", "b.elevation", "b.vector")
+    return unpack_vectors(chosen).select(*SERIES_COLUMNS)
+
+
+def series_gaps(rows: DataFrame) -> DataFrame:
+    """``n_missing`` of the series that :func:`unpack_series` picks, without any values."""
+    usable, _ = split_packed(rows.select(*SERIES_KEYS, "vector"))
+    return usable.select(*SERIES_KEYS, gap_count().alias("n_missing")).groupBy(*SERIES_KEYS).agg(
+        F.min("n_missing").alias("n_missing"))
 
 
 def base_series(series: DataFrame, max_missing: int = 50) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import social
 from tessera.session import output_path, write_table
-from tessera.sources.feed import classify_lines, ingest_posts, split_classified, valid_post_lines
+from tessera.sources.feed import POST_COLUMNS, classify_lines, ingest_posts, split_classified, valid_post_lines
 from tessera.sources.files import manifest_filter
 from tessera.sources.tables import read_table
 
@@ -28,9 +28,9 @@ def author_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "author_groups").select("user_id", "group_id")
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid posts, one per post id (not persisted)."""
-    return ingest_posts(feed_lines(spark, data_dir))
+def posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named columns (default: all) of the valid posts, one per post id (not persisted)."""
+    return ingest_posts(feed_lines(spark, data_dir), columns or POST_COLUMNS)
 
 
 def posts_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,9 +100,8 @@ WHERE NOT EXISTS (SELECT 1 FROM author_groups g WHERE g.user_id = p.user_id)
 
 
 def distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = posts(spark, data_dir)
-    return p.agg(F.count_distinct("user_id").alias("n_users"),
-                 F.count_distinct("post_id").alias("n_posts"))
+    per_author = posts(spark, data_dir, "post_id", "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_author.agg(F.count(F.lit(1)).alias("n_users"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_posts"))
 
 
 def distinct_authors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -113,19 +112,19 @@ def distinct_authors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.0
 
 
 def posts_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    return social.posts_per_group(posts(spark, data_dir), author_groups(spark, data_dir))
+    return social.posts_per_group(posts(spark, data_dir, "post_id", "user_id"), author_groups(spark, data_dir))
 
 
 def ungrouped_author_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return social.ungrouped_author_posts(posts(spark, data_dir), author_groups(spark, data_dir))
+    return social.ungrouped_author_posts(posts(spark, data_dir, "post_id", "user_id"), author_groups(spark, data_dir))
 
 
 def clean_post_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return social.clean_post_entities(posts(spark, data_dir)).select("post_id", "clean_text")
+    return social.clean_post_entities(posts(spark, data_dir, "post_id", "text")).select("post_id", "clean_text")
 
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = social.clean_post_entities(posts(spark, data_dir).select("post_id", "user_id", "text"))
+    cleaned = social.clean_post_entities(posts(spark, data_dir, "post_id", "user_id", "text"))
     return social.tokenize_posts(cleaned)
 
 

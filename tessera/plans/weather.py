@@ -180,7 +180,7 @@ FROM s GROUP BY station, measurement
 
 
 def gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ser.gap_distribution(series(spark, data_dir)).select(
+    return ser.gap_distribution(ser.series_gaps(weather_rows(spark, data_dir))).select(
         "measurement", F.col("n_missing").cast("int"), "n_series")
 
 
@@ -399,7 +399,7 @@ def series_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_observed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ser.station_observed_days(series(spark, data_dir))
+    return ser.station_observed_days(ser.series_gaps(weather_rows(spark, data_dir)))
 
 
 def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,7 +448,8 @@ UNION ALL SELECT * FROM (SELECT 'max_longitude', station, v FROM lon ORDER BY v
 
 def region_measurement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stations(spark, data_dir).select("station", "region")
-    counts = series(spark, data_dir).join(st, "station").groupBy("region", "measurement").agg(
+    usable, _ = ser.split_packed(weather_rows(spark, data_dir))
+    counts = usable.select(*ser.SERIES_KEYS).distinct().join(st, "station").groupBy("region", "measurement").agg(
         F.count(F.lit(1)).alias("n_series"), F.count_distinct("station").alias("n_stations"))
     grid = st.select("region").distinct().select(
         "region", F.explode(F.array(*[F.lit(m) for m in ser.MEASUREMENTS])).alias("measurement"))

@@ -13,6 +13,8 @@ is rejected as ``not_json_object``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,17 +107,18 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return classified.select(*QUARANTINE_COLUMNS).dropDuplicates(["src_file", "line_no"])
 
 
-def dedupe_posts(post_lines: DataFrame) -> DataFrame:
+def dedupe_posts(post_lines: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
     """One row per post_id: the earliest-arriving line, then smallest src_file, then line_no.
 
-    A hash aggregate over the near-unique post id, with map-side partial aggregation; the skewed
-    author column plays no part in the shuffle key.
+    An aggregate over the near-unique post id, with map-side partial aggregation; the skewed author
+    column plays no part in the shuffle key. Only the named columns are shuffled with the three that
+    give the order, so a job that counts posts moves no text.
     """
-    first = F.min(F.struct("received_at", "src_file", "line_no", "user_id", "text", "created_at",
-                           "is_repost")).alias("m")
+    order = ["received_at", "src_file", "line_no"]
+    payload = [c for c in ("user_id", "text", "created_at", "is_repost") if c in columns]
+    first = F.min(F.struct(*order, *payload)).alias("m")
     return post_lines.groupBy("post_id").agg(first).select(
-        "post_id", "m.user_id", "m.text", "m.created_at", "m.received_at", "m.src_file",
-        "m.line_no", "m.is_repost")
+        *[F.col(c if c == "post_id" else f"m.{c}") for c in columns])
 
 
 def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,12 +126,12 @@ def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Callers that write both outputs persist the classified lines once, so each line is parsed in
     a single pass."""
-    good = dedupe_posts(_post_fields(classified.where(F.col("reason").isNull()))).select(*POST_COLUMNS)
+    good = dedupe_posts(_post_fields(classified.where(F.col("reason").isNull())))
     bad = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) \
         .dropDuplicates(["src_file", "line_no"])
     return good, bad
 
 
-def ingest_posts(lines: DataFrame) -> DataFrame:
-    """The clean posts table: one row per valid post id."""
-    return dedupe_posts(valid_post_lines(lines)).select(*POST_COLUMNS)
+def ingest_posts(lines: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
+    """The clean posts table, or some of its columns: one row per valid post id."""
+    return dedupe_posts(valid_post_lines(lines), columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -47,6 +47,20 @@ def _list_column(values: np.ndarray, mask: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, flat)
 
 
+def _halves(col: pa.Array) -> np.ndarray:
+    return np.ascontiguousarray(_binary_matrix(col, PACKED_BYTES)).view("<f2")
+
+
+def gap_count(vector_col: str = "vector") -> Column:
+    """Number of missing days of a packed row, counted without unpacking its values."""
+
+    @F.arrow_udf("int")
+    def count(vectors: pa.Array) -> pa.Array:
+        return pa.array(np.isnan(_halves(vectors)).sum(axis=1).astype(np.int32))
+
+    return count(F.col(vector_col))
+
+
 def unpacked_schema(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [
         StructField("vals", ArrayType(DoubleType())), StructField("n_missing", IntegerType())])
@@ -61,8 +75,7 @@ def unpack_vectors(df: DataFrame, vector_col: str = "vector") -> DataFrame:
 
     def decode(batches):
         for batch in batches:
-            raw = _binary_matrix(batch.column(vector_col), PACKED_BYTES)
-            halves = np.ascontiguousarray(raw).view("<f2").astype(np.float64)
+            halves = _halves(batch.column(vector_col)).astype(np.float64)
             mask = np.isnan(halves)
             vals = _list_column(halves, mask)
             missing = pa.array(mask.sum(axis=1).astype(np.int32))
