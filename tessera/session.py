@@ -53,11 +53,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+_made: list[str] = []  # folders named by this process for tables in the shared folder
+
+
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """A fresh path for a table written by one run of a job."""
-    base = (out_dir or checkpoint_dir(spark)).rstrip("/")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}") if out_dir is None \
-        else os.path.join(base, name)
+    """A fresh path in the shared folder for a table written by one run of a job, or ``name`` in ``out_dir``."""
+    if out_dir is not None:
+        return os.path.join(out_dir, name)
+    _made.append(os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}"))
+    return _made[-1]
+
+
+def remove_written(spark: SparkSession) -> int:
+    """Delete the tables that this process's jobs wrote under fresh names in the shared folder.
+
+    Results are lazy and may read those tables, so call it once all results are read or saved
+    elsewhere. Tables written to a caller's ``out_dir`` stay. Returns the number of folders deleted.
+    """
+    removed = 0
+    while _made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
