@@ -77,7 +77,7 @@ _POWER_CACHE: dict[str, np.ndarray] = {}
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``n + 1`` of each."""
     if len(_POWER_CACHE.get("up", ())) <= n:
-        size = max(n + 1, PIECE_BYTES + 1)
+        size = 1 << n.bit_length()
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

@@ -13,6 +13,7 @@ that chance differences don't pile up in long documents.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ from tessera.llm.select_k import kth_largest
 from tessera.llm.stored import stored
 
 BUCKETS, BLOCK = 1 << 20, 1 << 12
+PIECE_BYTES = 1 << 20  # text hashed at a time
 SAMPLE_LIMIT = 20_000  # labelled documents used for the fit
 PRIOR = 1e-6  # frequency added to either side of a ratio, so that rare n-grams say little
 LEAST_PRIOR = 3.0  # occurrences added besides
@@ -48,10 +50,11 @@ def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         .select("text", F.coalesce("good", F.lit(False)).alias("good"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()  # workers are reused: arrays that earlier tasks left in reference cycles go first
         counts = np.zeros((2, BUCKETS), np.int32)
         for batch in batches:
             good = batch.column("good").to_numpy(zero_copy_only=False)
-            for first, end, data, offsets in flat.text_pieces(batch.column("text")):
+            for first, end, data, offsets in flat.text_pieces(batch.column("text"), PIECE_BYTES):
                 buckets, rows = _buckets(data, offsets)
                 counts[0] += np.bincount(buckets, minlength=BUCKETS).astype(np.int32)
                 counts[1] += np.bincount(buckets[good[first:end][rows]], minlength=BUCKETS).astype(np.int32)
@@ -86,7 +89,7 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
-        for first, end, data, offsets in flat.text_pieces(texts):
+        for first, end, data, offsets in flat.text_pieces(texts, PIECE_BYTES):
             buckets, rows = _buckets(data, offsets)
             sums = np.bincount(rows, ratios[buckets], minlength=end - first)
             out[first:end] = STANDARD_LENGTH * sums / (np.bincount(rows, minlength=end - first) + SHORT)
