@@ -155,6 +155,22 @@ def test_class_model_beats_single_words(spark, monkeypatch):
     assert next(r for r in got if r.doc_id == 1000).n_tokens == 1
 
 
+def test_class_model_places_every_word(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CLASSES", 4)
+    monkeypatch.setattr(class_model, "CLUSTERED", 8)
+    monkeypatch.setattr(class_model, "COMMON", 30)
+    # Eight frequent words show the order of two groups, which the many others follow too.
+    rng = random.Random(1)
+    groups = [[f"{g}{i}" for i in range(150)] for g in "ab"]
+    weights = [60] * 4 + [1] * 146
+    rows = [(i, " ".join(rng.choices(groups[k % 2], weights)[0] for k in range(60))) for i in range(600)]
+    got = class_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    unseen = [r for r in got if r.held_out]
+    # Knowing the group halves the choice at every word: 60 * log10(2) = 18 a text.
+    assert sum(r.score - r.base_score for r in unseen) > 15 * len(unseen)
+    assert all(r.n_tokens == r.n_known == 61 for r in unseen)
+
+
 def test_importance_resampling(spark):
     rng = random.Random(2)
     rows, labels = [], []
