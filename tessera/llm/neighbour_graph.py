@@ -3,8 +3,11 @@
 The graph starts from the nearest vectors within small groups, both around a few anchor vectors and
 at random, so that all parts of it are connected. Each round then lets the neighbours of every vector, and the vectors it is a neighbour of, meet: a
 neighbour of a neighbour is likely a neighbour. Queries walk the graph greedily, always on from the
-nearest vectors found, starting at the nearest anchors. All steps are Spark joins; one-byte
-copies of the vectors steer them, and the results are ranked by the original vectors.
+nearest vectors found, starting at the query itself and at the nearest anchors. All steps are Spark
+joins; one-byte codes of the vectors steer them, and the results are ranked by the original vectors.
+
+Vectors with the same code are one point of the graph. Otherwise the copies of a frequent vector would
+have only each other as neighbours, and no walk could leave them.
 """
 
 from __future__ import annotations
@@ -45,19 +48,25 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     common = embeddings.where(vectors.usable(F.col("embedding"))).groupBy(F.size("embedding").alias("n")).count() \
         .orderBy(F.desc("count"), "n").first()
     rows = stored(rows.where(F.size("embedding") == (common.n if common else 0))
-                  .withColumn("code", _coarse(F.col("embedding"))), "vectors")
-    anchors = rows.orderBy(F.xxhash64("node"), "node").limit(ANCHORS).select("node", "embedding").toPandas()
+                  .withColumn("code", _coarse(F.col("embedding"))).withColumn("point", F.xxhash64("code")), "vectors")
+    points = stored(rows.groupBy(F.col("point").alias("node")).agg(F.min("code").alias("code"), F.max("is_query").alias("is_query")),
+                    "points")
+    anchors = points.orderBy(F.xxhash64("node"), "node").limit(ANCHORS).select("node", "code").toArrow()
     if not len(anchors):
         return embeddings.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    points = unit(np.array(anchors.embedding.tolist(), np.float64)).astype(np.float32)
-    graph = build_graph(rows, points)
-    found = search(rows, graph, anchors.node.to_numpy(), points)
-
-    asked = rows.where("is_query").select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"),
+    starts = _codes(anchors.column("code"))
+    found = search(points, build_graph(points, starts), anchors.column("node").to_numpy(), starts)
+
+    # Of equal vectors, a query can need the k with the smallest ids besides itself.
+    equal = Window.partitionBy("point", "embedding").orderBy("vec_id", "node")
+    members = (rows.select("point", "node", "vec_id", "embedding").withColumn("copy", F.row_number().over(equal))
+               .where(F.col("copy") <= k + 1).drop("copy").withColumnRenamed("point", "found"))
+    asked = rows.where("is_query").select("point", F.col("node").alias("query"), F.col("vec_id").alias("query_id"),
                                           F.col("embedding").alias("query_embedding"))
-    scored = (found.where("query <> node").join(rows.select("node", "vec_id", "embedding"), "node").join(asked, "query")
+    scored = (found.select(F.col("query").alias("point"), F.col("node").alias("found")).join(asked, "point")
+              .join(members, "found").where("query <> node")
               .withColumn("score", _cosine(F.col("query_embedding"), F.col("embedding"))))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "node")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
@@ -151,7 +160,8 @@ def search(rows: DataFrame, graph: DataFrame, anchor_nodes: np.ndarray, anchors:
     asked = rows.where("is_query").select(F.col("node").alias("query"), F.col("code").alias("query_code"))
     names = F.array(*[F.lit(int(n)) for n in anchor_nodes])
     starts = asked.select("query", F.explode(_nearest_anchors(F.col("query_code"), anchors, 8)).alias("place")) \
-        .select("query", F.element_at(names, F.col("place") + 1).alias("node"))
+        .select("query", F.element_at(names, F.col("place") + 1).alias("node")) \
+        .union(asked.select("query", F.col("query").alias("node"))).distinct()
     beam = Window.partitionBy("query").orderBy(F.desc("near"), "node")
 
     def scored(pairs: DataFrame) -> DataFrame:

@@ -243,6 +243,24 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 150 and {r["rank"] for r in got} == {1, 2, 3, 4, 5}
 
 
+def test_nearest_vectors_among_copies(spark, monkeypatch):
+    for name, value in {"ANCHORS": 8, "NEIGHBOURS": 12, "BEAM": 32}.items():
+        monkeypatch.setattr(neighbour_graph, name, value)
+    rng = np.random.RandomState(5)
+    centres = rng.normal(size=(20, 16))
+    x = np.vstack([np.repeat(centres, 60, axis=0), np.repeat(centres, 60, axis=0) + rng.normal(size=(1200, 16)) * 0.4])
+    got = neighbour_graph.nearest(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>"),
+                                  F.col("vec_id") % 20 == 0).collect()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    hits = 0
+    for query in range(0, 2400, 20):
+        near = np.round(unit @ unit[query], 12)
+        near[query] = -9
+        best = np.lexsort((np.arange(2400), -near))[:5]
+        hits += len(set(best.tolist()) & {r.vec_id for r in got if r.query_id == query})
+    assert hits >= 0.95 * 600
+
+
 @pytest.mark.parametrize("run", [
     overlap_join.jaccard_components, repeated_passages.remove_repeats, class_model.score_texts, mixing.taken_words,
     lambda d: bpe.encode(d, jobs.byte_bpe_file()),
