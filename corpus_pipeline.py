@@ -8,6 +8,7 @@ folder and read back, so a stage never runs twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import bpe, importance, mixing, overlap_join, repeated_passages
 from tessera.llm.jobs import byte_bpe_file
@@ -21,9 +22,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    extra = overlap_join.jaccard_components(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest id.
+
+    Rows that repeat a document with its id are such a group too. Rows with the same id but different
+    texts all stay, and a row without an id stays only if no similar one has an id.
+    """
+    rows = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+                  .withColumn("document_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = overlap_join.jaccard_components(rows.select(F.col("document_row").alias("doc_id"), "text"))
+    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("document_row"))
+    return rows.join(extra, "document_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import (bpe, class_model, importance, jobs, mixing, near_vectors, neighbour_graph, overlap_join,
                          repeated_passages, select_k, suffix_array, token_store, web_archive)
 
@@ -261,6 +262,14 @@ def test_nearest_vectors_among_copies(spark, monkeypatch):
     assert hits >= 0.95 * 600
 
 
+def test_one_row_of_similar_documents(spark):
+    text, other = " ".join(WORDS[:40]), " ".join(WORDS[30:])
+    rows = [(3, text), (3, text), (7, text + " more"), (7, other), (9, other), (None, text), (5, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, text), (7, other), (5, None), (8, "")], key=str)
+
+
 @pytest.mark.parametrize("run", [
     overlap_join.jaccard_components, repeated_passages.remove_repeats, class_model.score_texts, mixing.taken_words,
     lambda d: bpe.encode(d, jobs.byte_bpe_file()),
