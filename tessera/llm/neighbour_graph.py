@@ -26,11 +26,10 @@ from tessera.llm.stored import stored
 from tessera.llm.vectors import matrix, unit
 
 NEIGHBOURS = 24  # of each vector in the graph
-ROUNDS = 5
-ANCHORS = 1024  # vectors sampled as starting points
+SETTLED = 0.01  # the graph is done when a round changes no larger share of its edges
+ANCHORS = 1024  # vectors sampled as starting points, at least; their number grows with the square root of the table
 GROUP = 200  # vectors compared with each other at the start
 BEAM = 64  # vectors a query keeps while it walks
-HOPS = 6
 
 
 def nearest(embeddings: DataFrame, queries: Column, k: int = 5) -> DataFrame:
@@ -51,7 +50,7 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 5) -> DataFrame:
                   .withColumn("code", _coarse(F.col("embedding"))).withColumn("point", F.xxhash64("code")), "vectors")
     points = stored(rows.groupBy(F.col("point").alias("node")).agg(F.min("code").alias("code"), F.max("is_query").alias("is_query")),
                     "points")
-    anchors = points.orderBy(F.xxhash64("node"), "node").limit(ANCHORS).select("node", "code").toArrow()
+    anchors = points.orderBy(F.xxhash64("node"), "node").limit(max(ANCHORS, int(4 * points.count() ** 0.5))).select("node", "code").toArrow()
     if not len(anchors):
         return embeddings.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     starts = _codes(anchors.column("code"))
@@ -88,7 +87,8 @@ def build_graph(rows: DataFrame, anchors: np.ndarray) -> DataFrame:
 
     edges = stored(map_groups(near.union(random), ["cell", "part"], start, _EDGES)
                    .groupBy("node", "other").agg(F.max("near").alias("near")), "graph")
-    for _ in range(ROUNDS):
+    changed = True
+    while changed:
         nearest_first = Window.partitionBy("other").orderBy(F.desc("near"), "node")
         back = (edges.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= NEIGHBOURS)
                 .select(F.col("other").alias("centre"), F.col("node")))
@@ -99,9 +99,12 @@ def build_graph(rows: DataFrame, anchors: np.ndarray) -> DataFrame:
         found = (meet.join(carried, "node").repartition("centre").sortWithinPartitions("centre")
                  .select("centre", "node", "code", "worst").mapInArrow(_meet, _EDGES))
         nearest_others = Window.partitionBy("node").orderBy(F.desc("near"), "other")
-        edges = stored(found.union(edges).groupBy("node", "other").agg(F.max("near").alias("near"))
+        both = found.withColumn("old", F.lit(False)).union(edges.select("node", "other", "near", F.lit(True)))
+        edges = stored(both.groupBy("node", "other").agg(F.max("near").alias("near"), F.max("old").alias("old"))
                        .withColumn("place", F.row_number().over(nearest_others))
                        .where(F.col("place") <= NEIGHBOURS).drop("place"), "graph")
+        n_edges, n_new = edges.agg(F.count("*"), F.count_if(~F.col("old"))).first()
+        changed = n_new > SETTLED * n_edges
     return edges
 
 
@@ -158,9 +161,7 @@ def search(rows: DataFrame, graph: DataFrame, anchor_nodes: np.ndarray, anchors:
     """The nearest vectors each query meets on its walk, as ``(query, node)``."""
     codes = rows.select("node", "code")
     asked = rows.where("is_query").select(F.col("node").alias("query"), F.col("code").alias("query_code"))
-    names = F.array(*[F.lit(int(n)) for n in anchor_nodes])
-    starts = asked.select("query", F.explode(_nearest_anchors(F.col("query_code"), anchors, 8)).alias("place")) \
-        .select("query", F.element_at(names, F.col("place") + 1).alias("node")) \
+    starts = asked.select("query", F.explode(_nearest_anchors(F.col("query_code"), anchors, 8, anchor_nodes)).alias("node")) \
         .union(asked.select("query", F.col("query").alias("node"))).distinct()
     beam = Window.partitionBy("query").orderBy(F.desc("near"), "node")
 
@@ -169,7 +170,7 @@ def search(rows: DataFrame, graph: DataFrame, anchor_nodes: np.ndarray, anchors:
                 .select("query", "node", _dot(F.col("query_code"), F.col("code")).alias("near"), F.lit(False).alias("seen")))
 
     found = stored(scored(starts), "walk")
-    for _ in range(HOPS):
+    while not found.where("not seen").isEmpty():
         steps = (found.where("not seen").select("query", F.col("node").alias("at"))
                  .join(graph.select(F.col("node").alias("at"), F.col("other").alias("node")), "at")
                  .select("query", "node").distinct().join(found.select("query", "node"), ["query", "node"], "left_anti"))
@@ -194,15 +195,17 @@ def _coarse(embedding: Column) -> Column:
     return run(embedding)
 
 
-def _nearest_anchors(code: Column, anchors: np.ndarray, k: int) -> Column:
+def _nearest_anchors(code: Column, anchors: np.ndarray, k: int, names: np.ndarray | None = None) -> Column:
+    """The ``names`` of the ``k`` nearest anchors, by default their places."""
     k = min(k, len(anchors))
+    names = np.arange(len(anchors)) if names is None else names
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def run(packed: pa.Array) -> pa.Array:
         if not len(packed):
-            return pa.array([], pa.list_(pa.int32()))
+            return pa.array([], pa.list_(pa.int64()))
         near = _codes(packed) @ anchors.T
-        top = np.argpartition(-near, k - 1, axis=1)[:, :k].astype(np.int32)
+        top = names[np.argpartition(-near, k - 1, axis=1)[:, :k]]
         return pa.ListArray.from_arrays(pa.array(np.arange(len(top) + 1) * k, pa.int32()), pa.array(top.ravel()))
     return run(code)
 

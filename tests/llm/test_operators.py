@@ -262,6 +262,17 @@ def test_nearest_vectors_among_copies(spark, monkeypatch):
     assert hits >= 0.95 * 600
 
 
+def test_walk_goes_on_to_the_nearest(spark):
+    # Each point links only to the next one, a little nearer to the query.
+    angles = np.radians([0, *range(170, 10, -10)])
+    codes = np.rint(np.column_stack([np.cos(angles), np.sin(angles)]) * 127).astype(np.int8)
+    rows = spark.createDataFrame([(i, bytearray(c.tobytes()), i == 0) for i, c in enumerate(codes)],
+                                 "node bigint, code binary, is_query boolean")
+    graph = spark.createDataFrame([(i, i + 1, 0.0) for i in range(len(codes) - 1)], "node bigint, other bigint, near float")
+    found = neighbour_graph.search(rows, graph, np.array([1]), np.array([[-1.0, 0.0]], np.float32))
+    assert len(codes) - 1 in {r.node for r in found.collect()}
+
+
 def test_one_row_of_similar_documents(spark):
     text, other = " ".join(WORDS[:40]), " ".join(WORDS[30:])
     rows = [(3, text), (3, text), (7, text + " more"), (7, other), (9, other), (None, text), (5, None), (8, "")]
