@@ -7,6 +7,7 @@ a few megabytes to bound memory; a single longer text is a piece of its own.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,8 @@ WORDS[[32, 9, 10, 11, 12, 13]] = 0
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-_BYTE_CODES = np.random.RandomState(7).randint(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)  # masks for the first n of eight bytes
+LONG_SPAN = 256
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -61,28 +63,22 @@ def text_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tup
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span ``starts[i]:ends[i]``.
 
-    Polynomial hashes of all prefixes come from one cumulative sum; a span's hash is the
-    difference of two prefixes, shifted back to position zero.
+    All spans are read eight bytes at a time, side by side. The few long ones are hashed one by one.
     """
-    n = len(data)
-    powers, inverses = _powers(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
-
-
-_POWER_CACHE: dict[str, np.ndarray] = {}
-
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, at least ``n + 1`` of each."""
-    if len(_POWER_CACHE.get("up", ())) <= n:
-        size = 1 << n.bit_length()
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _POWER_CACHE[name] = np.cumprod(steps, dtype=np.uint64)
-    return _POWER_CACHE["up"], _POWER_CACHE["down"]
+    sizes = ends - starts
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))
+    hashes = mix(sizes.astype(np.uint64) * np.uint64(_BASE) ^ eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)])
+    more, read = np.flatnonzero((sizes > 8) & (sizes <= LONG_SPAN)), 8
+    while len(more):
+        left = np.minimum(sizes[more] - read, 8)
+        hashes[more] = mix(hashes[more] ^ eights[starts[more] + read] & _FIRST_BYTES[left])
+        read += 8
+        more = more[sizes[more] > read]
+    for i in np.flatnonzero(sizes > LONG_SPAN).tolist():
+        digest = hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest()
+        hashes[i] = np.frombuffer(digest, np.uint64)[0]
+    return hashes
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

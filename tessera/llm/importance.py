@@ -77,8 +77,9 @@ def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     # The typical ratio stands for "as common as in good text": junk takes up part of the raw text.
     expected = raw * (target.sum() / max(raw.sum(), 1))
     common = expected >= 20
-    if common.any():
-        expected *= np.median(target[common] / expected[common])
+    typical = np.median(target[common] / expected[common]) if common.any() else 1.0
+    if typical > 0:  # it is zero only where the target is tiny
+        expected *= typical
     prior = LEAST_PRIOR + PRIOR * target.sum()
     ratios = np.log((target + prior) / (expected + prior))
     return np.where(ratios < -DEAD_ZONE, ratios, 0.0).astype(np.float32)
@@ -109,19 +110,23 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` (1 good) and
     ``toxic`` (1 toxic). Returns the kept rows of ``docs`` with all their columns. The number
     kept is the number of documents whose weight is on the good side of the cut that best parts the
-    labelled documents, a quarter of the sample, that the fit has not seen. Null and empty texts carry no evidence against them and weigh as good
-    text. Without labelled good documents nothing can be judged and all rows are kept.
+    labelled documents, a quarter of the sample, that the fit has not seen. If that quarter or the rest
+    has no good one, all labelled documents serve for both. Null and empty texts carry no evidence
+    against them and weigh as good text. Without labelled good documents nothing can be judged and all rows are kept.
     """
     sample = (labels.where("doc_id is not null and quality is not null").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(SAMPLE_LIMIT)
-              .select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")))
-    judged = docs.sparkSession.createDataFrame(sample.toPandas(), "doc_id bigint, good boolean")
-    held_out = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(4)) == 0
-    ratios = fit_ratios(docs, judged.where(~held_out))
+              .select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"),
+                      (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(4)) == 0).alias("held_out"))).toPandas()
+    good_sides = sample.held_out[sample.good.astype(bool)].nunique()
+    few = F.lit(good_sides < 2)  # too few good ones to hold any out
+    judged = docs.sparkSession.createDataFrame(sample, "doc_id bigint, good boolean, held_out boolean")
+    ratios = fit_ratios(docs, judged.where(~F.col("held_out") | few).select("doc_id", "good"))
     weight = log_weight(F.col("text"), ratios)
     weights = stored(docs.select("doc_id", weight.alias("log_weight"))
                      .withColumn("key", F.col("log_weight") + gumbel(F.col("doc_id"), seed)), "log-weights")
-    known = weights.join(F.broadcast(judged.where(held_out)), "doc_id").select("log_weight", "good").toPandas()
+    checked = judged.where(F.col("held_out") | few)
+    known = weights.join(F.broadcast(checked), "doc_id").select("log_weight", "good").toPandas()
     cut = _best_cut(known.log_weight.to_numpy(), known.good.to_numpy())
     if cut is None:
         return docs

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, class_model, importance, mixing, near_vectors, neighbour_graph, overlap_join,
-                         repeated_passages, token_store, web_archive)
+from tessera.llm import (bpe, class_model, collocations, importance, lexical_search, mixing, near_vectors, neighbour_graph,
+                         overlap_join, repeated_passages, threshold_search, token_store, web_archive)
 from tessera.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
@@ -77,3 +77,18 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return neighbour_graph.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_like_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand firmest phrases of two and three words in every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other embeddings with the largest inner product for every fiftieth one."""
+    return threshold_search.best_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -114,10 +114,9 @@ def taken_words(docs: DataFrame, seed: int = 1, **shares) -> DataFrame:
 def mix(docs: DataFrame, seed: int = 1, **shares) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, with all their columns."""
     _, plan = mixing_plan(docs, seed, **shares)
-    plan = plan.select(F.struct("source", "whole", "threshold").alias("_plan"))
-    times = F.col("_plan.whole") + (document_hash(seed) < F.col("_plan.threshold")).cast("int")
-    return (docs.join(plan, docs["source"].eqNullSafe(F.col("_plan.source")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times.cast("int")))).drop("_plan", "_copy"))
+    rows = docs.select(F.struct("*").alias("document"), F.col("source").alias("s"), document_hash(seed).alias("hash"))
+    return (rows.join(plan, F.col("s").eqNullSafe(F.col("source")))
+            .select("document", F.explode(F.array_repeat(F.lit(1), _times().cast("int")))).select("document.*"))
 
 
 def _times():

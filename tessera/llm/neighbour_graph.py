@@ -13,6 +13,7 @@ have only each other as neighbours, and no walk could leave them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,22 +38,27 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 5) -> DataFrame:
 
     ``embeddings`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``, the cosine similarity in double precision; ties go to the smaller id.
-    Null or zero vectors and those with null or non-finite components take no part, and vectors of
-    another length than the most common one neither. Fewer than ``k`` others give fewer rows.
+    Null or zero vectors and those with null or non-finite components take no part. Vectors of
+    different lengths can't be compared: each length is searched on its own. Fewer than ``k`` others
+    give fewer rows, and an empty input gives an empty result.
     """
     for module in (grouped, vectors):
         ship_by_value(module.__name__)
     ship_by_value(__name__)
     rows = vectors.numbered(embeddings, "vec_id").withColumn("is_query", F.coalesce(queries, F.lit(False)))
-    common = embeddings.where(vectors.usable(F.col("embedding"))).groupBy(F.size("embedding").alias("n")).count() \
-        .orderBy(F.desc("count"), "n").first()
-    rows = stored(rows.where(F.size("embedding") == (common.n if common else 0))
-                  .withColumn("code", _coarse(F.col("embedding"))).withColumn("point", F.xxhash64("code")), "vectors")
+    rows = stored(rows.withColumn("size", F.size("embedding")), "usable-vectors")
+    sizes = [r["size"] for r in rows.select("size").distinct().orderBy("size").collect()]
+    found = [_nearest_of_size(rows.where(F.col("size") == size).drop("size"), k) for size in sizes]
+    if not found:
+        return embeddings.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    return reduce(DataFrame.unionAll, found)
+
+
+def _nearest_of_size(rows: DataFrame, k: int) -> DataFrame:
+    rows = stored(rows.withColumn("code", _coarse(F.col("embedding"))).withColumn("point", F.xxhash64("code")), "vectors")
     points = stored(rows.groupBy(F.col("point").alias("node")).agg(F.min("code").alias("code"), F.max("is_query").alias("is_query")),
                     "points")
     anchors = points.orderBy(F.xxhash64("node"), "node").limit(max(ANCHORS, int(4 * points.count() ** 0.5))).select("node", "code").toArrow()
-    if not len(anchors):
-        return embeddings.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     starts = _codes(anchors.column("code"))
     found = search(points, build_graph(points, starts), anchors.column("node").to_numpy(), starts)
 

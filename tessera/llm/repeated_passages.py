@@ -53,12 +53,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Characters of which a cut leaves a part are dropped, ``n_chars`` follows the text if there is such
     a column, and documents of which nothing is left go.
     """
-    spans = repeated_spans(docs.select("doc_id", "text")).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    cut = (docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-           .withColumn("_rest", F.when(F.col("_spans").isNotNull(), _rest(F.col("text"), F.col("_spans")))))
-    kept = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.col("_rest.text"))
-    out = cut.withColumn("text", kept).where("_spans is null or text <> ''").drop("_id", "_spans", "_rest")
-    return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    cut = (rows.join(repeated_spans(docs.select("doc_id", "text")), "doc_id", "left")
+           .withColumn("rest", F.when(F.col("spans").isNotNull(), _rest(F.col("text"), F.col("spans")))))
+    new = {"text": F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("rest.text"))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.char_length(new["text"]).cast(docs.schema["n_chars"].dataType)
+    return cut.where("spans is null or rest.text <> ''").select(
+        *[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def _rest(text: Column, spans: Column) -> Column:

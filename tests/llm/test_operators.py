@@ -4,10 +4,13 @@ All rows are made up for these tests; they include nulls, empty and very long te
 and extra columns.
 """
 
+import base64
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -19,6 +22,8 @@ from tessera.llm import (bpe, class_model, importance, jobs, mixing, near_vector
                          repeated_passages, select_k, suffix_array, token_store, web_archive)
 
 DOCS = "doc_id bigint, text string, source string, text_id string, n int"
+# Two long words that are letter for letter unlike, but equal to simple polynomial hashes.
+MIRRORED = ["".join(pair[bin(i).count("1") % 2] for i in range(2048)) for pair in ("ab", "ba")]
 WORDS = [a + b for a in "bcdfglmnprst" for b in ("a", "el", "in", "or", "ust", "é")]
 
 
@@ -31,7 +36,7 @@ def _texts() -> list:
     base = [prose(n) for n in (300, 120, 80, 60, 60)]
     near = [base[0].replace(" ba ", " xx ", 2), base[0] + " one more", base[1] + "\n" + base[2]]
     shared = prose(40)
-    odd = [None, "", " \t\n", "a b c", "A B C", "word", "y" * 30_000, "ab " * 4000, "naïve 中文 🙂 it's <|endoftext|> they'll  "]
+    odd = [None, "", " \t\n", "a b c", "A B C", "word", "y" * 30_000, "ab " * 4000, "naïve 中文 🙂 it's <|endoftext|> they'll  ", *MIRRORED]
     return base + near + [base[0], base[0].upper(), shared, "x " + shared + " y", shared] + odd
 
 
@@ -142,6 +147,8 @@ def test_web_archive(spark):
         None: ("revisit", 3)}
     assert got[7].payload.decode() == "é" * 700_000 and got[5].payload_bytes == 4
     assert [r.page_id for r in web_archive.read_archive(index.where("page_id = 7")).collect()] == [7]
+    digests = {i: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for i, t in ((5, "same"), (9, ""), (7, "é" * 700_000))}
+    assert {i: got[i].payload_digest for i in digests} == digests
 
 
 def test_class_model_beats_single_words(spark, monkeypatch):
@@ -172,6 +179,52 @@ def test_class_model_places_every_word(spark, monkeypatch):
     assert all(r.n_tokens == r.n_known == 61 for r in unseen)
 
 
+def test_single_word_scores(spark, docs):
+    known = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    tokens = {i: [*text.lower().split(), None] for i, text in _local(known)}
+    held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in tokens}
+    counts = Counter(t for i, own in tokens.items() if not held_out[i] for t in own)
+    n, v = sum(counts.values()), len(counts)
+    assert any(held_out.values())
+    for r in class_model.score_texts(known).collect():
+        own = tokens[r.doc_id]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out[r.doc_id], len(own), sum(t in counts for t in own), n)
+        assert math.isclose(r.base_score, sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in own), rel_tol=1e-9)
+
+
+def test_importance_weights(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(WORDS[:40] if i % 3 else WORDS[20:], k=200)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 3 > 0) for i in range(0, 60, 2)], "doc_id bigint, good boolean")
+
+    def grams(text):
+        words = text.split()
+        return [*words, *zip(words, words[1:])]
+
+    raw = Counter(g for t in texts for g in grams(t))
+    target = Counter(g for i in range(0, 60, 2) if i % 3 for g in grams(texts[i]))
+    share = sum(target.values()) / sum(raw.values())
+    share *= float(np.median([target[g] / (n * share) for g, n in raw.items() if n * share >= 20]))
+    prior = importance.LEAST_PRIOR + importance.PRIOR * sum(target.values())
+    ratios = {g: math.log((target[g] + prior) / (n * share + prior)) for g, n in raw.items()}
+    want = [importance.STANDARD_LENGTH * sum(r for r in map(ratios.get, grams(t)) if r < -importance.DEAD_ZONE)
+            / (len(grams(t)) + importance.SHORT) for t in texts]
+    weight = importance.log_weight(F.col("text"), importance.fit_ratios(docs, labels))
+    got = {r.doc_id: r.w for r in docs.select("doc_id", weight.alias("w")).collect()}
+    assert min(want) < -100 and np.allclose([got[i] for i in range(60)], want, rtol=1e-3)
+
+
+def test_few_labels_still_part_documents(spark):
+    # One good label: it is in the part used for the fit or in the part that sets the cut.
+    rows = [(i, " ".join(random.Random(i).choices(WORDS, k=100)) + (" ###" * 60 if i % 2 else "")) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for good in (0, 2, 4, 6, 8, 10):
+        labels = [(good, 1, 0), *((i, 0, 0) for i in range(1, 60, 2))]
+        kept = importance.resample(docs, spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int"))
+        assert kept.where("doc_id % 2 = 1").count() < 15
+
+
 def test_importance_resampling(spark):
     rng = random.Random(2)
     rows, labels = [], []
@@ -199,6 +252,27 @@ def test_mixing(spark, docs):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_mix_comes_near_its_targets(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(["w"] * rng.randint(1, 40)), "abc"[min(i % 7, 2)]) for i in range(3000)]
+    got = mixing.taken_words(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    sizes, taken, source = Counter(), Counter(), {i: s for i, _, s in rows}
+    for r in got:
+        sizes[source[r.doc_id]] += r["size"]
+        taken[source[r.doc_id]] += r.taken
+    # Weights 3, 1, 2 over 150% of all words; what a source can't give twice over goes to the others.
+    left, open_sources, want = 1.5 * sum(sizes.values()), {"a": 3, "b": 1, "c": 2}, {}
+    while open_sources:
+        share = left / sum(open_sources.values())
+        full = [s for s, w in open_sources.items() if w * share > 2 * sizes[s]]
+        for s in full or list(open_sources):
+            want[s] = 2 * sizes[s] if full else open_sources[s] * share
+            del open_sources[s]
+        left = 1.5 * sum(sizes.values()) - sum(want.values())
+    assert all(math.isclose(r.target, want[source[r.doc_id]], rel_tol=1e-9) for r in got)
+    assert all(abs(taken[s] - want[s]) <= 40 for s in want)
+
+
 def test_kth_largest(spark):
     values = [1e300, -5.0, 2.0, 2.0, 2.0, 3.0 + 1e-15, 3.0, 0.0] * 3
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
@@ -244,6 +318,13 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 150 and {r["rank"] for r in got} == {1, 2, 3, 4, 5}
 
 
+def test_nearest_vectors_of_every_length(spark):
+    rows = [(i, [1.0, float(i), 2.0][:2 + i % 2]) for i in range(12)]
+    got = neighbour_graph.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.lit(True), 2).collect()
+    assert Counter(r.query_id for r in got) == {i: 2 for i in range(12)}
+    assert all(r.query_id % 2 == r.vec_id % 2 for r in got)
+
+
 def test_nearest_vectors_among_copies(spark, monkeypatch):
     for name, value in {"ANCHORS": 8, "NEIGHBOURS": 12, "BEAM": 32}.items():
         monkeypatch.setattr(neighbour_graph, name, value)
@@ -281,6 +362,35 @@ def test_one_row_of_similar_documents(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, text), (7, other), (5, None), (8, "")], key=str)
 
 
+def test_stages_keep_clashing_columns(spark):
+    text = " ".join(WORDS[:40])
+    names = ["document", "row", "document_row", "spans", "rest", "plan", "hash", "whole", "threshold", "s"]
+    schema = "doc_id bigint, text string, source string, n_chars int, " + ", ".join(f"{n} int" for n in names)
+    docs = spark.createDataFrame([(i, text + f" {i}" * 30, "x", 0, *range(len(names))) for i in range(3)], schema)
+    for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.cut_repeated_passages, corpus_pipeline.mix_sources):
+        rows = stage(spark, docs, "").collect()
+        assert rows and all(r.asDict().keys() == set(docs.columns) and r[4:] == tuple(range(len(names))) for r in rows)
+
+
+def test_pipeline(spark, tmp_path):
+    rng = random.Random(6)
+    good = [" ".join(rng.choices(WORDS, k=120)) for _ in range(80)]
+    junk = [" ".join(w + "###" for w in rng.choices(WORDS, k=120)) for _ in range(20)]
+    texts = [*good, *junk, good[0] + " more", good[1]]
+    docs = spark.createDataFrame([(i, t, None, "x", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars int")
+    labels = spark.createDataFrame([(i, int(i < 80), 0) for i in range(100)], "doc_id bigint, quality int, toxic int")
+    for name, rows in (("full", docs), ("empty", docs.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    got = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    # One source may be taken up to twice, here 1.5 times; junk and copies are gone.
+    assert {r.doc_id for r in got} <= set(range(80)) and len({r.doc_id for r in got}) > 70 and 100 < len(got) < 125
+    library = Tokenizer.from_file(jobs.byte_bpe_file())
+    assert all(np.frombuffer(r.ids, "<u4").tolist() == library.encode(good[r.doc_id], add_special_tokens=False).ids for r in got)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
 @pytest.mark.parametrize("run", [
     overlap_join.jaccard_components, repeated_passages.remove_repeats, class_model.score_texts, mixing.taken_words,
     lambda d: bpe.encode(d, jobs.byte_bpe_file()),
