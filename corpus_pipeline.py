@@ -17,7 +17,10 @@ from tessera.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop junk and toxic documents, judged by the labelled ones."""
+    """Drop junk and toxic documents, judged by the labelled ones.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
     return importance.resample(docs, read_table(spark, data_dir, "labels"))
 
 
@@ -25,27 +28,35 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep one row of each group of near-duplicates, that with the smallest id.
 
     Rows that repeat a document with its id are such a group too. Rows with the same id but different
-    texts all stay, and a row without an id stays only if no similar one has an id.
+    texts all stay, and a row without an id stays only if no similar one has an id. Null and empty
+    texts are similar to nothing.
     """
     rows = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-                  .withColumn("document_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = overlap_join.jaccard_components(rows.select(F.col("document_row").alias("doc_id"), "text"))
-    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("document_row"))
-    return rows.join(extra, "document_row", "left_anti").select(docs.columns)
+                  .select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    groups = overlap_join.jaccard_components(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(extra, "row", "left_anti").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has too."""
-    return repeated_passages.without_repeats(docs).select(docs.columns)
+    """Cut passages that an earlier document has too.
+
+    Documents of which nothing is left go. Null and empty texts and documents without an id stay as
+    they are; of rows with the same id, none cuts another.
+    """
+    return repeated_passages.without_repeats(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources come near their target weights."""
-    return mixing.mix(docs).select(docs.columns)
+    """Repeat or leave out documents so that the sources come near their target weights.
+
+    Documents without a source form one of their own, and rows with the same id are taken together.
+    """
+    return mixing.mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every remaining document."""
+    """Token ids of every remaining row; null and empty texts have none."""
     return bpe.encode(docs, byte_bpe_file())
 
 
