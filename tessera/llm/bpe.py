@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.shipping import ship_by_value
 from tessera.llm import flat, pretokens
 
+PIECE_BYTES = 1 << 20  # text encoded at a time
 _NEVER = np.int64(2**62)
 
 
@@ -114,14 +115,14 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pretokens.PieceEncoder(bpe.encode_pieces, bpe.special, bpe.special_id)
         for batch in batches:
-            for first, end, data, offsets in flat.text_pieces(batch.column("text")):
+            for first, end, data, offsets in flat.text_pieces(batch.column("text"), PIECE_BYTES):
                 ids, firsts = encoder(data, offsets)
                 packed = pa.Array.from_buffers(pa.binary(), end - first, [
                     None, pa.py_buffer((firsts * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.record_batch([batch.column("doc_id").slice(first, end - first), pa.array(np.diff(firsts)), packed],
                                       names=["doc_id", "n_tokens", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_tokens bigint, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(flat.tidied(run), "doc_id bigint, n_tokens bigint, ids binary")
 
 
 def decode(ids: Column, path: str) -> Column:

@@ -49,7 +49,7 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000) -> DataFrame
         ship_by_value(module.__name__)
     ship_by_value(__name__)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("salt", F.xxhash64("lang"))
-    words = stored(texts.mapInArrow(_count_words, "lang string, word string, id bigint, n bigint")
+    words = stored(texts.mapInArrow(flat.tidied(_count_words), "lang string, word string, id bigint, n bigint")
                    .groupBy("lang", "word", "id").agg(F.sum("n").alias("n")), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = words.where(F.col("n") >= least)
@@ -152,7 +152,7 @@ def count_phrases(texts: DataFrame, width: int, cells: int, heavy: np.ndarray, l
         yield pa.record_batch([*(pa.array(c[heads[keep]]) for c in columns), pa.array(sums[keep])], names=[*names, "a"])
 
     schema = ", ".join(f"{c} binary" for c in [*names, "a"])
-    return map_groups(texts.select("text", "salt").mapInArrow(count, f"cell int, {schema}"), ["cell"], merge,
+    return map_groups(texts.select("text", "salt").mapInArrow(flat.tidied(count), f"cell int, {schema}"), ["cell"], merge,
                       ", ".join(f"{c} bigint" for c in [*names, "a"]))
 
 

@@ -13,7 +13,6 @@ that chance differences don't pile up in long documents.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +49,6 @@ def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         .select("text", F.coalesce("good", F.lit(False)).alias("good"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.collect()  # workers are reused: arrays that earlier tasks left in reference cycles go first
         counts = np.zeros((2, BUCKETS), np.int32)
         for batch in batches:
             good = batch.column("good").to_numpy(zero_copy_only=False)
@@ -70,7 +68,7 @@ def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
                               names=["block", "raw", "target"])
 
     schema = "block int, raw binary, target binary"
-    sums = map_groups(marked.mapInArrow(count, schema), ["block"], add, schema).toPandas().sort_values("block")
+    sums = map_groups(marked.mapInArrow(flat.tidied(count), schema), ["block"], add, schema).toPandas().sort_values("block")
     if not len(sums):
         return np.zeros(BUCKETS, np.float32)
     raw, target = (np.frombuffer(b"".join(sums[side]), np.int64).astype(float) for side in ("raw", "target"))

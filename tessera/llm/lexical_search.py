@@ -65,7 +65,7 @@ def _search_group(docs: DataFrame, items: DataFrame, k: int) -> DataFrame:
     automaton = spark.sparkContext.broadcast(build_automaton(terms))
 
     texts = docs.select("doc_id", "text")
-    counts = texts.mapInArrow(_count(automaton, len(terms)), "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(flat.tidied(_count(automaton, len(terms))), "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
     found = {row.term: row.n for row in counts.collect()}
     n_docs, n_terms = found.get(-1, 0), found.get(-2, 0)
     weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * found.get(t, 0) + 1))) for t in range(len(terms))], np.int64)

@@ -1,7 +1,8 @@
 """Jaccard join of documents on word n-grams by T-occurrence search.
 
 Two documents link when their sets of word n-grams have a Jaccard similarity of at least a given
-percentage. The join is exact up to collisions of 64-bit text hashes and 56-bit n-gram hashes:
+percentage. The join is exact up to collisions of 64-bit text hashes and of the n-gram hashes, of
+which about 46 bits are exchanged:
 
 1. N-grams that occur in one text only can never add to an overlap. Each n-gram hash goes once to
    the shuffle partition of its hash range; the ones found in two or more texts return to their
@@ -49,15 +50,15 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     ship_by_value(__name__)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    spread = texts.mapInArrow(_spread(width, parts), shared_keys.SCHEMA)
-    found = stored(spread.repartitionById(parts, F.col("part")).mapInArrow(shared_keys.keep_shared(parts), shared_keys.SCHEMA), "shared-grams")
+    spread = texts.mapInArrow(flat.tidied(_spread(width, parts)), shared_keys.SCHEMA)
+    found = stored(spread.repartitionById(parts, F.col("part")).mapInArrow(flat.tidied(shared_keys.keep_shared(parts)), shared_keys.SCHEMA), "shared-grams")
 
     members = (found.where("part < 0")
                .select(F.explode(F.arrays_zip("doc_id", "text_id", "size")).alias("m")).select("m.*"))
     candidates = stored(
         found.where("part >= 0").select("part", "text_id", "size", "count", "grams")
         .repartitionById(parts, F.col("part"))
-        .mapInArrow(_candidates(percent), "text_id bigint, size int, n int, grams binary"), "candidates")
+        .mapInArrow(flat.tidied(_candidates(percent)), "text_id bigint, size int, n int, grams binary"), "candidates")
     links = similar_texts(candidates, percent)
     linked = components(links).select(F.col("node").alias("text_id"), "component")
 

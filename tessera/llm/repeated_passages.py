@@ -115,12 +115,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                                       names=["doc_id", "shared"])
 
     known = texts.where("doc_id is not null")
-    shared = (known.mapInArrow(keys, shared_keys.SCHEMA).repartitionById(parts, F.col("part"))
-              .mapInArrow(shared_keys.keep_shared(parts), shared_keys.SCHEMA).repartitionById(parts, F.col("part"))
+    shared = (known.mapInArrow(flat.tidied(keys), shared_keys.SCHEMA).repartitionById(parts, F.col("part"))
+              .mapInArrow(flat.tidied(shared_keys.keep_shared(parts)), shared_keys.SCHEMA).repartitionById(parts, F.col("part"))
               .mapInArrow(gather, "doc_id bigint, shared binary"))
     found = (texts.join(shared, "doc_id", "left").select("doc_id", "text", "shared")
-             .mapInArrow(_to_shards(parts), _STRETCHES).repartitionById(parts, F.col("part"))
-             .mapInArrow(_judge, "doc_id bigint, span binary"))
+             .mapInArrow(flat.tidied(_to_shards(parts)), _STRETCHES).repartitionById(parts, F.col("part"))
+             .mapInArrow(flat.tidied(_judge), "doc_id bigint, span binary"))
     return found.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 

@@ -31,6 +31,7 @@ from tessera.llm import flat, perfect_hash, pretokens, remote
 from tessera.llm.stored import stored
 from tessera.session import output_path
 
+PIECE_BYTES = 1 << 20  # text encoded at a time
 READ_BYTES = 32 << 20  # payload read at once
 
 
@@ -85,7 +86,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str |
         for batch in batches:
             keys = batch.column("doc_id")
             shard = np.searchsorted(bounds, keys.fill_null(-2**63).to_numpy(), "right").astype(np.int32)
-            for first, end, data, offsets in flat.text_pieces(batch.column("text")):
+            for first, end, data, offsets in flat.text_pieces(batch.column("text"), PIECE_BYTES):
                 ids, firsts = encoder(data, offsets)
                 ids = np.insert(ids, firsts[1:], end_id).astype(kind)
                 starts = (firsts + np.arange(len(firsts))) * kind.itemsize
@@ -115,7 +116,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str |
             yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([path]), pa.array([len(sizes)]),
                                    pa.array([sum(sizes)])], names=["shard", "path", "n_rows", "n_ids"])
 
-    encoded = docs.select("doc_id", "text").mapInArrow(encode, "shard int, doc_id bigint, ids binary")
+    encoded = docs.select("doc_id", "text").mapInArrow(flat.tidied(encode), "shard int, doc_id bigint, ids binary")
     return stored(encoded.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.asc_nulls_first("doc_id"))
                   .mapInArrow(write, "shard int, path string, n_rows bigint, n_ids bigint"), "token-manifest")
 
