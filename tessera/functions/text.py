@@ -108,12 +108,16 @@ _WORD = f"[{WORD_CHARS}]"
 
 PHONE = (rf"(?:\+?[01][-{_SPACE}.]*)?(?:\(?{_DIGIT}{{3}}[-{_SPACE}.)]*)?"
          rf"{_DIGIT}{{3}}[-{_SPACE}.]*{_DIGIT}{{4}}")
-URL = r"https?://[A-Za-z0-9$-_@.&+!*(),]+"  # the range from $ to _ holds the percent sign too
-EMOTICON = (r"[<>]?[:;=8][-o*']?[)\](\[dDpP/:}{@|\\]"
-            r"|[)\](\[dDpP/:}{@|\\][-o*']?[:;=8][<>]?")
+# Stands for a "<" that no ">" follows. Such a character can't open a tag, and trying each one anew
+# would take time in proportion to the square of the text's length. No text may hold it otherwise.
+NO_TAG = "\uFDD0"
+URL = rf"https?://[A-Za-z0-9$-_@.&+!*(),{NO_TAG}]+"  # the range from $ to _ holds the percent sign too
+EMOTICON = (rf"[<>{NO_TAG}]?[:;=8][-o*']?[)\](\[dDpP/:}}{{@|\\]"
+            rf"|[)\](\[dDpP/:}}{{@|\\][-o*']?[:;=8][<>{NO_TAG}]?")
 HTML_TAG = r"<[^>]+>"
 MENTION = rf"@{_WORD}+"
-HASHTAG = rf"#+{_WORD}+[{WORD_CHARS}'-]*{_WORD}"
+# A run of "#" is tried once, at its start: what follows the run is the same for all of them.
+HASHTAG = rf"(?<!#)#++{_WORD}+[{WORD_CHARS}'-]*{_WORD}"
 LONG_WORD = r"\p{L}[\p{L}'_-]+\p{L}"
 NUMBER = rf"[+-]?{_DIGIT}+[,/.:-]{_DIGIT}+[+-]?"
 WORD = rf"{_WORD}+"
@@ -131,5 +135,16 @@ _CASE_KEPT = f"(?i)^(?:(?:{URL})|(?:{EMOTICON}))$"
 
 def post_tokens(col: Column) -> Column:
     """The ordered tokens of a text; URLs and emoticons keep their case, the rest is lower-cased."""
-    raw = F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 1)
-    return F.transform(raw, lambda t: F.when(t.rlike(_CASE_KEPT), t).otherwise(F.lower(t)))
+    rest = F.substring_index(col, ">", -1)
+    marked = F.concat(F.left(col, F.char_length(col) - F.char_length(rest)), F.translate(rest, "<", NO_TAG))
+    holds_it = F.instr(col, NO_TAG) > 0
+    # A one-element array binds both values, so that neither is computed anew for every token.
+    text = F.array(F.struct(holds_it.alias("as_is"), F.when(holds_it, col).otherwise(marked).alias("marked")))
+
+    def token(t: Column, as_is: Column) -> Column:
+        t = F.when(as_is, t).otherwise(F.translate(t, NO_TAG, "<"))
+        return F.when(t.rlike(_CASE_KEPT), t).otherwise(F.lower(t))
+
+    tokens = F.transform(text, lambda x: F.transform(F.regexp_extract_all(x["marked"], F.lit(TOKEN_PATTERN), 1),
+                                                     lambda t: token(t, x["as_is"])))
+    return F.when(col.isNotNull(), tokens[0])

@@ -15,11 +15,14 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.shipping import ship_by_value
 from tessera.operators.relational import equal_width_histogram
+from tessera.operators.series import dot, observed_sum, zero_filled
 from tessera.sources.packed import DAYS
 
 ship_by_value(__name__)
@@ -47,6 +50,34 @@ def variance_attribution(panel: DataFrame, keys=("region", "measurement")) -> Da
         "frac_year": F.when(raw != 0, (raw - F.col("rms_no_year")) / raw)})
 
 
+def daily_variance(series: DataFrame, keys=("region", "measurement")) -> DataFrame:
+    """RMS of all observed daily values before and after removing station means or day means.
+
+    ``series`` has the key columns, ``station``, ``year`` and ``vals``. What a mean explains is the
+    squared sum of its values over their number, so the series are only added up, per station and per
+    day of a year; no daily value is sorted or joined with its mean.
+    """
+    keys = list(keys)
+    observed = F.transform("vals", lambda x: F.when(x.isNotNull(), 1.0).otherwise(0.0))
+    rows = series.select(*keys, "station", "year", zero_filled(F.col("vals")).alias("x"), observed.alias("o"))
+    total, n = F.sum(observed_sum(F.col("x"))), F.sum(observed_sum(F.col("o")))
+    by_station = (rows.groupBy(*keys, "station").agg(n.alias("n"), total.alias("total"), F.sum(dot(F.col("x"), F.col("x"))).alias("squares"))
+                  .groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("squares").alias("squares"),
+                                      F.sum(F.try_divide(F.col("total") * F.col("total"), F.col("n"))).alias("by_station")))
+    explained = F.zip_with(vector_to_array("x"), vector_to_array("o"), lambda x, o: F.try_divide(x * x, o))
+    by_day = (rows.groupBy(*keys, "year").agg(Summarizer.sum(array_to_vector("x")).alias("x"), Summarizer.sum(array_to_vector("o")).alias("o"))
+              .groupBy(*keys).agg(F.sum(observed_sum(explained)).alias("by_day")))
+
+    def left(explained_by: str) -> Column:
+        return F.sqrt(F.greatest(F.col("squares") - F.col(explained_by), F.lit(0.0)) / F.col("n"))
+
+    raw = F.sqrt(F.col("squares") / F.col("n"))
+    return by_station.where(F.col("n") > 0).join(by_day, keys).select(
+        *keys, F.col("n").cast("bigint").alias("n_values"), raw.alias("rms_raw"),
+        left("by_station").alias("rms_no_station"), left("by_day").alias("rms_no_day"),
+        F.try_divide(raw - left("by_station"), raw).alias("frac_station"), F.try_divide(raw - left("by_day"), raw).alias("frac_day"))
+
+
 def alternating_demean(panel: DataFrame, rounds: int = 5, keys=("region", "measurement")) -> DataFrame:
     """Remove year means, then station means, ``rounds`` times, reporting RMS after each step.
 
@@ -84,8 +115,9 @@ def _day_matrices(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     pdf = pdf.sort_values("station")
     values = np.stack([np.asarray(v, dtype=np.float64) if v is not None else np.full(DAYS, np.nan)
                        for v in pdf["vals"]])
-    obs = (~np.isnan(values)).astype(np.int64)
-    pos = (np.nan_to_num(values, nan=0.0) > 0).astype(np.int64) * obs
+    obs = ~np.isnan(values)
+    pos = obs & (np.nan_to_num(values, nan=0.0) > 0)
+    obs, pos = obs.astype(np.float64), pos.astype(np.float64)  # counts stay exact, and products are fast
     return pdf["station"].to_numpy(), obs, pos
 
 
@@ -106,7 +138,8 @@ def _block_pair_counts(pdf: pd.DataFrame) -> pd.DataFrame:
         st_b, obs_b, pos_b = st_a, obs_a, pos_a
     else:
         st_b, obs_b, pos_b = _day_matrices(side_b)
-    m, n1, n2, l = obs_a @ obs_b.T, pos_a @ obs_b.T, obs_a @ pos_b.T, pos_a @ pos_b.T
+    m, n1, n2, l = (np.rint(a @ b.T).astype(np.int64) for a, b in
+                    ((obs_a, obs_b), (pos_a, obs_b), (obs_a, pos_b), (pos_a, pos_b)))
     if lo == hi:
         a, b = np.triu_indices(len(st_a), k=1)
     else:
@@ -209,7 +242,8 @@ def _components(pdf: pd.DataFrame, max_components: int) -> pd.DataFrame:
     eigval, eigvec = np.linalg.eigh(g)
     order = np.argsort(eigval, kind="stable")[::-1]
     eigval, eigvec = eigval[order], eigvec[:, order]
-    idx = np.argmax(np.abs(eigvec), axis=0)
+    size = np.abs(eigvec)
+    idx = np.argmax(size >= size.max(axis=0) - 1e-9, axis=0)  # entries this close tie: the first station decides
     signs = np.sign(eigvec[idx, np.arange(n)])
     signs[signs == 0] = 1.0
     eigvec = eigvec * signs
@@ -226,6 +260,29 @@ def dependence_components(dependence: DataFrame, max_components: int = 10) -> Da
         .groupBy("region").applyInPandas(lambda pdf: _components(pdf, max_components), _COMPONENT_SCHEMA)
 
 
+def component_positions(components: DataFrame) -> DataFrame:
+    """Number the stations of a region by their loading on each component, ties by id, as ``position``.
+
+    The last component of a region is left out: centring leaves it without any variance.
+    """
+    each = Window.partitionBy("region", "k")
+    return (components.withColumn("n", F.count(F.lit(1)).over(each)).where(F.col("k") < F.col("n")).drop("n")
+            .withColumn("position", F.row_number().over(each.orderBy("loading", "station"))))
+
+
+def ordered_matrices(dependence: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each region's score matrix once for every component, rows and columns in its order of stations.
+
+    One row per ``region``, ``k`` and ``position`` with its ``station`` and ``scores``.
+    """
+    rows = positions.select("region", "k", F.col("station").alias("station_a"), "position")
+    columns = positions.select("region", "k", F.col("station").alias("station_b"), F.col("position").alias("place"))
+    cells = mirrored(dependence).join(rows, ["region", "station_a"]).join(columns, ["region", "k", "station_b"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "log_prob_per_day")))
+    return cells.groupBy("region", "k", "position", F.col("station_a").alias("station")).agg(
+        F.transform(in_order, lambda cell: cell["log_prob_per_day"]).alias("scores"))
+
+
 def reorder_matrix(dependence: DataFrame) -> DataFrame:
     """Order stations within a region by the mean of their off-diagonal scores (ascending, nulls
     last, ties by id) and label both ends of every ordered pair with that order."""

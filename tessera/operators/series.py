@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tessera.functions.shipping import ship_by_value
-from tessera.sources.packed import DAYS, gap_count, packed_reason, unpack_vectors
+from tessera.sources.packed import DAYS, MONTH_DAYS, gap_count, monthly_sums, packed_reason, unpack_vectors
 
 ship_by_value(__name__)
 
@@ -55,19 +55,23 @@ def split_packed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, rejected
 
 
-def unpack_series(rows: DataFrame) -> DataFrame:
-    """One series per (station, measurement, year): the usable row with most observed days,
-    ties by the smaller vector bytes (unsigned order).
-
-    The row is picked in packed form, so the shuffle carries 730 bytes a row; only the chosen rows
-    are unpacked.
-    """
+def chosen_rows(rows: DataFrame) -> DataFrame:
+    """One packed row per (station, measurement, year), with its ``n_missing``: the usable row with
+    most observed days, ties by the smaller vector bytes (unsigned order)."""
     usable, _ = split_packed(rows.select("station", "measurement", "year", "latitude", "longitude",
                                          "elevation", "vector"))
     best = F.min(F.struct("n_missing", "vector", "latitude", "longitude", "elevation"))
-    chosen = usable.withColumn("n_missing", gap_count()).groupBy(*SERIES_KEYS).agg(best.alias("b")).select(
-        *SERIES_KEYS, "b.latitude", "b.longitude", "b.elevation", "b.vector")
-    return unpack_vectors(chosen).select(*SERIES_COLUMNS)
+    return usable.withColumn("n_missing", gap_count()).groupBy(*SERIES_KEYS).agg(best.alias("b")).select(
+        *SERIES_KEYS, "b.latitude", "b.longitude", "b.elevation", "b.vector", "b.n_missing")
+
+
+def unpack_series(rows: DataFrame) -> DataFrame:
+    """One series per (station, measurement, year), as :func:`chosen_rows` picks it.
+
+    Rows are picked in packed form, so the shuffle carries 730 bytes a row; only the chosen ones are
+    unpacked.
+    """
+    return unpack_vectors(chosen_rows(rows).drop("n_missing")).select(*SERIES_COLUMNS)
 
 
 def series_gaps(rows: DataFrame) -> DataFrame:
@@ -276,6 +280,23 @@ def series_to_long(series: DataFrame) -> DataFrame:
                        "value")
 
 
+def monthly_climate(packed: DataFrame) -> DataFrame:
+    """Mean daily temperatures in °C and expected rain in mm of every region and month.
+
+    ``packed`` has ``region``, ``measurement`` and packed rows of TMAX, TMIN and PRCP in tenths. Every
+    observed day weighs the same; a measurement without any is null. All three come from one pass.
+    """
+    def mean(measurement: str) -> Column:
+        own = F.col("measurement") == measurement
+        return F.try_divide(F.sum(F.when(own, F.col("m.total"))), F.sum(F.when(own, F.col("m.n_days")))) / 10
+
+    days = F.element_at(F.array(*[F.lit(n) for n in MONTH_DAYS]), F.col("month"))
+    months = monthly_sums(packed).select("region", "measurement", F.posexplode("months").alias("place", "m"))
+    return (months.where(F.col("m.n_days") > 0).groupBy("region", (F.col("place") + 1).alias("month"))
+            .agg(mean("TMAX").alias("tmax_c"), mean("TMIN").alias("tmin_c"), mean("PRCP").alias("rain"))
+            .select("region", "month", "tmax_c", "tmin_c", (F.col("rain") * days).alias("prcp_mm")))
+
+
 def station_observed_days(series: DataFrame) -> DataFrame:
     return series.groupBy("station", "measurement").agg(
         F.count(F.lit(1)).alias("n_years"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import post_tokens, resolve_html_entities
-from tessera.operators.relational import attach_totals, lookup_with_default, top_k, top_k_per_group
+from tessera.operators.relational import attach_totals, lookup_with_default, share_of_total, top_k, top_k_per_group
 
 UNKNOWN_GROUP = 7
 
@@ -101,3 +101,23 @@ def ungrouped_author_posts(posts: DataFrame, groups: DataFrame) -> DataFrame:
     authors = posts.select("user_id").distinct()
     missing = authors.join(groups.select("user_id"), "user_id", "left_anti")
     return posts.select("post_id", "user_id").join(missing, "user_id", "left_semi")
+
+
+def group_repost_matrix(posts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Reposts from each author group to each, and their share of all reposts by the first group.
+
+    ``posts`` has ``user_id`` and ``original_author``, null where a post is no repost. Both ends are
+    looked up in the same table, cut down to the authors that occur: with most of a large lookup left
+    out, it is often small enough to be sent to all tasks. Reposts are counted per pair of authors
+    before the first lookup and per group and original author before the second.
+    """
+    pairs = (posts.where(F.col("original_author").isNotNull()).groupBy("user_id", "original_author")
+             .agg(F.count(F.lit(1)).alias("n")))
+    ends = pairs.select(F.explode(F.array("user_id", "original_author")).alias("user_id")).distinct()
+    used = groups.select("user_id", "group_id").join(ends, "user_id", "left_semi")
+    by_group = author_groups_of(pairs, used).groupBy("group_id", "original_author").agg(F.sum("n").alias("n"))
+    originals = used.select(F.col("user_id").alias("original_author"), F.col("group_id").alias("original_group_id"))
+    cells = (lookup_with_default(by_group, originals, "original_author", "original_group_id", UNKNOWN_GROUP)
+             .groupBy("group_id", "original_group_id").agg(F.sum("n").alias("n_reposts")))
+    return share_of_total(cells, "n_reposts", group="group_id").select(
+        F.col("group_id").cast("int"), F.col("original_group_id").cast("int"), "n_reposts", "share")

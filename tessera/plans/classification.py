@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import classification as clf
@@ -148,6 +148,19 @@ def particle_forest_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame
     return _forest_sweep(particle_split(spark, data_dir), (1, 3, 6, 10), trees=15)
 
 
+def cover_class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cover types a seven-class forest takes for which, on the test rows: one row for each pair."""
+    split = clf.with_vector(cover_split(spark, data_dir)).select("split", "label", "fvec")
+    model = clf.random_forest(15, 17, "label").fit(split.where(F.col("split") == "train"))
+    found = (model.transform(split.where(F.col("split") == "test"))
+             .groupBy(F.col("label").cast("int"), F.col("prediction").cast("int").alias("predicted")).agg(F.count(F.lit(1)).alias("found")))
+    pairs = [(a, name, b, other) for a, name in COVER_NAMES.items() for b, other in COVER_NAMES.items()]
+    grid = table_from_rows(spark, pairs, "label int, name string, predicted int, predicted_name string")
+    cells = grid.join(found, ["label", "predicted"], "left").withColumn("n", F.coalesce("found", F.lit(0)).cast("bigint"))
+    share = F.try_divide("n", F.sum("n").over(Window.partitionBy("label")))
+    return cells.select("label", "name", "predicted", "predicted_name", "n", share.alias("share"))
+
+
 def _fit_full(split: DataFrame, rounds: int, rate: float, depth: int, name: str,
               out_dir: str | None) -> tuple[DataFrame, str]:
     """Fit one boosted model on the train rows, save it, and report errors on both splits."""

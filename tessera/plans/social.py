@@ -11,7 +11,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import author_groups as by_words
 from tessera.operators import social
+from tessera.operators.relational import uniform
 from tessera.session import output_path, write_table
 from tessera.sources.feed import POST_COLUMNS, classify_lines, ingest_posts, split_classified, valid_post_lines
 from tessera.sources.files import manifest_filter
@@ -119,6 +121,39 @@ def ungrouped_author_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.ungrouped_author_posts(posts(spark, data_dir, "post_id", "user_id"), author_groups(spark, data_dir))
 
 
+def group_repost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which author groups spread whose posts."""
+    return social.group_repost_matrix(posts(spark, data_dir, "post_id", "user_id", "original_author"), author_groups(spark, data_dir))
+
+
+GROUP_REPOST_MATRIX_SQL = VALID_POSTS_SQL.replace(
+    "AS user_id\n      FROM l", "AS user_id, j\n      FROM l").replace(
+    "AS user_id FROM v", "AS user_id, arg_min(j, (received_at, src_file, line_no)) AS j FROM v") + """
+, r AS (SELECT user_id, json_extract_string(j, '$.retweeted_status.user.id_str') AS original_author FROM p
+        WHERE json_type(j, '$.retweeted_status') = 'OBJECT' AND json_type(j, '$.retweeted_status.user.id_str') = 'VARCHAR'),
+c AS (SELECT CAST(coalesce(a.group_id, 7) AS INTEGER) AS group_id, CAST(coalesce(b.group_id, 7) AS INTEGER) AS original_group_id,
+             count(*) AS n_reposts
+      FROM r LEFT JOIN author_groups a ON a.user_id = r.user_id LEFT JOIN author_groups b ON b.user_id = r.original_author
+      GROUP BY 1, 2)
+SELECT *, n_reposts / sum(n_reposts) OVER (PARTITION BY group_id) AS share FROM c
+"""
+
+
+def author_group_prediction(spark: SparkSession, data_dir: str, test_fraction: float = 0.3, seed: int = 255) -> DataFrame:
+    """The group of every author as their words suggest it.
+
+    Authors missing from the group lookup are ``new``; the listed ones are split at random into those
+    learnt from and those that show how well it works.
+    """
+    cleaned = write_table(posts(spark, data_dir, "post_id", "user_id", "text"), output_path(spark, "author_posts"))
+    listed = cleaned.select("user_id").distinct().join(author_groups(spark, data_dir), "user_id", "left")
+    split = F.when(F.col("group_id").isNull(), "new").when(uniform(F.col("user_id"), seed) < test_fraction, "test").otherwise("train")
+    authors = write_table(listed.withColumn("split", split), output_path(spark, "split_authors"))
+    features = write_table(by_words.author_features(social.tokenize_posts(social.clean_post_entities(cleaned))),
+                           output_path(spark, "author_features"))
+    return by_words.predict_groups(authors, features).select("user_id", "split", F.col("group_id").cast("int"), "predicted")
+
+
 def clean_post_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.clean_post_entities(posts(spark, data_dir, "post_id", "text")).select("post_id", "clean_text")
 

@@ -470,6 +470,25 @@ FROM r CROSS JOIN m LEFT JOIN c ON c.region = r.region AND c.measurement = m.mea
 """
 
 
+def region_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly temperatures and rain per region in everyday units, for comparison with climate charts."""
+    rows = weather_rows(spark, data_dir).where(F.col("measurement").isin("TMAX", "TMIN", "PRCP"))
+    packed = ser.base_series(ser.chosen_rows(rows)).select("station", "measurement", "vector")
+    return ser.monthly_climate(packed.join(stations(spark, data_dir).select("station", "region"), "station"))
+
+
+REGION_MONTHLY_CLIMATE_SQL = SERIES_VALUES_SQL + """
+, x AS (SELECT st.region, s.measurement, unnest(s.vals) AS value,
+               month(DATE '2001-01-01' + unnest(range(365))::INTEGER) AS month
+        FROM s JOIN stations st ON s.station = st.station
+        WHERE s.n_missing <= 50 AND s.measurement IN ('TMAX', 'TMIN', 'PRCP'))
+SELECT region, CAST(month AS INTEGER) AS month,
+       avg(value) FILTER (measurement = 'TMAX') / 10 AS tmax_c, avg(value) FILTER (measurement = 'TMIN') / 10 AS tmin_c,
+       avg(value) FILTER (measurement = 'PRCP') / 10 * day(last_day(make_date(2001, CAST(month AS INTEGER), 1))) AS prcp_mm
+FROM x WHERE value IS NOT NULL GROUP BY region, month
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Panels.
 
@@ -485,6 +504,11 @@ def variance_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "frac_year")
 
 
+def daily_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether daily values vary more between stations or between days."""
+    return dep.daily_variance(kept_series(spark, data_dir, None))
+
+
 def alternating_demean(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
     return dep.alternating_demean(panel(spark, data_dir), rounds)
 
@@ -504,11 +528,14 @@ def station_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Station pairs, on snow depth.
 
-def kept_series(spark: SparkSession, data_dir: str, measurement: str = "SNWD") -> DataFrame:
-    """The series of a measurement kept by the decomposition (at most 50 gaps, res_mean < 1), with region."""
-    b = base(spark, data_dir).where(F.col("measurement") == measurement)
+def kept_series(spark: SparkSession, data_dir: str, measurement: str | None = "SNWD") -> DataFrame:
+    """The series of one or all measurements that the decomposition keeps (at most 50 gaps, res_mean < 1),
+    with region."""
+    b = base(spark, data_dir)
+    if measurement is not None:
+        b = b.where(F.col("measurement") == measurement)
     kept = dec.decompose(b, _basis(b)) \
-        .where(F.col("res_mean") < 1).select("station", "year", "vals")
+        .where(F.col("res_mean") < 1).select("station", "measurement", "year", "vals")
     return kept.join(stations(spark, data_dir).select("station", "region"), "station")
 
 
@@ -527,14 +554,33 @@ def pair_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pair_dependence(spark, data_dir)
 
 
+def _rain_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Day counts and scores of the station pairs, by rain days; the scores with the diagonal."""
+    kept = write_table(kept_series(spark, data_dir, "PRCP"), output_path(spark, "rain_series_kept", out_dir))
+    counts = write_table(dep.pair_cooccurrence(kept), output_path(spark, "rain_pair_counts", out_dir))
+    return counts, dep.pair_dependence(counts, kept.select("region", "station").distinct())
+
+
+def rain_component_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which stations share their rain days: loadings on the top four components, with the places to map.
+
+    Also writes each region's scores as matrices, with the stations in the order of each component.
+    """
+    scores = write_table(_rain_scores(spark, data_dir, out_dir)[1], output_path(spark, "rain_scores", out_dir))
+    placed = write_table(dep.component_positions(dep.dependence_components(scores, 4)),
+                         output_path(spark, "rain_components", out_dir))
+    write_table(dep.ordered_matrices(scores, placed), output_path(spark, "rain_matrices", out_dir), ["region", "k"])
+    info = stations(spark, data_dir).select("station", "name", "latitude", "longitude", "elevation")
+    return placed.join(info, "station", "left").select("region", "k", "station", "share", "loading", "position",
+                                                       "name", "latitude", "longitude", "elevation")
+
+
 def rain_pair_dependence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How surprising the shared rain days of every pair of stations of a region are, with the day
     counts that the score comes from; pairs without a shared day have zero counts."""
-    kept = write_table(kept_series(spark, data_dir, "PRCP"), output_path(spark, "rain_series_kept", out_dir))
     pair = ["region", "station_a", "station_b"]
-    counts = write_table(dep.pair_cooccurrence(kept), output_path(spark, "rain_pair_counts", out_dir))
-    scores = dep.pair_dependence(counts, kept.select("region", "station").distinct()) \
-        .where(F.col("station_a") < F.col("station_b"))
+    counts, scores = _rain_scores(spark, data_dir, out_dir)
+    scores = scores.where(F.col("station_a") < F.col("station_b"))
     days = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n1", "n2", "l")]
     return scores.join(counts.select(*pair, "n1", "n2", "l"), pair, "left").select(*pair, "m", *days, "log_prob_per_day")
 

@@ -53,16 +53,38 @@ def _is_string(v: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(_field(v, path)) == "STRING", F.lit(False))
 
 
-def classify_lines(lines: DataFrame, raw_col: str = "raw") -> DataFrame:
-    """Add ``_p`` (the post fields) and a ``reason`` column, null for valid posts."""
+def _original_author(v: Column) -> Column:
+    """The author of the post that this one repeats, where it is an object that names one."""
+    path = "$.retweeted_status.user.id_str"
+    return F.when(_is_string(v, path), F.try_variant_get(v, path, "string"))
+
+
+def _hashtags(v: Column) -> Column:
+    """The texts of the post's own hashtags, as they are written; without null and empty ones."""
+    tags = F.try_variant_get(v, "$.entities.hashtags", "array<variant>")
+    texts = F.transform(tags, lambda t: F.when(_is_string(t, "$.text"), F.try_variant_get(t, "$.text", "string")))
+    return F.filter(texts, lambda t: t != "")
+
+
+# Fields that only some jobs need; a job that names them as columns has them read.
+OPTIONAL_FIELDS = {"original_author": _original_author, "hashtags": _hashtags}
+
+
+def classify_lines(lines: DataFrame, raw_col: str = "raw", optional: Sequence[str] = ()) -> DataFrame:
+    """Add ``_p`` (the post fields) and a ``reason`` column, null for valid posts.
+
+    Sets ``spark.sql.variant.allowDuplicateKeys`` in the session, which the rule for repeated keys needs.
+    """
     # The parse runs inside a one-row generator, so each line is parsed exactly once: predicates
     # on the parsed value cannot be pushed below it and re-evaluated per condition.
     # The line is parsed as the first of two array elements: text after a complete object, which the
-    # parser would pass over, then breaks the array or adds to it. Of repeated keys the last one counts.
+    # parser would pass over, then breaks the array or adds to it. The second element is a hash of the
+    # line, which the line itself can't hold. Of repeated keys the last one counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(raw_col), F.lit(',"end"]')))
+    mark = F.xxhash64(raw_col).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(raw_col), F.lit(',"'), mark, F.lit('"]')))
     parsed = lines.select("*", F.inline(F.array(F.struct(wrapped.alias("_w")))))
-    whole = F.try_variant_get(F.col("_w"), "$[1]", "string") == "end"
+    whole = F.try_variant_get(F.col("_w"), "$[1]", "string") == mark
     parsed = parsed.withColumn("_v", F.when(whole, F.try_variant_get(F.col("_w"), "$[0]", "variant"))).drop("_w")
     v = F.col("_v")
     is_object = F.try_variant_get(v, "$", "struct<>").isNotNull()
@@ -77,11 +99,12 @@ def classify_lines(lines: DataFrame, raw_col: str = "raw") -> DataFrame:
     post = F.struct(
         *[F.try_variant_get(v, path, type_name).alias(name) for name, path, type_name in POST_FIELDS],
         F.try_variant_get(v, "$.retweeted_status", "struct<>").isNotNull().alias("is_repost"),
+        *[OPTIONAL_FIELDS[name](v).alias(name) for name in optional],
     )
     return parsed.withColumns({"_p": post, "reason": reason}).drop("_v")
 
 
-def _post_fields(classified: DataFrame) -> DataFrame:
+def _post_fields(classified: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     p = F.col("_p")
     return classified.select(
         p["id_str"].alias("post_id"),
@@ -92,13 +115,14 @@ def _post_fields(classified: DataFrame) -> DataFrame:
         F.col("src_file"),
         F.col("line_no"),
         p["is_repost"].alias("is_repost"),
+        *[p[name].alias(name) for name in optional],
     )
 
 
-def valid_post_lines(lines: DataFrame) -> DataFrame:
+def valid_post_lines(lines: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     """Every valid post line, re-deliveries included, with the post columns."""
-    classified = classify_lines(lines)
-    return _post_fields(classified.where(F.col("reason").isNull()))
+    classified = classify_lines(lines, optional=optional)
+    return _post_fields(classified.where(F.col("reason").isNull()), optional)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -115,7 +139,7 @@ def dedupe_posts(post_lines: DataFrame, columns: Sequence[str] = POST_COLUMNS) -
     give the order, so a job that counts posts moves no text.
     """
     order = ["received_at", "src_file", "line_no"]
-    payload = [c for c in ("user_id", "text", "created_at", "is_repost") if c in columns]
+    payload = [c for c in ("user_id", "text", "created_at", "is_repost", *OPTIONAL_FIELDS) if c in columns]
     first = F.min(F.struct(*order, *payload)).alias("m")
     return post_lines.groupBy("post_id").agg(first).select(
         *[F.col(c if c == "post_id" else f"m.{c}") for c in columns])
@@ -133,5 +157,5 @@ def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_posts(lines: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
-    """The clean posts table, or some of its columns: one row per valid post id."""
-    return dedupe_posts(valid_post_lines(lines), columns)
+    """The clean posts table, or the named columns of it: one row per valid post id."""
+    return dedupe_posts(valid_post_lines(lines, [c for c in columns if c in OPTIONAL_FIELDS]), columns)

@@ -27,6 +27,7 @@ ship_by_value(__name__)
 DAYS = 365
 PACKED_BYTES = DAYS * 2
 QUIET_NAN = 0x7E00
+MONTH_DAYS = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
 
 def _binary_matrix(col: pa.Array, width: int) -> np.ndarray:
@@ -61,6 +62,22 @@ def gap_count(vector_col: str = "vector") -> Column:
     return count(F.col(vector_col))
 
 
+def monthly_sums(df: DataFrame, vector_col: str = "vector") -> DataFrame:
+    """Replace packed rows by ``months``: the sum and number of observed days of each month."""
+    starts = np.cumsum([0, *MONTH_DAYS[:-1]])
+
+    @F.arrow_udf("array<struct<total: double, n_days: int>>")
+    def sums(vectors: pa.Array) -> pa.Array:
+        values = _halves(vectors).astype(np.float64)
+        observed = ~np.isnan(values)
+        total = np.add.reduceat(np.where(observed, values, 0.0), starts, axis=1)
+        n_days = np.add.reduceat(observed.astype(np.int32), starts, axis=1)
+        months = pa.StructArray.from_arrays([pa.array(total.ravel()), pa.array(n_days.ravel())], ["total", "n_days"])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * 12, pa.int32()), months)
+
+    return df.withColumn("months", sums(F.col(vector_col))).drop(vector_col)
+
+
 def unpacked_schema(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [
         StructField("vals", ArrayType(DoubleType())), StructField("n_missing", IntegerType())])

@@ -1,6 +1,7 @@
 """Classification jobs: parsing against Python, split shares, and the error laws of the sweeps."""
 
 import math
+from collections import Counter
 
 import duckdb
 import pytest
@@ -64,6 +65,8 @@ def test_split_is_repeatable_and_near_thirty_percent(spark, sf001):
 
 @pytest.mark.parametrize("job,depths", [
     (jobs.cover_boosted_depth_sweep, [1, 3, 6, 10]),
+    (jobs.cover_forest_depth_sweep, [1, 3, 6, 10, 15, 20]),
+    (jobs.particle_boosted_depth_sweep, [1, 3, 6, 10]),
     (jobs.particle_forest_depth_sweep, [1, 3, 6, 10]),
 ])
 def test_sweep_laws(spark, sf001, job, depths):
@@ -79,3 +82,21 @@ def test_score_rows_match_reported_error(spark, sf001):
     scored = jobs.cover_score_rows(spark, sf001).collect()
     wrong = sum(r.prediction != r.target for r in scored) / len(scored)
     assert abs(wrong - full["test"]) < 1e-12
+
+
+def test_binary_label_matches_python(spark, odd):
+    expected = sorted((float(label == 2), features) for label, features in filter(None, map(_parse_cover, _lines(odd, "cover_lines"))))
+    assert sorted((r.target, list(r.features)) for r in jobs.cover_binary_label(spark, odd).collect()) == expected
+
+
+def test_cover_class_confusion(spark, sf001):
+    cells = jobs.cover_class_confusion(spark, sf001).collect()
+    assert sorted((r.label, r.predicted) for r in cells) == [(a, b) for a in range(1, 8) for b in range(1, 8)]
+    assert all((r.name, r.predicted_name) == (jobs.COVER_NAMES[r.label], jobs.COVER_NAMES[r.predicted]) for r in cells)
+    test = Counter(int(r.label) for r in jobs.cover_train_test_split(spark, sf001).collect() if r.split == "test")
+    for label in range(1, 8):
+        own = [r for r in cells if r.label == label]
+        assert sum(r.n for r in own) == test[label]
+        assert all(r.share == (pytest.approx(r.n / test[label]) if test[label] else None) for r in own)
+    right = sum(r.n for r in cells if r.label == r.predicted)
+    assert right > max(test.values())

@@ -1,13 +1,14 @@
 """Odd and oversized input, made up for these tests: it must give the defined result and not fail."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from tessera.functions.text import post_tokens, resolve_html_entities
 from tessera.plans import classification, network
 from tessera.sources.delimited import COVER_LAYOUT, PARTICLE_LAYOUT, parse_fields, parse_labeled, strip_carriage_return
-from tessera.sources.feed import classify_lines
+from tessera.sources.feed import classify_lines, valid_post_lines
 
 
 def _one(spark, text, column):
@@ -36,6 +37,23 @@ def test_only_whole_objects_are_posts(spark):
     assert all(got[i][0] == "not_json_object" for i in range(1, len(lines)))
 
 
+def test_nothing_may_follow_a_post(spark):
+    # Made-up lines: a post, and the same with text after it that could close the array it is parsed in.
+    post = '{"id_str": "1", "text": "x", "user": {"id_str": "u"}}'
+    rows = [("f", i, None, post + rest) for i, rest in enumerate(["", " ", ',"end"', ',"end",5', ',"end",null', ',"end"]', "]", ",1"])]
+    lines = spark.createDataFrame(rows, "src_file string, line_no long, received_at timestamp, raw string")
+    assert [r.line_no for r in valid_post_lines(lines).orderBy("line_no").collect()] == [0, 1]
+
+
+def test_time_grows_with_the_text(spark):
+    start = time.monotonic()
+    for piece in ("<", "#", "< a ", "#a "):
+        tokens = _one(spark, "<b> ):< " + piece * 200_000, post_tokens)
+        assert tokens[:3] == ["<b>", "):<", piece[0]] and len(tokens) > 200_000
+    assert time.monotonic() - start < 30
+    assert _one(spark, "a \uFDD0 < <b", post_tokens) == ["a", "\uFDD0", "<", "<", "b"]
+
+
 def test_line_ends_and_labels(spark):
     assert _one(spark, "a\r\r", strip_carriage_return) == "a\r"
     cells = [",".join(["1"] * 54 + [label]) for label in ("2", "0", "8", "2\r", "2\n")]

@@ -44,6 +44,8 @@ CASES = {
     "station_mean_scaled": (weather.station_mean_scaled, weather.STATION_MEAN_SCALED_SQL),
     "weather_tail_percentiles": (weather.tail_percentiles, weather.TAIL_PERCENTILES_SQL),
     "station_observed_days": (weather.station_observed_days, weather.STATION_OBSERVED_DAYS_SQL),
+    "group_repost_matrix": (social.group_repost_matrix, social.GROUP_REPOST_MATRIX_SQL),
+    "region_monthly_climate": (weather.region_monthly_climate, weather.REGION_MONTHLY_CLIMATE_SQL),
     "region_measurement_grid": (weather.region_measurement_grid, weather.REGION_MEASUREMENT_GRID_SQL),
 }
 

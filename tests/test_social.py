@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from tessera.operators import author_groups as by_words
 from tessera.plans import social
 from tests import brute_posts
 
@@ -176,3 +177,32 @@ def test_group_token_popularity(spark, folder, expected_posts):
     got = social.group_token_popularity(spark, folder, min_users=min_users).collect()
     assert {(r.group_id, r.rank, r.token, r.n_group_users, r.n_users) for r in got} == expected
     assert all(r.score <= 0 for r in got)
+
+
+def test_author_group_prediction(spark, folder, expected_posts):
+    groups, authors = _groups(folder), {user for user, _, _ in expected_posts.values()}
+    got = {r.user_id: r for r in social.author_group_prediction(spark, folder).collect()}
+    assert got.keys() == authors
+    train = Counter(r.group_id for r in got.values() if r.split == "train")
+    for user, r in got.items():
+        assert r.group_id == groups.get(user) and (r.split == "new") == (user not in groups) and r.predicted in train
+    test = [r for r in got.values() if r.split == "test"]
+    wrong = sum(r.predicted != r.group_id for r in test)
+    assert wrong < sum(r.group_id != train.most_common(1)[0][0] for r in test)
+
+
+def test_prediction_ignores_test_groups(spark):
+    # Made-up authors: two groups with words of their own, one author without words, one of an unseen group.
+    rows = [(f"u{i}", i % 2 * 3, "train" if i < 40 else "test") for i in range(60)]
+    words = [(f"u{i}", f"{w}{i % 2}") for i in range(60) for w in "abc"]
+    tokens = by_words.author_features(spark.createDataFrame([*words, *words], "user_id string, token string"))
+
+    def predicted(authors):
+        return {r.user_id: r.predicted for r in by_words.predict_groups(
+            spark.createDataFrame([*authors, ("silent", 5, "test")], "user_id string, group_id int, split string"), tokens).collect()}
+
+    want = {**{u: g for u, g, _ in rows}, "silent": 0}
+    assert predicted(rows) == want
+    assert predicted([(u, g if s == "train" else 6, s) for u, g, s in rows]) == want
+    assert set(predicted([(u, g, "test") for u, g, _ in rows]).values()) == {None}
+    assert set(predicted([r for r in rows if r[1] == 3]).values()) == {3}

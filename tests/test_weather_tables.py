@@ -205,3 +205,87 @@ def test_station_year_pivot(spark, folder, decomposed):
         assert got[key].keys() == row.keys()
         for st, v in row.items():
             assert (got[key][st] is None) if v is None else got[key][st] == pytest.approx(v, rel=1e-9)
+
+
+def _kept(folder, decomposed):
+    """{(region, measurement): {(station, year): values}} of the series that the decomposition keeps."""
+    regions = dict(duckdb.sql(f"select station, region from '{folder}/stations.parquet'").fetchall())
+    all_series, out = bw.series(folder), {}
+    for r in decomposed:
+        if r.station in regions:
+            out.setdefault((regions[r.station], r.measurement), {})[(r.station, r.year)] = all_series[(r.station, r.measurement, r.year)][0]
+    return out
+
+
+def test_daily_variance(spark, folder, decomposed):
+    want = {}
+    for key, series in _kept(folder, decomposed).items():
+        names, x = [st for st, _ in series], np.stack(list(series.values()))
+        years = np.array([yr for _, yr in series])
+        no_station, no_day = x.copy(), x.copy()
+        for st in set(names):
+            own = np.array([s == st for s in names])
+            no_station[own] -= np.nanmean(x[own])
+        for yr in set(years):
+            with np.errstate(all="ignore"):
+                own = x[years == yr]
+                n = (~np.isnan(own)).sum(axis=0)
+                no_day[years == yr] -= np.nansum(own, axis=0) / n
+        want[key] = [int((~np.isnan(x)).sum()), *(np.sqrt(np.nanmean(v ** 2)) for v in (x, no_station, no_day))]
+    got = {(r.region, r.measurement): r for r in weather.daily_variance(spark, folder).collect()}
+    assert want and got.keys() == want.keys()
+    for key, (n, raw, no_station, no_day) in want.items():
+        r = got[key]
+        assert r.n_values == n and (r.rms_raw, r.rms_no_station, r.rms_no_day) == pytest.approx((raw, no_station, no_day), rel=1e-9, abs=1e-9)
+        assert (r.frac_station, r.frac_day) == pytest.approx(((raw - no_station) / raw, (raw - no_day) / raw), abs=1e-9)
+
+
+def test_rain_component_map(spark, sf001, tmp_path):
+    scores = weather.rain_pair_dependence(spark, sf001).collect()
+    places = {r[0]: r[1:] for r in duckdb.sql(f"select station, name, latitude, longitude, elevation from '{sf001}/stations.parquet'").fetchall()}
+    got = {}
+    for r in weather.rain_component_map(spark, sf001, str(tmp_path)).collect():
+        got.setdefault((r.region, r.k), {})[r.station] = r
+    matrices = {(r.region, r.k, r.position): r for r in spark.read.parquet(str(tmp_path / "rain_matrices")).collect()}
+    want = set()
+    for region in {r.region for r in scores}:
+        own = [r for r in scores if r.region == region]
+        names = sorted({r.station_a for r in own} | {r.station_b for r in own})
+        d = np.full((len(names), len(names)), -0.4)
+        for r in own:
+            a, b = names.index(r.station_a), names.index(r.station_b)
+            d[a, b] = d[b, a] = r.log_prob_per_day or 0.0
+        centred = d - d.mean(axis=0)
+        g = centred.T @ centred
+        values = np.linalg.eigvalsh(g)[::-1]
+        for k in range(1, min(4, len(names) - 1) + 1):
+            want.add((region, k))
+            rows = [got[region, k][st] for st in names]
+            loading = np.array([r.loading for r in rows])
+            assert np.allclose(g @ loading, values[k - 1] * loading, atol=1e-9 * values[0]) and np.linalg.norm(loading) == pytest.approx(1)
+            assert all(r.share == pytest.approx(values[k - 1] / values.sum(), abs=1e-9) for r in rows)
+            assert loading[np.flatnonzero(np.abs(loading) >= np.abs(loading).max() - 1e-9)[0]] > 0
+            order = sorted(range(len(names)), key=lambda i: (loading[i], names[i]))
+            assert [rows[i].position for i in order] == list(range(1, len(names) + 1))
+            assert all((r.name, r.latitude, r.longitude, r.elevation) == places[r.station] for r in rows)
+            for place, i in enumerate(order, start=1):
+                row = matrices[str(region) if isinstance(region, str) else region, k, place]
+                assert row.station == names[i] and [v or 0.0 for v in row.scores] == pytest.approx(d[i, order].tolist())
+    assert want and got.keys() == want
+
+
+def test_weather_statistics(spark, sf001):
+    got = {r.measurement: r for r in weather.weather_statistics(spark, sf001).collect()}
+    groups = bw.by_measurement(bw.base(bw.series(sf001)))
+    assert got.keys() == groups.keys()
+    for me, items in groups.items():
+        x = np.stack([v for _, v in items])
+        seen = np.sort(x[~np.isnan(x)])
+        r = got[me]
+        assert (r.n_series, r.n_values) == (len(x), len(seen))
+        assert (r.mean, r.std) == pytest.approx((seen.mean(), seen.std()), rel=1e-9)
+        for p, value in ((1, r.p001), (10, r.p01), (990, r.p99), (999, r.p999)):
+            assert value == seen[-(-p * len(seen) // 1000) - 1]
+        cov = np.nan_to_num(bw.covariance(list(x))[2])
+        eig = np.sort(np.linalg.eigvalsh((cov + cov.T) / 2))[::-1]
+        assert r.var_top5 == pytest.approx(eig[:5].sum() / eig.sum(), rel=1e-7)
