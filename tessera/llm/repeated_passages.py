@@ -53,10 +53,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Characters of which a cut leaves a part are dropped, ``n_chars`` follows the text if there is such
     a column, and documents of which nothing is left go.
     """
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    rows, text = docs.select(F.struct("*").alias("document"), "doc_id"), F.col("document.text")
     cut = (rows.join(repeated_spans(docs.select("doc_id", "text")), "doc_id", "left")
-           .withColumn("rest", F.when(F.col("spans").isNotNull(), _rest(F.col("text"), F.col("spans")))))
-    new = {"text": F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("rest.text"))}
+           .withColumn("rest", F.when(F.col("spans").isNotNull(), _rest(text, F.col("spans")))))
+    new = {"text": F.when(F.col("spans").isNull(), text).otherwise(F.col("rest.text"))}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.char_length(new["text"]).cast(docs.schema["n_chars"].dataType)
     return cut.where("spans is null or rest.text <> ''").select(
