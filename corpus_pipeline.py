@@ -31,11 +31,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     texts all stay, and a row without an id stays only if no similar one has an id. Null and empty
     texts are similar to nothing.
     """
-    rows = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-                  .select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("document"))
     groups = overlap_join.jaccard_components(rows.select(F.col("row").alias("doc_id"), "document.text"))
-    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row"))
-    return rows.join(extra, "row", "left_anti").select("document.*")
+    groups = groups.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
+    first = F.min(F.struct(F.isnull("document.doc_id"), "document.doc_id", "row", "n")).alias("first")
+    chosen = stored(rows.join(groups, "row").groupBy("component").agg(first).select("first.row", "first.n"), "chosen-documents")
+    kept = rows.join(chosen.where("n = 1"), "row", "left_semi")
+    if not chosen.where("n > 1").isEmpty():
+        kept = kept.union(rows.join(chosen.where("n > 1"), "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
