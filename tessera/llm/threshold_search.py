@@ -176,36 +176,51 @@ class SortedLists:
     """Vectors with a list for each dimension, sorted by that component."""
 
     def __init__(self, rows: np.ndarray, first_ids: np.ndarray):
-        self.rows, self.first_ids = rows, first_ids
+        self.first_ids = first_ids
         self.order = np.argsort(rows, axis=0)
         self.sorted = np.take_along_axis(rows, self.order, axis=0)
+        self.largest = float(np.abs(self.sorted[[0, -1]].astype(np.float64)).max(initial=0))
+        self.rows, self.doubles = rows, rows.astype(np.float64)
+
+    def scores(self, which: np.ndarray | slice, query: np.ndarray) -> np.ndarray:
+        """Inner products; doubles are quicker, where they hold them exactly."""
+        if self.largest * float(np.abs(query.astype(np.float64)).sum()) < 2**53:
+            return (self.doubles[which] @ query.astype(np.float64)).astype(np.int64)
+        return self.rows[which] @ query
 
     def search(self, query: np.ndarray, k: int, least: int = _NOTHING) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the ``k`` largest products from ``least`` on; ties go to the lower id."""
+        """Rows and scores of the ``k`` largest products from ``least`` on; ties go to the lower id.
+
+        Once a quarter of the vectors has turned up, scoring the rest in one go is cheaper than reading on.
+        """
         n = len(self.rows)
         used = np.flatnonzero(query)
         falling = query[used] > 0  # such lists are read from their large end
         seen = np.zeros(n, bool)
         rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        depth, step = 0, 4
+        depth, step = 0, 8
         while depth < n:
             ends = np.where(falling, n - 1 - depth, depth)
             if (query[used] * self.sorted[ends, used]).sum() < least:  # nothing unseen can score more than this sum
                 break
-            places = np.arange(depth, min(depth + step, n))
-            depth, step = depth + step, 2 * step
-            places = np.where(falling, n - 1 - places[:, None], places[:, None])
-            new = np.zeros(n, bool)
-            new[self.order[places, used]] = True
-            new = np.flatnonzero(new & ~seen) if len(used) else np.arange(n)
-            seen[new] = True
-            rows, scores = np.append(rows, new), np.append(scores, self.rows[new] @ query)
+            if 4 * np.count_nonzero(seen) >= n or not len(used):
+                found, depth = self.scores(slice(None), query), n
+                new = np.flatnonzero(~seen & (found >= least))
+                found = found[new]
+            else:
+                places = np.arange(depth, min(depth + step, n))[:, None]
+                before, depth, step = seen.copy(), depth + step, 2 * step
+                seen[self.order[np.where(falling, n - 1 - places, places), used]] = True
+                new = np.flatnonzero(seen & ~before)
+                found = self.scores(new, query)
+            rows, scores = np.append(rows, new), np.append(scores, found)
+            if len(rows) > k:  # only those that reach the k-th score need an order
+                near = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
+                rows, scores = rows[near], scores[near]
             best = np.lexsort((self.first_ids[rows], -scores))[:k]
             rows, scores = rows[best], scores[best]
             if len(rows) == k:
                 least = max(least, int(scores[-1]))
-            if not len(used):
-                break
         keep = scores >= least
         return rows[keep], scores[keep]
 

@@ -152,8 +152,8 @@ def test_threshold_stops_early():
     rng = np.random.RandomState(7)
     rows = rng.randint(-100, 100, (4000, 3)).astype(np.int64)
     lists = threshold_search.SortedLists(rows, np.arange(4000))
-    read = []
-    lists.rows = type("Counted", (), {"__getitem__": lambda self, i: read.append(len(i)) or rows[i], "__len__": lambda self: 4000})()
+    read, score = [], lists.scores
+    lists.scores = lambda which, query: read.append(len(rows[which])) or score(which, query)
     for query in rng.randint(-100, 100, (20, 3)):
         found, scores = lists.search(query, 4)
         want = np.lexsort((np.arange(4000), -(rows @ query)))[:4]
