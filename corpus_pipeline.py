@@ -31,14 +31,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     texts all stay, and a row without an id stays only if no similar one has an id. Null and empty
     texts are similar to nothing.
     """
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("document"))
-    groups = overlap_join.jaccard_components(rows.select(F.col("row").alias("doc_id"), "document.text"))
-    groups = groups.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
-    first = F.min(F.struct(F.isnull("document.doc_id"), "document.doc_id", "row", "n")).alias("first")
-    chosen = stored(rows.join(groups, "row").groupBy("component").agg(first).select("first.row", "first.n"), "chosen-documents")
-    kept = rows.join(chosen.where("n = 1"), "row", "left_semi")
-    if not chosen.where("n > 1").isEmpty():
-        kept = kept.union(rows.join(chosen.where("n > 1"), "row", "left_semi").dropDuplicates(["row"]))
+    row = F.xxhash64("doc_id", "text").alias("row")
+    groups = stored(overlap_join.jaccard_components(docs.select(row.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("row"))
+                    .agg(F.min("component_id").alias("component"), F.count("*").alias("n")), "document-groups")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")
+    firsts = docs.select(row, "doc_id").join(groups, "row").groupBy("component").agg(first)
+    extra = stored(groups.join(firsts, "component").where("row <> first.row").select("row"), "similar-documents")
+    kept = docs.select(row, F.struct("*").alias("document")).join(extra, "row", "left_anti")
+    repeated = groups.where("n > 1").select("row")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "row", "left_anti").union(kept.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
     return kept.select("document.*")
 
 
