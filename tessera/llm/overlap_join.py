@@ -110,6 +110,7 @@ def t_occurrence(grams: list[np.ndarray], sizes: np.ndarray, percent: int,
     n_sets = len(grams)
     order = np.argsort(late, kind="stable") if late is not None else np.arange(n_sets)
     rank = np.argsort(order)
+    in_order = np.asarray(sizes, np.int64)[order]
     n_early = n_sets - int(late.sum()) if late is not None else n_sets
     owner = np.repeat(rank, [len(g) for g in grams])
     _, item = np.unique(np.concatenate(grams), return_inverse=True)
@@ -127,11 +128,13 @@ def t_occurrence(grams: list[np.ndarray], sizes: np.ndarray, percent: int,
         n_short = len(items) - need + 1
         if n_short <= 0:
             continue
-        short, long = by_length[:n_short], by_length[n_short:]
+        short, long = by_length[:n_short], np.sort(by_length[n_short:])
         before = min(x, n_early) if late is not None else x
         merged = np.concatenate([posts[lists[i]:lists[i + 1]] - i * n_sets for i in short])
         counts = np.bincount(merged[merged < before], minlength=before)
-        open_sets = np.flatnonzero(counts)
+        total = int(sizes[own]) + in_order[:before]
+        # The long lists add at most one occurrence each, so most sets are ruled out unprobed.
+        open_sets = np.flatnonzero((counts > 0) & ((100 + percent) * (counts + len(long)) >= percent * total))
         open_sets = open_sets[np.argsort(-counts[open_sets], kind="stable")]
         step = 4
         while len(open_sets):
@@ -139,11 +142,11 @@ def t_occurrence(grams: list[np.ndarray], sizes: np.ndarray, percent: int,
             tried, open_sets = open_sets[:step], open_sets[step:]
             if not len(tried):
                 break
-            probes = (long[None, :] * n_sets + tried[:, None]).ravel()
+            tried = np.sort(tried)
+            probes = (long[:, None] * n_sets + tried).ravel()  # ascending, which binary search is fastest at
             at = np.minimum(np.searchsorted(posts, probes), len(posts) - 1)
-            overlap = counts[tried] + (posts[at] == probes).reshape(len(tried), -1).sum(axis=1)
-            total = int(sizes[own]) + sizes[order[tried]].astype(np.int64)
-            for y in tried[(100 + percent) * overlap >= percent * total]:
+            overlap = counts[tried] + (posts[at] == probes).reshape(-1, len(tried)).sum(axis=0)
+            for y in tried[(100 + percent) * overlap >= percent * total[tried]]:
                 if root[y] != root[x]:
                     links.append((int(own), int(order[y])))
                     root[root == root[y]] = root[x]
