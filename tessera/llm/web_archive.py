@@ -29,6 +29,7 @@ from tessera.llm.stored import stored
 from tessera.session import output_path
 
 FRAME_BYTES = 1 << 20  # uncompressed records per frame
+TASK_FRAMES = 512  # frames that one task reads back, if there are enough of them for all cores
 # Magic numbers of the seekable format: the skippable frame that holds the table, and the file's end.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 
@@ -48,17 +49,25 @@ def write_archive(pages: DataFrame, date: str, folder: str | None = None) -> Dat
     ship_by_value(__name__)
     folder = folder or output_path(pages.sparkSession, "web-archive")
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    keyed = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
-    first = keyed.groupBy("sha1").agg(F.min("page_id").alias("first_id"))
-    records = keyed.join(first, "sha1").select("page_id", "url", "payload", "sha1", "first_id")
+    digests = stored(pages.select("page_id", "url", F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("n_bytes")),
+                     "page-digests")
+    # The repartition lets Spark split the rows of a digest that very many pages share.
+    first = digests.groupBy("sha1").agg(F.min("page_id").alias("first_id")).repartition("sha1")
+    named = digests.join(first, "sha1")
+    holds = F.col("page_id").eqNullSafe(F.col("first_id"))
+    # Each task sends one copy of a payload at most, and only responses are joined with theirs.
+    bodies = pages.select(F.sha1(payload).alias("sha1"), payload.alias("payload")).groupBy("sha1").agg(
+        F.first("payload").alias("payload"))
+    columns = ["page_id", "url", "payload", "n_bytes", "sha1", "first_id"]
+    records = (named.where(holds).join(bodies, "sha1").select(*columns)
+               .union(named.where(~holds).withColumn("payload", F.lit(None).cast("binary")).select(*columns)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
         for batch in batches:
             for row in _rows(batch):
                 bundle = bundle or Bundle(f"{folder}/pages-{uuid.uuid4().hex}.warc.zst")
-                page_id, url, body, sha1, first_id = row
-                bundle.add(page_id, record(page_id, url, body, sha1, first_id, date))
+                bundle.add(row[0], record(*row, date))
         if bundle:
             yield from bundle.close()
 
@@ -69,11 +78,12 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, sha1: str, first_id: int | None, date: str) -> bytes:
-    """One WARC record: a response, or a revisit of the response with ``first_id``."""
+def record(page_id: int | None, url: str | None, payload: bytes | None, n_bytes: int, sha1: str, first_id: int | None,
+           date: str) -> bytes:
+    """One WARC record: a response, or without a payload a revisit of the response with ``first_id``."""
     digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-    revisit = page_id != first_id
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    revisit = payload is None
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {n_bytes}\r\n\r\n".encode()
     block = http if revisit else http + payload
     headers = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {_urn(page_id)}",
                f"WARC-Date: {date}"]
@@ -160,7 +170,11 @@ def read_archive(index: DataFrame) -> DataFrame:
     """
     ship_by_value(remote.__name__)
     ship_by_value(__name__)
-    wanted = index.groupBy("bundle", "frame").agg(F.array_sort(F.collect_list(F.struct("offset", "size"))).alias("records"))
+    # The index is small beside the archives, so the number of tasks follows the frames, not its size.
+    n_frames = index.select("bundle", "frame").distinct().count()
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_frames, 4 * cores), n_frames // TASK_FRAMES, 1)
+    wanted = index.repartition(n_tasks, "bundle", "frame").groupBy("bundle", "frame").agg(F.array_sort(F.collect_list(F.struct("offset", "size"))).alias("records"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, list[tuple[int, int]]] = {}
