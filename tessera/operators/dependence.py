@@ -29,6 +29,7 @@ ship_by_value(__name__)
 
 DIAGONAL_SCORE = -0.4
 MIN_SHARED_DAYS = 200
+UNKNOWN_ELEVATION = -999.9  # as the station list marks it
 
 
 def rms(col: str) -> Column:
@@ -305,3 +306,35 @@ def pair_score_histogram(dependence: DataFrame, bins: int = 100) -> DataFrame:
     v = dependence.where((F.col("station_a") != F.col("station_b")) & F.col("log_prob_per_day").isNotNull()) \
         .select("region", (-F.col("log_prob_per_day")).alias("v"))
     return equal_width_histogram(v, "v", "region", bins)
+
+
+def dependence_by_distance(pairs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Correlation of pair scores with the stations' distance and height difference, per region.
+
+    ``pairs`` has ``region``, ``station_a``, ``station_b`` and ``log_prob_per_day``; pairs without a
+    score are left out. A pair counts for the distance if both places are known and for the height if
+    both elevations are. A correlation is null with fewer than two pairs or where a side is constant.
+    """
+    def known(name: str) -> Column:
+        return F.when(F.abs(name) < float("inf"), F.col(name))  # NaN is greater than infinity
+
+    placed = stations.select("station", F.radians(known("latitude")).alias("lat"), F.radians(known("longitude")).alias("lon"),
+                             F.when(F.col("elevation") != UNKNOWN_ELEVATION, known("elevation")).alias("height"))
+    for end in ("a", "b"):
+        place = placed.select(F.col("station").alias(f"station_{end}"), F.struct("lat", "lon", "height").alias(end))
+        pairs = pairs.join(place, f"station_{end}", "left")
+    chord = (F.pow(F.sin((F.col("a.lat") - F.col("b.lat")) / 2), 2)
+             + F.cos("a.lat") * F.cos("b.lat") * F.pow(F.sin((F.col("a.lon") - F.col("b.lon")) / 2), 2))
+    scored = pairs.where(F.col("log_prob_per_day").isNotNull()).select(
+        "region", F.col("log_prob_per_day").alias("score"),
+        F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord))).alias("distance"),  # in units of the earth's diameter
+        F.abs(F.col("a.height") - F.col("b.height")).alias("height"))
+
+    def correlation(other: str) -> Column:
+        score = F.when(F.col(other).isNotNull(), F.col("score"))
+        varies = (F.min(score) < F.max(score)) & (F.min(other) < F.max(other))
+        return F.when(varies, F.try_divide(F.covar_pop(score, other), F.stddev_pop(score) * F.stddev_pop(other)))
+
+    return scored.groupBy("region").agg(
+        F.count("distance").alias("n_distance"), correlation("distance").alias("corr_distance"),
+        F.count("height").alias("n_height"), correlation("height").alias("corr_height"))

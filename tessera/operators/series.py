@@ -297,6 +297,32 @@ def monthly_climate(packed: DataFrame) -> DataFrame:
             .select("region", "month", "tmax_c", "tmin_c", (F.col("rain") * days).alias("prcp_mm")))
 
 
+def climate_trend(series: DataFrame, stations: DataFrame) -> DataFrame:
+    """Change per decade of each region and measurement, in stored units.
+
+    The slope is the least-squares fit of all observed daily values with a level of its own for each
+    station and day of the year. A station is thus compared only with itself on the same date, and
+    stations that open, close or miss days do not disturb the trend. It is null where no station has
+    values of the same day in two years. ``stations`` has ``station`` and ``region``; series of other
+    stations are left out.
+    """
+    # All years of a station go to one task as arrays, so the daily values are never shuffled.
+    years = series.select("station", "measurement", "year", "vals").repartition("station", "measurement")
+    values = years.select("station", "measurement", "year", F.posexplode("vals").alias("pos", "value"))
+    year = F.col("year").cast("bigint") - 1950  # small numbers keep the sums exact
+    levels = values.where(F.col("value").isNotNull()).groupBy("station", "measurement", "pos").agg(
+        F.count(F.lit(1)).alias("n"), F.min("year").alias("first"), F.max("year").alias("last"),
+        F.sum(year).alias("y"), F.sum(year * year).alias("yy"),
+        F.sum("value").alias("v"), F.sum(F.col("value") * year).alias("vy"))
+    per_station = levels.groupBy("station", "measurement").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum(F.col("vy") - F.col("v") * F.col("y") / F.col("n")).alias("joint"),
+        F.sum((F.col("n") * F.col("yy") - F.col("y") * F.col("y")) / F.col("n")).alias("spread"))
+    return per_station.join(stations.select("station", "region"), "station").groupBy("region", "measurement").agg(
+        F.min("first").cast("int").alias("first_year"), F.max("last").cast("int").alias("last_year"),
+        F.sum("n").alias("n_values"), F.try_divide(10 * F.sum("joint"), F.sum("spread")).alias("trend_per_decade"))
+
+
 def station_observed_days(series: DataFrame) -> DataFrame:
     return series.groupBy("station", "measurement").agg(
         F.count(F.lit(1)).alias("n_years"),

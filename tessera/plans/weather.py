@@ -489,6 +489,11 @@ FROM x WHERE value IS NOT NULL GROUP BY region, month
 """
 
 
+def region_climate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend per decade of each region and measurement, undisturbed by stations that come and go."""
+    return ser.climate_trend(ser.base_series(series(spark, data_dir)), stations(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Panels.
 
@@ -585,6 +590,12 @@ def rain_pair_dependence(spark: SparkSession, data_dir: str, out_dir: str | None
     return scores.join(counts.select(*pair, "n1", "n2", "l"), pair, "left").select(*pair, "m", *days, "log_prob_per_day")
 
 
+def rain_dependence_by_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Do stations that lie close together, or at similar heights, share more rain days?"""
+    _, scores = _rain_scores(spark, data_dir, out_dir)
+    return dep.dependence_by_distance(scores.where(F.col("station_a") < F.col("station_b")), stations(spark, data_dir))
+
+
 def dependence_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return dep.dependence_components(_pair_dependence(spark, data_dir))
 

@@ -289,3 +289,55 @@ def test_weather_statistics(spark, sf001):
         cov = np.nan_to_num(bw.covariance(list(x))[2])
         eig = np.sort(np.linalg.eigvalsh((cov + cov.T) / 2))[::-1]
         assert r.var_top5 == pytest.approx(eig[:5].sum() / eig.sum(), rel=1e-7)
+
+
+def test_region_climate_trend(spark, folder, expected):
+    regions = dict(duckdb.sql(f"select station, region from '{folder}/stations.parquet'").fetchall())
+    cells = {}
+    for (station, measurement, year), (vals, *_) in bw.base(expected).items():
+        if station in regions:
+            stations = cells.setdefault((regions[station], measurement), {})
+            stations.setdefault(station, []).append((year, vals))
+    want = {}
+    for key, stations in cells.items():
+        joint = spread = n = 0
+        seen = []
+        for rows in stations.values():
+            vals = np.stack([v for _, v in rows])
+            years = np.where(np.isnan(vals), np.nan, np.array([[float(y)] for y, _ in rows]))
+            for day in range(365):
+                y, v = (x[~np.isnan(vals[:, day]), day] for x in (years, vals))
+                if len(y):
+                    joint += ((y - y.mean()) * (v - v.mean())).sum()
+                    spread += ((y - y.mean()) ** 2).sum()
+                    n += len(y)
+                    seen += [y.min(), y.max()]
+        if n:
+            want[key] = min(seen), max(seen), n, 10 * joint / spread if spread else None
+    got = {(r.region, r.measurement): tuple(r)[2:] for r in weather.region_climate_trend(spark, folder).collect()}
+    assert got.keys() == want.keys() and got
+    for key, row in want.items():
+        assert got[key][:3] == row[:3]
+        assert got[key][3] == (None if row[3] is None else pytest.approx(row[3], rel=1e-6, abs=1e-8))
+
+
+def test_dependence_by_distance(spark):
+    """Stations and scores are made up for the test."""
+    places = {"a": (10.0, 20.0, 5.0), "b": (11.0, 179.5, 80.0), "c": (-40.0, -179.0, -999.9), "d": (float("nan"), 3.0, 300.0),
+              "e": (12.0, 20.5, 9.0)}
+    stations = spark.createDataFrame([(k, *v) for k, v in places.items()],
+                                     "station string, latitude double, longitude double, elevation double")
+    pairs = [("r", a, b, math.sin(ord(a) * 7 + ord(b))) for a in places for b in places if a < b]
+    pairs += [("r", "a", "x", 1.0), ("r", "a", "b", None), ("one", "a", "b", 2.0), ("same", "a", "b", 2.0), ("same", "a", "e", 2.0)]
+    got = {r.region: tuple(r)[1:] for r in dep.dependence_by_distance(
+        spark.createDataFrame(pairs, "region string, station_a string, station_b string, log_prob_per_day double"), stations).collect()}
+
+    def point(lat, lon):
+        lat, lon = math.radians(lat), math.radians(lon)
+        return np.array([math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)])
+
+    scored = [(places[a], places[b], s) for r, a, b, s in pairs if r == "r" and s is not None and b != "x"]
+    far = [(math.acos(point(*p[:2]) @ point(*q[:2])), s) for p, q, s in scored if not math.isnan(p[0] + q[0])]
+    high = [(abs(p[2] - q[2]), s) for p, q, s in scored if -999.9 not in (p[2], q[2])]
+    assert got["r"] == pytest.approx((len(far), np.corrcoef(*zip(*far))[0, 1], len(high), np.corrcoef(*zip(*high))[0, 1]))
+    assert got["one"] == (1, None, 1, None) and got["same"] == (2, None, 2, None)
