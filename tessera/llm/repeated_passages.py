@@ -6,8 +6,8 @@ whose smallest short substring (by hash) is the same form one stretch of text, a
 always fall under the same short substring. Stretches whose substring occurs in one document only are
 dropped; the others go to the shard of their substring.
 
-Each shard builds the suffix array of its distinct stretches. Strings that are equal are neighbours in
-it with a common prefix of the full length, and the smallest document id among them decides for all.
+Each shard builds the suffix array of the strings in its distinct stretches, as deep as they are long.
+Strings that are equal are neighbours in it, and the smallest document id among them decides for all.
 """
 
 from __future__ import annotations
@@ -225,27 +225,22 @@ def _unpack(packed: tuple[bytes, bytes, bytes, bytes]) -> tuple[np.ndarray, ...]
 
 def _judge_shard(docs, starts, sizes, hashes, names, name_sizes, texts) -> Iterator[pa.RecordBatch]:
     unique, kept = np.unique(names, return_index=True)
-    ends = np.cumsum(name_sizes)
     sizes_of = name_sizes[kept]
-    marked = np.concatenate([texts, np.zeros(1, np.uint8)])
-    # Stretches end to end, each followed by a byte that UTF-8 never uses.
-    begins = np.cumsum(sizes_of + 1) - sizes_of - 1
-    text = np.full(int((sizes_of + 1).sum()), 0xFF, np.uint8)
-    inside = np.ones(len(text), bool)
-    inside[begins + sizes_of] = False
-    text[inside] = _gather(marked, (ends - name_sizes)[kept], sizes_of)
+    text = _gather(texts, (np.cumsum(name_sizes) - name_sizes)[kept], sizes_of)
+    begins = np.cumsum(sizes_of) - sizes_of
 
     stretch = np.searchsorted(unique, hashes)
     earliest = np.full(len(unique), 2**63 - 1, np.int64)
     np.minimum.at(earliest, stretch, docs)
-    order = suffix_array.suffix_array(text)
-    group = np.cumsum(suffix_array.common_prefixes(text, order)[order] < LENGTH)
-    owner = np.repeat(np.arange(len(unique)), sizes_of + 1)[order]
-    whole = order + LENGTH <= (begins + sizes_of)[owner]  # the string ends within its stretch
-    order, group, owner = order[whole], group[whole], owner[whole]
-    heads = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-    first_doc = np.full(len(text), 2**63 - 1, np.int64)
-    first_doc[order] = np.repeat(np.minimum.reduceat(earliest[owner], heads), np.diff(heads, append=len(order)))
+    # Only strings that end within their stretch count.
+    windows = sizes_of - LENGTH + 1
+    strings = np.repeat(begins - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+    first_doc = np.zeros(len(text), np.int64)
+    first_doc[strings] = np.repeat(earliest, windows)
+    order = suffix_array.suffix_array(text, strings, LENGTH)
+    same = suffix_array.prefix_hashes(text, LENGTH)[order]
+    heads = np.flatnonzero(np.concatenate(([True], same[1:] != same[:-1])))
+    first_doc[order] = np.repeat(np.minimum.reduceat(first_doc[order], heads), np.diff(heads, append=len(order)))
 
     for begin in range(0, len(docs), 100_000):
         some = slice(begin, begin + 100_000)

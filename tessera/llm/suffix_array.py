@@ -1,9 +1,12 @@
-"""Suffix arrays by induced sorting, in numpy.
+"""Suffix arrays in numpy: of whole texts by induced sorting, and of chosen suffixes up to some depth.
 
 Suffixes are classified as smaller or larger than the one after them. The leftmost smaller ones are
 sorted first; all others follow from their order in two linear sweeps over the buckets of first
 bytes. A sweep handles a whole bucket at a time: the suffixes one byte longer go to the ends of their
 own buckets in one step, and those that stay in the bucket form the next wave.
+
+Where only the first bytes of some suffixes matter, these are sorted by their first eight bytes, and then
+by the next ones within each group that still holds different strings.
 """
 
 from __future__ import annotations
@@ -12,9 +15,17 @@ import numpy as np
 
 from tessera.llm.flat import span_hashes
 
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def suffix_array(text: np.ndarray, starts: np.ndarray | None = None, depth: int = 8) -> np.ndarray:
+    """Start positions of all suffixes of a byte array in lexicographic order.
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes of a byte array in lexicographic order."""
+    With ``starts``, only the suffixes that start there, in the order of their first ``depth`` bytes (at
+    least eight). Each must have so many; equal ones are neighbours.
+    """
+    if starts is not None:
+        return _to_depth(text, starts, depth)
     n = len(text)
     if n < 2:
         return np.arange(n, dtype=np.int32)
@@ -36,6 +47,52 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, leftmost)
 
 
+def _to_depth(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    eights = _eights(text, depth, ">u8")
+    first = eights[starts].astype(np.uint64)
+    place = np.argsort(first)
+    order, first = starts[place], first[place]
+    names = prefix_hashes(text, depth)[order]
+    fresh = np.ones(len(order), bool)  # whether a string differs from the one before it in the bytes read
+    fresh[1:] = first[1:] != first[:-1]
+    rows, read = np.arange(len(order)), 8
+    while read < depth:
+        # Go on with the groups that still hold different strings.
+        group = np.cumsum(fresh[rows]) - 1
+        unlike = np.zeros(len(rows), bool)
+        unlike[1:] = names[rows[1:]] != names[rows[:-1]]
+        mixed = np.zeros(len(rows), bool)
+        mixed[group[unlike & ~fresh[rows]]] = True
+        rows = rows[mixed[group]]
+        if not len(rows):
+            break
+        group = np.cumsum(fresh[rows]).astype(np.uint64)
+        step = (64 - int(group[-1]).bit_length()) // 8  # bytes that fit beside the number of the group
+        key = (group << np.uint64(8 * step)) | (eights[order[rows] + read].astype(np.uint64) >> np.uint64(64 - 8 * step))
+        place = np.argsort(key)
+        order[rows], names[rows], key = order[rows[place]], names[rows[place]], key[place]
+        fresh[rows[1:]] = key[1:] != key[:-1]
+        read += step
+    return order
+
+
+def prefix_hashes(text: np.ndarray, depth: int) -> np.ndarray:
+    """A 64-bit hash of the ``depth`` bytes (at least eight) from each position on."""
+    eights = _eights(text, depth)
+    hashes = np.zeros(len(text), np.uint64)
+    for at in (*range(0, depth - 8, 8), depth - 8):
+        hashes ^= eights[at:at + len(text)]
+        hashes *= _FACTOR
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def _eights(text: np.ndarray, beyond: int, kind: str = "u8") -> np.ndarray:
+    """The eight bytes at each position as one number, with zeros after the end."""
+    padded = np.append(text, np.zeros(beyond + 8, np.uint8))
+    return np.lib.stride_tricks.as_strided(padded[:8].view(kind), (len(text) + beyond,), (1,))
+
+
 def _smaller(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next; the last one is larger than the empty suffix."""
     n = len(text)

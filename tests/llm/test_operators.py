@@ -114,6 +114,24 @@ def test_suffix_array():
                 assert shared[b] == len(os.path.commonprefix([raw[a:], raw[b:]]))
 
 
+def test_suffixes_sorted_to_a_depth(monkeypatch):
+    rng = np.random.RandomState(1)
+    for letters in (1, 2, 4, 256):
+        text = np.tile(rng.randint(0, letters, 400).astype(np.uint8), 3)
+        raw, starts = text.tobytes(), np.flatnonzero(rng.rand(len(text) - 49) < 0.7)
+        order = suffix_array.suffix_array(text, starts, 50)
+        assert sorted(order.tolist()) == starts.tolist()
+        strings = [raw[i:i + 50] for i in order]
+        assert strings == sorted(strings)
+    # Shards hold each passage many times over; sorting whole texts for them is what takes long.
+    monkeypatch.setattr(suffix_array, "_induce", None)
+    passage = bytes(range(65, 125))
+    part = [np.array([3, 5, 9]), np.zeros(3, np.int32), np.full(3, 60), np.array([7, 7, 8], np.uint64)]
+    texts = np.frombuffer(passage + b"-" + passage[1:], np.uint8)
+    found = [r for b in repeated_passages._judge_shard(*part, np.array([7, 8], np.uint64), np.full(2, 60), texts) for r in b.to_pylist()]
+    assert [(r["doc_id"], np.frombuffer(r["span"], np.int32).tolist()) for r in found] == [(5, [0, 60]), (9, [1, 60])]
+
+
 def test_bpe_round_trip(spark, docs):
     library = Tokenizer.from_file(jobs.byte_bpe_file())
     encoded = bpe.encode(docs, jobs.byte_bpe_file())
