@@ -47,16 +47,17 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield pa.concat_tables(open_parts)
 
 
-def in_blocks(df: DataFrame, group: str, row: str, weight: str, limit: int) -> DataFrame:
+def in_blocks(df: DataFrame, group: str, row: str, weight: str, limit: int, few: bool = False) -> DataFrame:
     """Cut groups whose total ``weight`` is above ``limit`` into blocks and pair the blocks up.
 
     Adds ``left_block`` and ``right_block`` (never smaller) and ``own_block``. Each pair of rows
     of a group meets in exactly one pair of blocks if they lie in different blocks, and in the
-    pair of their block with itself otherwise, so every task sees two blocks of bounded size.
+    pair of their block with itself otherwise, so every task sees two blocks of bounded size. ``few``
+    says that there are a few thousand groups at most; then the rows aren't moved to count them.
     """
     sizes = df.groupBy(group).agg(F.ceil(F.sum(weight) / F.lit(limit)).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64(F.col(row), F.lit(11)), F.col("n_blocks")).cast("int")
-    return (df.join(sizes, group).withColumn("own_block", own)
+    return (df.join(F.broadcast(sizes) if few else sizes, group).withColumn("own_block", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
             .withColumn("left_block", F.least("own_block", "other"))
             .withColumn("right_block", F.greatest("own_block", "other"))

@@ -26,7 +26,8 @@ from tessera.llm.vectors import matrix, spherical_means, unit
 CELL = 4096  # vectors per cell aimed at
 MOST_CELLS = 2048  # cells over all labels; their centres are sent to every task
 SAMPLE = 50_000  # vectors on which the centres are fitted
-BLOCK = 3000  # vectors of a cell multiplied at a time
+BLOCK = 10_000  # vectors of a cell sent to one task
+TILE = 3000  # vectors multiplied at a time
 
 
 def near_duplicates(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
@@ -41,10 +42,12 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
     for module in (grouped, vectors):
         ship_by_value(module.__name__)
     ship_by_value(__name__)
-    rows = stored(embeddings.select(F.monotonically_increasing_id().alias("node"), "vec_id", "label",
-                                    F.when(vectors.usable(F.col("embedding")), F.col("embedding")).alias("embedding")),
-                  "vectors")
-    usable = rows.where("embedding is not null and label is not null")
+    # Equal vectors of a label are one node: they link with each other and with the same others.
+    linkable = vectors.usable(F.col("embedding")) & F.col("label").isNotNull()
+    rows = embeddings.select("vec_id", "label", "embedding", F.when(linkable, F.xxhash64("label", "embedding")).alias("node"))
+    usable = stored(rows.where("node is not null").groupBy("node").agg(
+        F.first("label").alias("label"), F.first("embedding").alias("embedding"),
+        F.count("*").alias("copies"), F.min("vec_id").alias("vec_id")), "vectors")
     centres = fit_cells(usable)
     cosine, sine = least, math.sqrt(max(1 - least * least, 0.0)) + 1e-9
 
@@ -61,42 +64,58 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
                 home = near.argmax(axis=1)
                 apart = np.sqrt(np.maximum(2 - 2 * middle @ middle.T, 0))
                 visits = near[np.arange(len(x)), home][:, None] - near <= sine * apart[home]
+                visits &= np.arange(len(middle)) > home[:, None]  # of two cells, one sees the pair
                 visits[np.arange(len(x)), home] = True
                 row, cell = np.nonzero(visits)
-                yield pa.record_batch([batch.column("node").take(pa.array(own[row])), pa.array(cell + first),
-                                       pa.array(cell == home[row]), pa.array([v.tobytes() for v in x[row]], pa.binary())],
-                                      names=["node", "cell", "home", "unit"])
+                yield pa.record_batch([*(batch.column(c).take(pa.array(own[row])) for c in ("node", "copies", "embedding")),
+                                       pa.array(cell + first), pa.array(cell == home[row])],
+                                      names=["node", "copies", "embedding", "cell", "home"])
 
-    placed = usable.select("node", "label", "embedding").mapInArrow(
-        place, "node bigint, cell bigint, home boolean, unit binary").withColumn("one", F.lit(1))
-    blocks = in_blocks(stored(placed, "cells"), "cell", "node", "one", BLOCK)
+    kind = usable.schema["embedding"].dataType.simpleString()
+    placed = usable.mapInArrow(place, f"node bigint, copies bigint, embedding {kind}, cell bigint, home boolean")
+    blocks = in_blocks(placed.withColumn("one", F.lit(1)), "cell", "node", "one", BLOCK, few=True)
 
     def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        nodes, home = table.column("node").to_numpy(), table.column("home").to_numpy()
-        x = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(nodes), -1)
-        linked = x @ x.T >= cosine
-        np.fill_diagonal(linked, False)
         left, right = (table.column(c)[0].as_py() for c in ("left_block", "right_block"))
-        if left != right:  # pairs within a block meet elsewhere
-            late = table.column("own_block").to_numpy() == right
-            linked &= late[:, None] != late
-        linked &= home[None, :] | home[:, None]
-        roots = _roots(linked)
-        counts = (linked & home[None, :]).sum(axis=1)
-        some = np.flatnonzero(linked.any(axis=1))
-        yield pa.record_batch([pa.array(nodes[some]), pa.array(nodes[roots[some]]), pa.array(counts[some])],
-                              names=["a", "b", "n"])
+        nodes, home, copies = (table.column(c).to_numpy() for c in ("node", "home", "copies"))
+        late = table.column("own_block").to_numpy() == right
+        x = unit(matrix(table.column("embedding")))
+        tiles = [slice(i, i + TILE) for i in range(0, len(x), TILE)]
+        for i, a in enumerate(tiles):
+            for b in tiles[i:]:
+                linked = x[a] @ x[b].T >= cosine
+                linked &= home[a][:, None] | home[b]
+                if left != right:  # pairs within a block meet elsewhere
+                    linked &= late[a][:, None] != late[b]
+                if a == b:
+                    np.fill_diagonal(linked, False)
+                yield from _links([nodes[a], nodes[b]], [copies[a], copies[b]], linked, a == b)
 
     links = stored(map_groups(blocks.drop("one"), ["cell", "left_block", "right_block"], compare,
                               "a bigint, b bigint, n bigint"), "vector-links")
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     parts = components(links.select("a", "b"))
-    joined = (rows.select("node", "vec_id").join(counts, "node", "left").join(parts, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    lowest = joined.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    return joined.join(lowest, "component").select(
-        "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), "component_id",
-        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    nodes = (usable.select("node", "copies", "vec_id").join(counts, "node", "left").join(parts, "node", "left")
+             .select("node", "vec_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "node").alias("component")))
+    nodes = nodes.drop("vec_id").join(nodes.groupBy("component").agg(F.min("vec_id").alias("component_id")), "component")
+    alone = rows.where("node is null").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+    found = rows.where("node is not null").select("vec_id", "node").join(nodes, "node").select(*alone.columns)
+    return found.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _links(nodes: list[np.ndarray], copies: list[np.ndarray], linked: np.ndarray, same: bool) -> Iterator[pa.RecordBatch]:
+    """For two tiles, how many links each vector has (``n``) and one vector of its component (``b``)."""
+    some = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    if not len(some[0]):
+        return
+    linked = linked[np.ix_(*some)]
+    left, right = (n[i] for n, i in zip(nodes, some))
+    left_copies, right_copies = (c[i].astype(np.float64) for c, i in zip(copies, some))
+    roots, across = _roots(linked)
+    counts = linked @ right_copies, np.zeros(len(right)) if same else left_copies @ linked
+    yield pa.record_batch([pa.array(np.concatenate([left, right])), pa.array(left[np.concatenate([roots, across])]),
+                           pa.array(np.concatenate(counts).astype(np.int64))], names=["a", "b", "n"])
 
 
 def fit_cells(usable: DataFrame) -> dict[tuple[int, int], tuple[int, np.ndarray]]:
@@ -117,12 +136,14 @@ def fit_cells(usable: DataFrame) -> dict[tuple[int, int], tuple[int, np.ndarray]
     return centres
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first row of each row's component, by passing the smallest row along links."""
-    roots = np.arange(len(linked))
+def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row in the component of each row and column, by passing the smallest row along links."""
+    n = len(linked)
+    roots = np.arange(n, dtype=np.int32)
     while True:
-        lower = np.minimum(roots, np.where(linked, roots[None, :], len(roots)).min(axis=1, initial=len(roots)))
+        across = np.where(linked, roots[:, None], np.int32(n)).min(axis=0)
+        lower = np.where(linked, across, np.int32(n)).min(axis=1)
         lower = lower[lower]
         if (lower == roots).all():
-            return roots
+            return roots, across
         roots = lower

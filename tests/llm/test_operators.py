@@ -321,6 +321,21 @@ def test_near_vectors(spark, monkeypatch):
     assert all(r.n_links == 0 and r.kept for r in got if r.vec_id >= 900)
 
 
+def test_near_vectors_travel_once(spark, monkeypatch):
+    x = np.random.RandomState(3).normal(size=(40, 8)).round(1)
+    x[1] = x[0] + 0.01
+    rows = [(i, x[i % 40].tolist(), 1) for i in range(800)] + [(900, x[0].tolist(), 2)]
+    compared, run = [], near_vectors.map_groups
+    monkeypatch.setattr(near_vectors, "map_groups", lambda df, *rest: compared.append(df.count()) or run(df, *rest))
+    monkeypatch.setattr(near_vectors, "TILE", 7)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = unit @ unit.T >= 0.98
+    got = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in got} == {i: near[i % 40].sum() * 20 - 1 for i in range(800)} | {900: 0}
+    assert {r.component_id for r in got if r.vec_id % 40 < 2 and r.vec_id < 900} == {0}
+    assert compared == [41]  # copies are compared once, for all of them
+
+
 def test_nearest_vectors(spark):
     x, rows = _vectors()
     got = neighbour_graph.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"),
