@@ -6,6 +6,10 @@ neighbour of a neighbour is likely a neighbour. Queries walk the graph greedily,
 nearest vectors found, starting at the query itself and at the nearest anchors. All steps are Spark
 joins; one-byte codes of the vectors steer them, and the results are ranked by the original vectors.
 
+A walk can end early where vectors have no clear neighbourhoods or codes hide their differences. So the
+nearest vectors it finds only set a bound for each query, and a last pass over all vectors, in blocks, adds
+those that are nearer. Its cost grows with queries times vectors, but it moves no vector more than once.
+
 Vectors with the same code are one point of the graph. Otherwise the copies of a frequent vector would
 have only each other as neighbours, and no walk could leave them.
 """
@@ -31,10 +35,11 @@ SETTLED = 0.01  # the graph is done when a round changes no larger share of its
 ANCHORS = 1024  # vectors sampled as starting points, at least; their number grows with the square root of the table
 GROUP = 200  # vectors compared with each other at the start
 BEAM = 64  # vectors a query keeps while it walks
+BLOCK = 2000  # vectors multiplied at a time in the last pass
 
 
 def nearest(embeddings: DataFrame, queries: Column, k: int = 5) -> DataFrame:
-    """For every vector for which ``queries`` holds, the ``k`` nearest other vectors found.
+    """For every vector for which ``queries`` holds, the ``k`` nearest other vectors.
 
     ``embeddings`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``, the cosine similarity in double precision; ties go to the smaller id.
@@ -64,16 +69,53 @@ def _nearest_of_size(rows: DataFrame, k: int) -> DataFrame:
 
     # Of equal vectors, a query can need the k with the smallest ids besides itself.
     equal = Window.partitionBy("point", "embedding").orderBy("vec_id", "node")
-    members = (rows.select("point", "node", "vec_id", "embedding").withColumn("copy", F.row_number().over(equal))
-               .where(F.col("copy") <= k + 1).drop("copy").withColumnRenamed("point", "found"))
-    asked = rows.where("is_query").select("point", F.col("node").alias("query"), F.col("vec_id").alias("query_id"),
-                                          F.col("embedding").alias("query_embedding"))
-    scored = (found.select(F.col("query").alias("point"), F.col("node").alias("found")).join(asked, "point")
-              .join(members, "found").where("query <> node")
-              .withColumn("score", _cosine(F.col("query_embedding"), F.col("embedding"))))
+    members = stored(rows.select("point", "node", "vec_id", "embedding").withColumn("copy", F.row_number().over(equal))
+                     .where(F.col("copy") <= k + 1).drop("copy"), "members")
+    asked = stored(rows.where("is_query").select("point", F.col("node").alias("query"), F.col("vec_id").alias("query_id"),
+                                                 F.col("embedding").alias("query_embedding")), "asked")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "node")
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        scored = pairs.where("query <> node").withColumn("score", _cosine(F.col("query_embedding"), F.col("embedding")))
+        return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    walked = found.select(F.col("query").alias("point"), F.col("node").alias("found")).join(asked, "point") \
+        .join(members.withColumnRenamed("point", "found"), "found")
+    bounds = ranked(walked).groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("bound"))
+    nearer = at_least_as_near(asked.join(bounds, "query", "left").select(
+        F.col("query").alias("node"), F.coalesce("bound", F.lit(-2.0)).alias("bound"), F.col("query_embedding").alias("embedding")), members, k)
+    return ranked(nearer.join(asked.drop("point"), "query").join(members.drop("point"), "node")).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def at_least_as_near(asked: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """Pairs ``(query, node)`` with a cosine of at least the query's ``bound``, up to rounding.
+
+    Of each block of ``rows``, a query gets the ``k`` nearest besides itself, and those as near as these.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, BLOCK):
+                node, bound, embedding = batch.slice(begin, BLOCK).columns
+                yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in (node.to_numpy(), bound.to_numpy(), unit(matrix(embedding)))],
+                                      names=["node", "bound", "unit"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for query, bound, ask, node, unit_rows in zip(*batch.columns):
+                query, node = (np.frombuffer(x.as_buffer(), np.int64) for x in (query, node))
+                ask, x = (np.frombuffer(v.as_buffer()).reshape(n, -1) for v, n in ((ask, len(query)), (unit_rows, len(node))))
+                near, least = ask @ x.T, np.frombuffer(bound.as_buffer()) - 1e-12
+                many = np.flatnonzero((near >= least[:, None]).sum(axis=1) > k + 1)
+                if len(many):
+                    least[many] = np.maximum(least[many], np.partition(near[many], -k - 1, axis=1)[:, -k - 1] - 1e-12)
+                row, column = np.nonzero(near >= least[:, None])
+                yield pa.record_batch([pa.array(query[row]), pa.array(node[column])], names=["query", "node"])
+
+    packed = "node binary, bound binary, unit binary"
+    queries = stored(asked.select("node", "bound", "embedding").mapInArrow(pack, packed), "query-blocks")
+    blocks = stored(rows.select("node", F.lit(0.0).alias("bound"), "embedding").mapInArrow(pack, packed), "vector-blocks")
+    return queries.toDF("query", "bound", "ask").crossJoin(blocks.select("node", "unit")).mapInArrow(compare, "query bigint, node bigint")
 
 
 def build_graph(rows: DataFrame, anchors: np.ndarray) -> DataFrame:

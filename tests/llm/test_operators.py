@@ -376,6 +376,20 @@ def test_nearest_vectors_among_copies(spark, monkeypatch):
     assert hits >= 0.95 * 600
 
 
+def test_nearest_vectors_where_walks_end_early(spark, monkeypatch):
+    # Vectors without any neighbourhoods, and walks that follow only a few of them.
+    monkeypatch.setattr(neighbour_graph, "BEAM", 3)
+    monkeypatch.setattr(neighbour_graph, "BLOCK", 300)
+    x = np.random.RandomState(6).normal(size=(2000, 48))
+    got = neighbour_graph.nearest(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>"),
+                                  F.col("vec_id") % 50 == 0).collect()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = unit[::50] @ unit.T
+    near[np.arange(40), np.arange(0, 2000, 50)] = -9
+    assert {(r.query_id, r.rank, r.vec_id) for r in got} == {
+        (50 * q, rank + 1, v) for q, row in enumerate(np.argsort(-near, axis=1)[:, :5].tolist()) for rank, v in enumerate(row)}
+
+
 def test_walk_goes_on_to_the_nearest(spark):
     # Each point links only to the next one, a little nearer to the query.
     angles = np.radians([0, *range(170, 10, -10)])
