@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tessera.operators import decomposition as dec
 from tessera.operators import dependence as dep
 from tessera.operators import series as ser
 from tessera.plans import weather
+from tessera.sources import packed
 from tests import brute_weather as bw
 
 
@@ -313,3 +315,12 @@ def test_rain_pairs_follow_the_hypergeometric_law(spark, sf001):
         else:
             ways = math.comb(r.n1, r.l) * math.comb(r.m - r.n1, r.n2 - r.l)
             assert r.log_prob_per_day == pytest.approx((math.log(ways) - math.log(math.comb(r.m, r.n2))) / r.m, abs=1e-9)
+
+
+def test_series_are_unpacked_in_small_batches(spark):
+    rows = spark.range(2500, numPartitions=1).select(F.unhex(F.repeat(F.lit("003c"), 365)).alias("vector"))
+    got = [b.num_rows for b in packed.small_batches([pa.record_batch([pa.array(range(2500))], names=["x"])])]
+    assert got == [1000, 1000, 500]
+    frame = type("Frame", (), {"schema": rows.schema, "mapInArrow": lambda self, run, schema: run})()
+    vectors = pa.record_batch([pa.array([b"\x00\x3c" * 365] * 2500)], names=["vector"])
+    assert max(b.num_rows for b in packed.unpack_vectors(frame)([vectors])) == 1000
