@@ -324,3 +324,11 @@ def test_series_are_unpacked_in_small_batches(spark):
     frame = type("Frame", (), {"schema": rows.schema, "mapInArrow": lambda self, run, schema: run})()
     vectors = pa.record_batch([pa.array([b"\x00\x3c" * 365] * 2500)], names=["vector"])
     assert max(b.num_rows for b in packed.unpack_vectors(frame)([vectors])) == 1000
+
+
+def test_gram_sums_read_small_batches(monkeypatch):
+    sizes, small = [], ser.small_batches
+    monkeypatch.setattr(ser, "small_batches", lambda batches: (sizes.append(b.num_rows) or b for b in small(batches)))
+    batch = pa.record_batch([pa.array(["TMAX"] * 2500), pa.array([[1.0, None]] * 2500)], names=["measurement", "vals"])
+    (sums,) = ser._gram_partials([batch], ["measurement"])
+    assert sums.column("o").to_pylist() == [[2500, 0], [0, 0]] and sizes == [1000, 1000, 500]
