@@ -332,3 +332,16 @@ def test_gram_sums_read_small_batches(monkeypatch):
     batch = pa.record_batch([pa.array(["TMAX"] * 2500), pa.array([[1.0, None]] * 2500)], names=["measurement", "vals"])
     (sums,) = ser._gram_partials([batch], ["measurement"])
     assert sums.column("o").to_pylist() == [[2500, 0], [0, 0]] and sizes == [1000, 1000, 500]
+
+
+def test_gram_sums_hold_few_groups():
+    seen = []
+
+    def batches():
+        for i in range(30):
+            seen.append(i)
+            yield pa.record_batch([pa.array([i] * 2), pa.array([[1.0, 2.0]] * 2)], names=["region", "vals"])
+
+    sums = ser._gram_partials(batches(), ["region"])
+    assert next(sums).column("o").to_pylist() == [[2, 4], [4, 8]] and len(seen) <= ser.OPEN_GROUPS + 1
+    assert len(list(sums)) == 29
