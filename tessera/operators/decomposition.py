Harmonic errors (weather_harmonic_error): fill gaps once and build each fit on the one before

Symptom: weather_harmonic_error spends 3221 to 3740 CPU seconds per GB of input, nearly all in array functions of one stage.
Evidence: The plan fills the gaps of a series anew for each of the 17 basis vectors, and the fits for frequencies 0, 1, 2, 4 and 8 add up 35 terms though only 17 differ.
Fix: Fill the gaps once per series, and let each frequency add only its own terms to the fit of the next lower one; the sums keep their order.
Effect: at 1 GB of input CPU 944 -> 678 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 90 -> 48 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4342 -> 2624 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 225 -> 130 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 903 -> 575 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 78 -> 38 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -161,8 +161,8 @@ def harmonic_basis(max_frequency: int, d: int = DAYS) -> Column:
 
 def harmonic_coefficients(vals: Column, basis: Column) -> Column:
     """c_k = u_k . x0 with gaps as 0 and no mean removed."""
-    x0 = zero_filled(vals)
-    return F.transform(basis, lambda u: dot(u, x0))
+    # A one-element array binds x0, so that the gaps aren't filled anew for every vector.
+    return F.transform(F.array(zero_filled(vals)), lambda x0: F.transform(basis, lambda u: dot(u, x0)))[0]
 
 
 def harmonic_fit(series: DataFrame, max_frequency: int = 2) -> DataFrame:
@@ -171,18 +171,22 @@ def harmonic_fit(series: DataFrame, max_frequency: int = 2) -> DataFrame:
 
 
 def harmonic_error(series: DataFrame, frequencies: Sequence[int] = (0, 1, 2, 4, 8)) -> DataFrame:
-    """Euclidean error over observed days of the fit with each maximum frequency."""
-    top = max(frequencies)
-    basis = harmonic_basis(top)
-    with_basis = series.withColumns({"_u": basis})
-    with_c = with_basis.withColumn("_c", harmonic_coefficients(F.col("vals"), F.col("_u")))
-    zeros = F.array_repeat(F.lit(0.0), DAYS)
-
-    def error_for(f: int) -> Column:
-        terms = F.slice(F.arrays_zip(F.col("_c").alias("c"), F.col("_u").alias("u")), 1, 2 * f + 1)
-        fit = F.aggregate(terms, zeros, lambda acc, t: F.zip_with(acc, t["u"], lambda a, u: a + t["c"] * u))
-        return F.struct(F.lit(f).alias("max_frequency"), F.sqrt(observed_sq_error(F.col("vals"), fit)).alias("error"))
-
-    errors = F.array(*[error_for(f) for f in frequencies])
-    return with_c.select(*series.columns, F.explode(errors).alias("e")).select(
+    """Euclidean error over observed days of the fit with each maximum frequency.
+
+    Each frequency adds its own terms to the fit of the next lower one.
+    """
+    basis = harmonic_basis(max(frequencies))
+    fitted = series.withColumn("_u", basis).withColumn("_c", harmonic_coefficients(F.col("vals"), F.col("_u")))
+    terms = F.arrays_zip(F.col("_c").alias("c"), F.col("_u").alias("u"))
+    fit, n_terms = F.array_repeat(F.lit(0.0), DAYS), 0
+    for f in sorted(set(frequencies)):
+        own = F.slice(terms, n_terms + 1, 2 * f + 1 - n_terms)
+        fitted = fitted.withColumn(f"_fit_{f}", F.aggregate(
+            own, fit, lambda acc, t: F.zip_with(acc, t["u"], lambda a, u: a + t["c"] * u)))
+        fit, n_terms = F.col(f"_fit_{f}"), 2 * f + 1
+
+    errors = F.array(*[F.struct(F.lit(f).alias("max_frequency"),
+                                F.sqrt(observed_sq_error(F.col("vals"), F.col(f"_fit_{f}"))).alias("error"))
+                       for f in frequencies])
+    return fitted.select(*series.columns, F.explode(errors).alias("e")).select(
         *series.columns, F.col("e.max_frequency").cast("int").alias("max_frequency"), "e.error")

@@ -1,6 +1,7 @@
 """Weather-series jobs against numpy versions of the same formulas, plus published literals."""
 
 import math
+import re
 
 import duckdb
 import numpy as np
@@ -171,6 +172,31 @@ def test_harmonic_error_published_values(spark):
         assert got[f] == pytest.approx(e, abs=1e-5)
 
 
+def test_harmonic_error_of_gaps_repeats_and_missing_series(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(50, 20, 365)
+    x[[0, 100, 364]] = np.nan
+    rows = [("gaps", _nan_list(x)), ("gaps", _nan_list(x)), ("empty", [None] * 365), ("missing", None)]
+    df = spark.createDataFrame(rows, "station string, vals array<double>").coalesce(1)
+    out = dec.harmonic_error(df, (8, 0, 2))
+    got = sorted((r.station, r.max_frequency, r.error) for r in out.drop("vals").collect())
+
+    def expected(f):
+        basis = bw.harmonic_basis(f)
+        return np.sqrt(np.nansum((x - basis.T @ (basis @ np.nan_to_num(x))) ** 2))
+
+    assert got == [("empty", f, 0.0) for f in (0, 2, 8)] + [
+        ("gaps", f, pytest.approx(expected(f), rel=1e-12)) for f in (0, 0, 2, 2, 8, 8)] + [
+        ("missing", f, None) for f in (0, 2, 8)]
+
+
+def test_harmonic_error_adds_each_term_once(spark):
+    df = spark.createDataFrame([("s", [1.0] * 365)], "station string, vals array<double>")
+    plan = dec.harmonic_error(df, (0, 1, 2, 4, 8))._jdf.queryExecution().optimizedPlan().toString()
+    added = re.findall(r"c, u\), (\d+), (\d+)\)", plan)
+    assert sorted((int(first), int(n)) for first, n in added) == [(1, 1), (2, 2), (4, 2), (6, 4), (10, 8)]
+
+
 def test_harmonic_fit_matches_numpy(spark, odd):
     basis = bw.harmonic_basis(2)
     expected = bw.series(odd)
