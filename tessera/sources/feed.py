Post feed (author_token_sets): take each line out of its parsed array once

Symptom: author_token_sets spends 953 CPU seconds per GB of input, the largest part of it on reading the feed lines.
Evidence: Checking the lines took 6.7 s where parsing alone took 1.1 s: the plan repeats the hash of the line and the copy of its parsed value in each condition that a post has to meet.
Fix: Take the value out of the parsed array inside the one-row generator that parses the line, so that all conditions read the finished value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 660 -> 494 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2613 -> 1832 s, shuffle 5.70 -> 5.70 GB, spill 0.16 -> 0.16 GB, read 1.90 -> 1.90 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 616 -> 453 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -83,9 +83,13 @@ def classify_lines(lines: DataFrame, raw_col: str = "raw", optional: Sequence[st
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(raw_col).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(raw_col), F.lit(',"'), mark, F.lit('"]')))
-    parsed = lines.select("*", F.inline(F.array(F.struct(wrapped.alias("_w")))))
-    whole = F.try_variant_get(F.col("_w"), "$[1]", "string") == mark
-    parsed = parsed.withColumn("_v", F.when(whole, F.try_variant_get(F.col("_w"), "$[0]", "variant"))).drop("_w")
+
+    def line_value(w: Column) -> Column:
+        whole = F.try_variant_get(w, "$[1]", "string") == mark
+        return F.struct(F.when(whole, F.try_variant_get(w, "$[0]", "variant")).alias("_v"))
+
+    # The value is taken out of the array in there too, or each condition would take it out again.
+    parsed = lines.select("*", F.inline(F.transform(F.array(wrapped), line_value)))
     v = F.col("_v")
     is_object = F.try_variant_get(v, "$", "struct<>").isNotNull()
     reason = (

@@ -7,6 +7,7 @@ import pytest
 
 from tessera.operators import author_groups as by_words
 from tessera.plans import social
+from tessera.sources import feed
 from tests import brute_posts
 
 
@@ -79,6 +80,12 @@ def test_post_rule_checks_json_types(spark):
     assert got == {"2": ("u2", "caf\u00e9", True), "5": ("u3", " y ", False)}
 
 
+def test_lines_are_taken_out_of_the_parsed_array_once(spark):
+    lines = spark.createDataFrame([("f", 1, None, "{}")], "src_file string, line_no long, received_at timestamp, raw string")
+    plan = feed.valid_post_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[0]") == 1
+
+
 def test_distinct_authors(spark, folder, expected_posts):
     row = social.distinct_authors(spark, folder).collect()[0]
     assert row.n_posts == len(expected_posts)
