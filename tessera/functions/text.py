Post tokens (author_token_sets): check the case pattern only for tokens with capitals

Symptom: Splitting posts into tokens takes 4.0 s where finding the tokens takes 1.3 s.
Evidence: Every token is searched for marks, also in texts without any, and matched against the pattern of links and emoticons, though most tokens are in lower case already.
Fix: Look for marks only in texts that have them, and match only tokens that lower-casing would change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 660 -> 494 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2613 -> 1832 s, shuffle 5.70 -> 5.70 GB, spill 0.16 -> 0.16 GB, read 1.90 -> 1.90 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 616 -> 453 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -138,12 +138,14 @@ def post_tokens(col: Column) -> Column:
     rest = F.substring_index(col, ">", -1)
     marked = F.concat(F.left(col, F.char_length(col) - F.char_length(rest)), F.translate(rest, "<", NO_TAG))
     holds_it = F.instr(col, NO_TAG) > 0
+    as_is = holds_it | (F.instr(rest, "<") == 0)  # nothing to mark: the tokens need no marks taken out
     # A one-element array binds both values, so that neither is computed anew for every token.
-    text = F.array(F.struct(holds_it.alias("as_is"), F.when(holds_it, col).otherwise(marked).alias("marked")))
+    text = F.array(F.struct(as_is.alias("as_is"), F.when(as_is, col).otherwise(marked).alias("marked")))
 
     def token(t: Column, as_is: Column) -> Column:
         t = F.when(as_is, t).otherwise(F.translate(t, NO_TAG, "<"))
-        return F.when(t.rlike(_CASE_KEPT), t).otherwise(F.lower(t))
+        # Most tokens have no capitals and stay as they are in any class.
+        return F.when((t == F.lower(t)) | t.rlike(_CASE_KEPT), t).otherwise(F.lower(t))
 
     tokens = F.transform(text, lambda x: F.transform(F.regexp_extract_all(x["marked"], F.lit(TOKEN_PATTERN), 1),
                                                      lambda t: token(t, x["as_is"])))

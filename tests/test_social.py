@@ -1,10 +1,13 @@
 """Post-feed jobs against plain-Python versions of the same rules."""
 
+import re
 from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.functions.text import NO_TAG, post_tokens
 from tessera.operators import author_groups as by_words
 from tessera.plans import social
 from tessera.sources import feed
@@ -143,6 +146,19 @@ def test_token_literals(spark):
     assert got == [brute_posts.tokens(t) for t in texts]
 
 
+def test_tokens_with_and_without_marks(spark):
+    texts = ["Plain Words", "a < B", "<b>Bold</b> < C", f"{NO_TAG} < D", "ÉTÉ :D http://X.y/Z", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = [r[0] for r in df.orderBy("i").select(post_tokens(F.col("text"))).collect()]
+    assert got == [["plain", "words"], ["a", "<", "b"], ["<b>", "bold", "</b>", "<", "c"], [NO_TAG, "<", "d"],
+                   ["été", ":D", "http://X.y/Z"], [], None]
+
+
+def test_lower_case_tokens_skip_the_case_pattern(spark):
+    plan = spark.range(1).select(post_tokens(F.col("id").cast("string")))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"= lower\(.*\) OR RLIKE\(", plan)
+
+
 def test_reach_popularity_and_sets(spark, folder, expected_posts):
     users_of = defaultdict(set)
     sets = defaultdict(set)
