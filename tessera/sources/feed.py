Post feed (author_token_sets): read post fields in place, without building each line's value anew

Symptom: Checking the feed lines still takes three times as long as parsing them, 3.5 s to 1.1 s.
Evidence: Taking the line out of its parsed array builds its whole value a second time, and asking whether a post has a user builds the user's value again.
Fix: Read the fields by their path inside the array, and test first for what makes a line a valid post, so that only other lines go through the checks that name a reason.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 660 -> 494 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2613 -> 1832 s, shuffle 5.70 -> 5.70 GB, spill 0.16 -> 0.16 GB, read 1.90 -> 1.90 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 616 -> 453 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -18,13 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LINE = "$[0]"  # a line is parsed as the first element of an array
+
 # The narrow schema of the fields a post job reads: column, JSON path and Spark type. Nothing
 # else of a line is extracted, and no schema is inferred from the data.
 POST_FIELDS = [
-    ("id_str", "$.id_str", "string"),
-    ("user_id", "$.user.id_str", "string"),
-    ("text", "$.text", "string"),
-    ("created_at", "$.created_at", "string"),
+    ("id_str", f"{LINE}.id_str", "string"),
+    ("user_id", f"{LINE}.user.id_str", "string"),
+    ("text", f"{LINE}.text", "string"),
+    ("created_at", f"{LINE}.created_at", "string"),
 ]
 
 POST_COLUMNS = ["post_id", "user_id", "text", "created_at", "received_at", "src_file", "line_no",
@@ -55,13 +57,13 @@ def _is_string(v: Column, path: str) -> Column:
 
 def _original_author(v: Column) -> Column:
     """The author of the post that this one repeats, where it is an object that names one."""
-    path = "$.retweeted_status.user.id_str"
+    path = f"{LINE}.retweeted_status.user.id_str"
     return F.when(_is_string(v, path), F.try_variant_get(v, path, "string"))
 
 
 def _hashtags(v: Column) -> Column:
     """The texts of the post's own hashtags, as they are written; without null and empty ones."""
-    tags = F.try_variant_get(v, "$.entities.hashtags", "array<variant>")
+    tags = F.try_variant_get(v, f"{LINE}.entities.hashtags", "array<variant>")
     texts = F.transform(tags, lambda t: F.when(_is_string(t, "$.text"), F.try_variant_get(t, "$.text", "string")))
     return F.filter(texts, lambda t: t != "")
 
@@ -86,23 +88,28 @@ def classify_lines(lines: DataFrame, raw_col: str = "raw", optional: Sequence[st
 
     def line_value(w: Column) -> Column:
         whole = F.try_variant_get(w, "$[1]", "string") == mark
-        return F.struct(F.when(whole, F.try_variant_get(w, "$[0]", "variant")).alias("_v"))
+        return F.struct(F.when(whole, w).alias("_v"))
 
-    # The value is taken out of the array in there too, or each condition would take it out again.
+    # That is checked in there too, or each condition would check it again. The line stays in its
+    # array, since taking it out would build all of its value anew.
     parsed = lines.select("*", F.inline(F.transform(F.array(wrapped), line_value)))
     v = F.col("_v")
-    is_object = F.try_variant_get(v, "$", "struct<>").isNotNull()
+    is_object = F.try_variant_get(v, LINE, "struct<>").isNotNull()
+    is_post = _field(v, f"{LINE}.recipient").isNull()
+    for path in ("id_str", "user.id_str", "text"):
+        is_post = is_post & _is_string(v, f"{LINE}.{path}")
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json_object"))
-        .when(_field(v, "$.recipient").isNotNull(), F.lit("direct_message"))
-        .when(_field(v, "$.user").isNull() | _field(v, "$.text").isNull(), F.lit("not_a_post"))
-        .when(~_is_string(v, "$.id_str"), F.lit("missing_post_id"))
-        .when(~_is_string(v, "$.user.id_str"), F.lit("missing_user"))
-        .when(~_is_string(v, "$.text"), F.lit("missing_text"))
+        F.when(is_post, F.lit(None))  # most lines, which then need no further checks
+        .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json_object"))
+        .when(_field(v, f"{LINE}.recipient").isNotNull(), F.lit("direct_message"))
+        .when(_field(v, f"{LINE}.user").isNull() | _field(v, f"{LINE}.text").isNull(), F.lit("not_a_post"))
+        .when(~_is_string(v, f"{LINE}.id_str"), F.lit("missing_post_id"))
+        .when(~_is_string(v, f"{LINE}.user.id_str"), F.lit("missing_user"))
+        .when(~_is_string(v, f"{LINE}.text"), F.lit("missing_text"))
     )
     post = F.struct(
         *[F.try_variant_get(v, path, type_name).alias(name) for name, path, type_name in POST_FIELDS],
-        F.try_variant_get(v, "$.retweeted_status", "struct<>").isNotNull().alias("is_repost"),
+        F.try_variant_get(v, f"{LINE}.retweeted_status", "struct<>").isNotNull().alias("is_repost"),
         *[OPTIONAL_FIELDS[name](v).alias(name) for name in optional],
     )
     return parsed.withColumns({"_p": post, "reason": reason}).drop("_v")

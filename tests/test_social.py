@@ -83,10 +83,11 @@ def test_post_rule_checks_json_types(spark):
     assert got == {"2": ("u2", "caf\u00e9", True), "5": ("u3", " y ", False)}
 
 
-def test_lines_are_taken_out_of_the_parsed_array_once(spark):
+def test_lines_are_checked_once_and_stay_in_their_array(spark):
     lines = spark.createDataFrame([("f", 1, None, "{}")], "src_file string, line_no long, received_at timestamp, raw string")
     plan = feed.valid_post_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("$[0]") == 1
+    assert plan.count("xxhash64") == 2  # to write the mark and to compare it
+    assert "$[0], VariantType" not in plan
 
 
 def test_distinct_authors(spark, folder, expected_posts):
